@@ -173,3 +173,182 @@ def top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 52 busiest zones of the training period (the high-demand group)."""
     return ev.top_entities(study_grid(spark, data_dir), HIGH_DEMAND_K, SPEC.entity, SPEC.value, *cal.TRAIN,
                            time_col=SPEC.time)
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+# Each constant states in plain SQL what the job of the same name returns, over
+# tables registered under their own names.  Tests compare the jobs with them.
+
+def _grid_sql(start: str, end: str, zones_from: str | None = None) -> str:
+    zones = zones_from or f"""
+      SELECT DISTINCT PULocationID FROM trip_records
+      WHERE request_datetime IS NOT NULL AND PULocationID IS NOT NULL
+        AND request_datetime >= TIMESTAMP '{start}' AND request_datetime < TIMESTAMP '{end}'"""
+    return f"""
+    valid AS (
+      SELECT trip_id, request_datetime, PULocationID FROM trip_records
+      WHERE request_datetime IS NOT NULL AND PULocationID IS NOT NULL
+        AND request_datetime >= TIMESTAMP '{start}' AND request_datetime < TIMESTAMP '{end}'),
+    counts AS (
+      SELECT PULocationID,
+             date_trunc('hour', request_datetime) + to_minutes(CAST(minute(request_datetime) // 15 * 15 AS BIGINT)) AS timestamp,
+             count(DISTINCT trip_id) AS demand
+      FROM valid GROUP BY 1, 2),
+    zones AS ({zones}),
+    buckets AS (
+      SELECT unnest(generate_series(TIMESTAMP '{start}', TIMESTAMP '{end}' - INTERVAL 15 MINUTE, INTERVAL 15 MINUTE)) AS timestamp),
+    grid AS (
+      SELECT z.PULocationID, b.timestamp, CAST(coalesce(c.demand, 0) AS BIGINT) AS demand
+      FROM zones z CROSS JOIN buckets b LEFT JOIN counts c ON c.PULocationID = z.PULocationID AND c.timestamp = b.timestamp)"""
+
+
+STUDY_GRID_CTE = "WITH" + _grid_sql("2025-01-01", "2025-03-01")
+JANUARY_GRID_CTE = "WITH" + _grid_sql("2025-01-01", "2025-02-01")
+
+BUCKET_COUNTS_SQL = STUDY_GRID_CTE + """
+SELECT PULocationID, timestamp, CAST(demand AS BIGINT) AS demand FROM counts"""
+
+DEMAND_GRID_SQL = JANUARY_GRID_CTE + """
+SELECT PULocationID, timestamp, demand FROM grid"""
+
+ALIGNED_GRID_SQL = "WITH" + _grid_sql("2025-02-01", "2025-03-01", """
+      SELECT DISTINCT PULocationID FROM trip_records
+      WHERE request_datetime IS NOT NULL AND PULocationID IS NOT NULL
+        AND request_datetime >= TIMESTAMP '2025-01-01' AND request_datetime < TIMESTAMP '2025-02-01'""") + """
+SELECT PULocationID, timestamp, demand FROM grid"""
+
+GRID_COMPLETENESS_SQL = ALIGNED_GRID_SQL.replace("""
+SELECT PULocationID, timestamp, demand FROM grid""", """,
+    per_key AS (SELECT PULocationID, timestamp, count(*) AS n FROM grid GROUP BY 1, 2)
+SELECT CAST(sum(n) AS BIGINT) AS n_rows, CAST(count(DISTINCT PULocationID) AS BIGINT) AS n_zones,
+       CAST(count(DISTINCT timestamp) AS BIGINT) AS n_buckets,
+       CAST(count(DISTINCT PULocationID) * count(DISTINCT timestamp) AS BIGINT) AS expected_rows,
+       min(timestamp) AS first_ts, max(timestamp) AS last_ts,
+       sum(n) = count(DISTINCT PULocationID) * count(DISTINCT timestamp) AND max(n) <= 1 AS complete
+FROM per_key""")
+
+UNION_PERIODS_SQL = ("WITH jan AS (" + DEMAND_GRID_SQL + "), feb AS (" + ALIGNED_GRID_SQL + """)
+SELECT * FROM jan UNION ALL SELECT * FROM feb""")
+
+RESTRICT_ZONES_SQL = """
+SELECT t.trip_id, t.request_datetime, t.PULocationID FROM trip_records t
+WHERE t.PULocationID IN (SELECT LocationID FROM taxi_zones WHERE service_zone = 'Core Zone')"""
+
+CHRONOLOGICAL_SPLIT_SQL = STUDY_GRID_CTE + """
+SELECT PULocationID, timestamp, demand,
+       CASE WHEN timestamp < TIMESTAMP '2025-01-21' THEN 'train'
+            WHEN timestamp < TIMESTAMP '2025-01-26' THEN 'validation' ELSE 'test' END AS split
+FROM grid WHERE timestamp >= TIMESTAMP '2025-01-01' AND timestamp < TIMESTAMP '2025-02-01'"""
+
+RETRAIN_WINDOWS_SQL = STUDY_GRID_CTE + """
+SELECT PULocationID, timestamp, demand,
+       CASE WHEN timestamp < TIMESTAMP '2025-02-16' THEN 'train' ELSE 'holdout' END AS role
+FROM grid WHERE timestamp >= TIMESTAMP '2025-02-01' AND timestamp < TIMESTAMP '2025-02-21'"""
+
+_CAL = """CAST(hour(timestamp) AS INTEGER) AS hour, CAST(minute(timestamp) AS INTEGER) AS minute,
+       CAST(isodow(timestamp) - 1 AS INTEGER) AS dayofweek,
+       CAST(CASE WHEN isodow(timestamp) - 1 >= 5 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+       CAST(hour(timestamp) * 4 + minute(timestamp) // 15 AS INTEGER) AS time_slot_of_day"""
+_W = "OVER (PARTITION BY PULocationID ORDER BY timestamp"
+_FEATURES = f"""timestamp, PULocationID, demand, {_CAL},
+       CAST(lag(demand, 1) {_W}) AS DOUBLE) AS lag_1, CAST(lag(demand, 2) {_W}) AS DOUBLE) AS lag_2,
+       CAST(lag(demand, 4) {_W}) AS DOUBLE) AS lag_4, CAST(lag(demand, 8) {_W}) AS DOUBLE) AS lag_8,
+       CAST(lag(demand, 96) {_W}) AS DOUBLE) AS lag_96, CAST(lag(demand, 672) {_W}) AS DOUBLE) AS lag_672,
+       CAST(lag(demand, 1) {_W}) - lag(demand, 2) {_W}) AS DOUBLE) AS demand_trend_15m,
+       avg(demand) {_W} ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS rolling_mean_4,
+       coalesce(stddev_samp(demand) {_W} ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING), 0) AS rolling_std_4,
+       avg(demand) {_W} ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS rolling_mean_8,
+       coalesce(stddev_samp(demand) {_W} ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING), 0) AS rolling_std_8"""
+
+FEATURE_ROWS_CTE = STUDY_GRID_CTE + f""",
+    feats AS (SELECT {_FEATURES} FROM grid)"""
+
+CALENDAR_FEATURES_SQL = STUDY_GRID_CTE + f"""
+SELECT PULocationID, timestamp, {_CAL} FROM grid"""
+
+LAG_FEATURES_SQL = FEATURE_ROWS_CTE + """
+SELECT PULocationID, timestamp, demand, lag_1, lag_2, lag_4, lag_8, lag_96, lag_672 FROM feats"""
+
+TREND_FEATURE_SQL = FEATURE_ROWS_CTE + """
+SELECT PULocationID, timestamp, demand_trend_15m FROM feats"""
+
+ROLLING_MEAN_SQL = FEATURE_ROWS_CTE + """
+SELECT PULocationID, timestamp, rolling_mean_4, rolling_mean_8 FROM feats"""
+
+ROLLING_STD_SQL = FEATURE_ROWS_CTE + """
+SELECT PULocationID, timestamp, rolling_std_4, rolling_std_8 FROM feats"""
+
+DROP_BURN_IN_SQL = FEATURE_ROWS_CTE + """
+SELECT PULocationID, timestamp, demand, lag_672 FROM feats WHERE lag_672 IS NOT NULL"""
+
+FEATURE_TABLE_SQL = FEATURE_ROWS_CTE + """
+SELECT * FROM feats WHERE lag_672 IS NOT NULL"""
+
+INCREMENTAL_FEATURES_SQL = ("WITH jan AS (" + DEMAND_GRID_SQL + "), feb AS (" + ALIGNED_GRID_SQL + f"""),
+    grid AS (
+      SELECT * FROM jan WHERE timestamp >= TIMESTAMP '2025-01-25' AND PULocationID IN (SELECT PULocationID FROM feb)
+      UNION ALL SELECT * FROM feb),
+    feats AS (SELECT {_FEATURES} FROM grid)
+SELECT * FROM feats WHERE timestamp >= TIMESTAMP '2025-02-01'""")
+
+NAIVE_FORECAST_SQL = FEATURE_ROWS_CTE + """
+SELECT PULocationID, timestamp, demand, lag_1 AS forecast FROM feats
+WHERE timestamp >= TIMESTAMP '2025-01-26' AND timestamp < TIMESTAMP '2025-02-01'"""
+
+MOVING_AVERAGE_FORECAST_SQL = FEATURE_ROWS_CTE + """
+SELECT PULocationID, timestamp, demand, rolling_mean_4 AS forecast FROM feats
+WHERE timestamp >= TIMESTAMP '2025-01-26' AND timestamp < TIMESTAMP '2025-02-01'"""
+
+_PROFILE = """
+    train AS (
+      SELECT PULocationID, CAST(isodow(timestamp) - 1 AS INTEGER) AS dayofweek,
+             CAST(hour(timestamp) * 4 + minute(timestamp) // 15 AS INTEGER) AS time_slot_of_day, demand
+      FROM grid WHERE timestamp >= TIMESTAMP '{s}' AND timestamp < TIMESTAMP '{e}'),
+    prof AS (
+      SELECT 'slot' AS level, PULocationID, dayofweek, time_slot_of_day, avg(demand) AS mean_demand
+        FROM train GROUP BY 2, 3, 4
+      UNION ALL SELECT 'zone', PULocationID, NULL, NULL, avg(demand) FROM train GROUP BY 2
+      UNION ALL SELECT 'overall', NULL, NULL, NULL, avg(demand) FROM train)"""
+
+SEASONAL_PROFILE_SQL = STUDY_GRID_CTE + "," + _PROFILE.format(s="2025-01-08", e="2025-01-21") + """
+SELECT * FROM prof"""
+
+_SEASONAL_LOOKUP = """
+    SELECT g.PULocationID, g.timestamp, g.demand,
+           greatest(coalesce(s.mean_demand, z.mean_demand, (SELECT mean_demand FROM prof WHERE level = 'overall')), 0)
+             AS forecast
+    FROM grid g
+    LEFT JOIN prof s ON s.level = 'slot' AND s.PULocationID = g.PULocationID
+         AND s.dayofweek = isodow(g.timestamp) - 1 AND s.time_slot_of_day = hour(g.timestamp) * 4 + minute(g.timestamp) // 15
+    LEFT JOIN prof z ON z.level = 'zone' AND z.PULocationID = g.PULocationID
+    WHERE g.timestamp >= TIMESTAMP '{s}' AND g.timestamp < TIMESTAMP '{e}'"""
+
+SEASONAL_FORECAST_SQL = (STUDY_GRID_CTE + "," + _PROFILE.format(s="2025-01-08", e="2025-01-21")
+                         + _SEASONAL_LOOKUP.format(s="2025-01-26", e="2025-02-01"))
+
+_R4 = "floor({x} * 10000 + 0.5) / 10000"
+MODEL_COMPARISON_SQL = (FEATURE_ROWS_CTE + "," + _PROFILE.format(s="2025-01-08", e="2025-01-21") + """,
+    seasonal AS (""" + _SEASONAL_LOOKUP.format(s="2025-01-26", e="2025-02-01") + """),
+    test AS (SELECT * FROM feats WHERE timestamp >= TIMESTAMP '2025-01-26' AND timestamp < TIMESTAMP '2025-02-01'),
+    f AS (
+      SELECT 'naive' AS model, demand, lag_1 AS forecast FROM test
+      UNION ALL SELECT 'seasonal', demand, forecast FROM seasonal
+      UNION ALL SELECT 'moving_average', demand, rolling_mean_4 FROM test),
+    m AS (
+      SELECT model, """ + _R4.format(x="avg(abs(greatest(forecast, 0) - demand))") + """ AS MAE,
+             """ + _R4.format(x="sqrt(avg((greatest(forecast, 0) - demand) ^ 2))") + """ AS RMSE,
+             """ + _R4.format(x="avg(greatest(forecast, 0) - demand)") + """ AS Bias,
+             """ + _R4.format(x="CASE WHEN sum(demand) > 0 THEN sum(abs(greatest(forecast, 0) - demand)) / sum(demand) ELSE 0 END") + """ AS WAPE
+      FROM f WHERE forecast IS NOT NULL GROUP BY model)
+SELECT model, MAE, RMSE, Bias, WAPE,
+       CASE WHEN (SELECT MAE FROM m WHERE model = 'naive') = 0 THEN NULL
+            ELSE floor(100 * ((SELECT MAE FROM m WHERE model = 'naive') - MAE) / (SELECT MAE FROM m WHERE model = 'naive') * 100 + 0.5) / 100
+       END AS improvement_pct
+FROM m""")
+
+TOP_ZONES_SQL = STUDY_GRID_CTE + """,
+    tot AS (SELECT PULocationID, CAST(sum(demand) AS BIGINT) AS total_demand FROM grid
+            WHERE timestamp >= TIMESTAMP '2025-01-08' AND timestamp < TIMESTAMP '2025-01-21' GROUP BY 1),
+    r AS (SELECT CAST(row_number() OVER (ORDER BY total_demand DESC, PULocationID) AS INTEGER) AS rank,
+                 PULocationID, total_demand FROM tot)
+SELECT * FROM r WHERE rank <= 52"""

@@ -188,5 +188,8 @@ def serve_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     from gridcast.plans import serving
 
     model, _ = champion_model(spark, data_dir)
-    out = serving.answer_requests(spark, data_dir, lambda inputs: scored(model, inputs, "_f"), CHAMPION_VERSION)
+    def forecaster(inputs: DataFrame) -> DataFrame:
+        return scored(model, inputs.withColumn(SPEC.entity, F.col("zone").cast("int")), "_f")
+
+    out = serving.answer_requests(spark, data_dir, forecaster, CHAMPION_VERSION)
     return out.select("request_id", "zone", "ts", "status", "predicted_demand", "model_version")
