@@ -236,3 +236,112 @@ def shadow_promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     m = side(champ_rows, "_pc", "_ac", "_c").join(side(chall_rows, "_px", "_ax", "_x"), key)
     return m.select(*key, *gov.gate_from_maes(F.col("_c"), F.col("_x"), F.col("_c_high"), F.col("_x_high")))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------
+_R4 = "floor(({x}) * 10000 + 0.5) / 10000"
+_SCORED = "predicted_demand IS NOT NULL AND NOT isnan(predicted_demand)"
+_E = "(greatest(predicted_demand, 0) - actual_demand)"
+_METRICS = (f"CAST(count(*) AS BIGINT) AS n, {_R4.format(x=f'avg(abs({_E}))')} AS MAE, "
+            f"{_R4.format(x=f'sqrt(avg({_E} * {_E}))')} AS RMSE, {_R4.format(x=f'avg({_E})')} AS Bias, "
+            f"{_R4.format(x=f'CASE WHEN sum(actual_demand) > 0 THEN sum(abs({_E})) / sum(actual_demand) ELSE 0 END')} AS WAPE")
+_SERVING = ("WITH serving AS (SELECT * FROM prediction_audit WHERE model_version IN "
+            "(SELECT DISTINCT model_version FROM prediction_audit WHERE prediction_timestamp < TIMESTAMP '2025-02-01'))")
+_PROD = "prediction_timestamp >= TIMESTAMP '2025-02-01' AND prediction_timestamp < TIMESTAMP '2025-03-01'"
+
+FORECAST_METRICS_SQL = f"""
+SELECT model_version, {_METRICS} FROM prediction_audit WHERE {_SCORED} GROUP BY model_version"""
+
+ERROR_DISTRIBUTION_SQL = f"""
+WITH x AS (SELECT model_version, abs(predicted_demand - actual_demand) AS x FROM prediction_audit
+           WHERE {_SCORED} AND prediction_timestamp >= TIMESTAMP '2025-02-16' AND prediction_timestamp < TIMESTAMP '2025-02-21'),
+q AS (SELECT model_version, CAST(count(*) AS BIGINT) AS n, avg(x) AS mean, quantile_cont(x, 0.25) AS q1,
+             quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3 FROM x GROUP BY 1)
+SELECT q.model_version, n, mean, q1, median, q3,
+       min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       CAST(count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS BIGINT) AS outliers
+FROM q JOIN x USING (model_version) GROUP BY q.model_version, n, mean, q1, median, q3"""
+
+ZONE_ERROR_RANKING_SQL = _SERVING + f""",
+m AS (SELECT model_version, zone, {_METRICS} FROM serving WHERE {_SCORED} AND {_PROD} GROUP BY 1, 2)
+SELECT model_version, CAST(row_number() OVER (PARTITION BY model_version ORDER BY MAE DESC, m.zone) AS INTEGER) AS rank,
+       m.zone, z.Zone AS zone_name, n, MAE, WAPE
+FROM m LEFT JOIN taxi_zones z ON z.LocationID = m.zone"""
+
+PERIOD_COMPARISON_SQL = _SERVING + f""",
+p AS (SELECT *, CASE WHEN prediction_timestamp >= TIMESTAMP '2025-01-26' AND prediction_timestamp < TIMESTAMP '2025-02-01'
+                     THEN 'test' WHEN {_PROD} THEN 'production' END AS period FROM serving WHERE {_SCORED}),
+m AS (SELECT model_version, period, {_METRICS} FROM p WHERE period IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT model_version, period, 'MAE' AS metric, MAE AS v FROM m UNION ALL
+      SELECT model_version, period, 'RMSE', RMSE FROM m UNION ALL
+      SELECT model_version, period, 'Bias', Bias FROM m UNION ALL
+      SELECT model_version, period, 'WAPE', WAPE FROM m),
+w AS (SELECT model_version, metric, max(v) FILTER (WHERE period = 'test') AS test_value,
+             max(v) FILTER (WHERE period = 'production') AS production_value FROM l GROUP BY 1, 2)
+SELECT model_version, metric, test_value, production_value,
+       {_R4.format(x='production_value - test_value')} AS difference FROM w"""
+
+INTERVAL_ERRORS_SQL = f"""
+SELECT model_version, prediction_timestamp, CAST(count(*) AS BIGINT) AS n_rows,
+       avg(abs(predicted_demand - actual_demand)) AS mean_abs_error,
+       avg((predicted_demand - actual_demand) ^ 2) AS mean_sq_error, avg(predicted_demand - actual_demand) AS mean_bias,
+       CAST(sum(actual_demand) AS BIGINT) AS total_actual
+FROM prediction_audit WHERE {_SCORED} GROUP BY 1, 2"""
+
+_ROLLING_CTE = f"""WITH ie AS ({INTERVAL_ERRORS_SQL}),
+prod AS (SELECT * FROM ie WHERE {_PROD}),
+roll AS (
+  SELECT model_version, prediction_timestamp,
+         CASE WHEN count(*) OVER w >= 4 THEN avg(mean_abs_error) OVER w END AS rolling_mae,
+         CASE WHEN count(*) OVER w >= 4 THEN sqrt(avg(mean_sq_error) OVER w) END AS rolling_rmse,
+         CASE WHEN count(*) OVER w >= 4 THEN avg(mean_bias) OVER w END AS rolling_bias
+  FROM prod WINDOW w AS (PARTITION BY model_version ORDER BY prediction_timestamp ROWS BETWEEN 95 PRECEDING AND CURRENT ROW)),
+lim AS (
+  SELECT model_version, median(mean_abs_error) AS baseline_mae, median(mean_abs_error) * 1.15 AS "limit" FROM ie
+  WHERE prediction_timestamp >= TIMESTAMP '2025-01-26' AND prediction_timestamp < TIMESTAMP '2025-02-01' GROUP BY 1),
+warm AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_version ORDER BY prediction_timestamp) AS pos FROM roll)
+  WHERE pos > 96)"""
+
+ROLLING_METRICS_SQL = _ROLLING_CTE + """
+SELECT * FROM roll"""
+
+CONTROL_LIMIT_SQL = _ROLLING_CTE + """
+SELECT * FROM lim"""
+
+PEAK_ROLLING_ERROR_SQL = _ROLLING_CTE + """
+SELECT model_version, max(rolling_mae) AS peak_rolling_mae, arg_min(prediction_timestamp, (-rolling_mae, prediction_timestamp))
+       AS peak_timestamp
+FROM warm WHERE rolling_mae IS NOT NULL GROUP BY 1"""
+
+SUSTAINED_DEGRADATION_SQL = _ROLLING_CTE + """,
+x AS (SELECT w.*, coalesce(w.rolling_mae > l."limit", false) AS ex,
+             row_number() OVER (PARTITION BY w.model_version ORDER BY prediction_timestamp) AS i
+      FROM warm w JOIN lim l USING (model_version)),
+r AS (SELECT *, i - coalesce(max(CASE WHEN NOT ex THEN i END) OVER (PARTITION BY model_version ORDER BY prediction_timestamp
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS run_position FROM x),
+a AS (SELECT * FROM r WHERE ex AND run_position >= 4)
+SELECT model_version, prediction_timestamp, rolling_mae, CAST(run_position AS INTEGER) AS run_position,
+       min(prediction_timestamp) OVER (PARTITION BY model_version) AS first_alert FROM a"""
+
+ZONE_SUMMARY_SQL = _SERVING + """,
+t AS (SELECT model_version, zone, CAST(sum(actual_demand) AS BIGINT) AS total_actual, avg(actual_demand) AS mean_actual,
+             CAST(max(actual_demand) AS BIGINT) AS max_actual FROM serving GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY model_version ORDER BY total_actual DESC, zone) AS INTEGER) AS rank FROM t)
+SELECT model_version, rank, r.zone, z.Zone AS zone_name, total_actual, mean_actual, max_actual
+FROM r LEFT JOIN taxi_zones z ON z.LocationID = r.zone WHERE rank <= 15"""
+
+ZONE_TIMELINE_SQL = _SERVING + """,
+t AS (SELECT model_version, zone, sum(actual_demand) AS s FROM serving GROUP BY 1, 2),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_version ORDER BY s DESC, zone) AS r FROM t) WHERE r = 1)
+SELECT s.model_version, s.prediction_timestamp, s.zone, s.actual_demand, s.predicted_demand
+FROM serving s JOIN b ON s.model_version = b.model_version AND s.zone = b.zone"""
+
+AS_OF_CONTEXT_SQL = _SERVING + """,
+u AS (SELECT * FROM serving WHERE prediction_timestamp <= TIMESTAMP '2025-02-14 18:00:00'),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_version, zone ORDER BY prediction_timestamp DESC) AS r
+                     FROM (SELECT DISTINCT model_version, zone, prediction_timestamp FROM u)) WHERE r <= 96)
+SELECT u.model_version, u.zone, u.prediction_timestamp, u.predicted_demand, u.actual_demand,
+       u.prediction_timestamp = TIMESTAMP '2025-02-14 18:00:00' AS is_current
+FROM u JOIN k ON u.model_version = k.model_version AND u.zone = k.zone AND u.prediction_timestamp = k.prediction_timestamp"""

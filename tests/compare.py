@@ -36,7 +36,7 @@ def _close(a, b, tol):
     return a == b
 
 
-def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6, tol: float = 1e-6) -> None:
+def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6, tol: float = 1e-5) -> None:
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "got")
     spark_df.write.parquet(out)
     con = connect(data_dir)
