@@ -14,6 +14,7 @@ from gridcast.operators import grid as gr
 from gridcast.operators import profile as pr
 from gridcast.plans import calendar as cal
 from gridcast.plans import demand
+from gridcast.plans.demand import STUDY_GRID_CTE
 from gridcast.sources.store import new_run_dir
 from gridcast.sources.tables import read_table, read_trips
 
@@ -125,3 +126,87 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
      .write.parquet(path))
     return spark.read.parquet(path).select("feature", "psi", "psi_status", "ks_statistic", "ks_p_value",
                                            "drift_detected", "overall_status")
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------
+
+_R4 = "floor(({x}) * 10000 + 0.5) / 10000"
+
+BOUNDARY_AUDIT_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_rows, CAST(count(*) FILTER (WHERE request_datetime IS NULL) AS BIGINT) AS null_time_rows,
+       min(request_datetime) AS min_request, max(request_datetime) AS max_request,
+       CAST(count(*) FILTER (WHERE request_datetime < TIMESTAMP '2025-01-01' OR request_datetime >= TIMESTAMP '2025-03-01') AS BIGINT)
+         AS outside_rows,
+       CASE WHEN count(request_datetime) > 0 THEN {_R4.format(x="100.0 * count(*) FILTER (WHERE request_datetime < TIMESTAMP '2025-01-01' OR request_datetime >= TIMESTAMP '2025-03-01') / count(request_datetime)")} END AS outside_pct,
+       CAST(count(DISTINCT PULocationID) AS BIGINT) AS distinct_zones
+FROM trip_records"""
+
+PROVIDER_SHARE_SQL = f"""
+SELECT hvfhs_license_num,
+       CASE hvfhs_license_num WHEN 'HX0101' THEN 'Northline' WHEN 'HX0102' THEN 'Swiftcar'
+            WHEN 'HX0103' THEN 'Metro Hail' WHEN 'HX0104' THEN 'Ridepool' END AS provider_name,
+       CAST(count(*) AS BIGINT) AS trip_count,
+       {_R4.format(x="100.0 * count(*) / (SELECT count(*) FROM trip_records)")} AS market_share_pct
+FROM trip_records GROUP BY 1"""
+
+TRIP_QUALITY_REPORT_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total_rows, CAST(count(DISTINCT trip_id) AS BIGINT) AS distinct_trips,
+       CAST(count(*) - count(DISTINCT trip_id) AS BIGINT) AS repeated_rows,
+       CAST(count(*) FILTER (WHERE request_datetime IS NULL) AS BIGINT) AS null_time,
+       CAST(count(*) FILTER (WHERE PULocationID IS NULL) AS BIGINT) AS null_zone,
+       CAST(count(*) FILTER (WHERE PULocationID IN (264, 265)) AS BIGINT) AS unknown_zone,
+       CAST(count(*) FILTER (WHERE base_passenger_fare < 0) AS BIGINT) AS negative_fare,
+       CAST(count(*) FILTER (WHERE pickup_datetime < request_datetime) AS BIGINT) AS pickup_before_request,
+       CAST(count(*) FILTER (WHERE request_datetime < TIMESTAMP '2025-01-01' OR request_datetime >= TIMESTAMP '2025-03-01') AS BIGINT)
+         AS out_of_period
+FROM trip_records"""
+
+DAILY_TOTALS_SQL = STUDY_GRID_CTE + """
+SELECT CAST(timestamp AS DATE) AS date, CAST(sum(demand) AS BIGINT) AS total_demand FROM grid GROUP BY 1"""
+
+HOURLY_PROFILE_SQL = STUDY_GRID_CTE + """
+SELECT CAST(hour(timestamp) AS INTEGER) AS hour, avg(demand) AS mean_demand FROM grid GROUP BY 1"""
+
+WEEKDAY_PROFILE_SQL = STUDY_GRID_CTE + """
+SELECT CAST(isodow(timestamp) - 1 AS INTEGER) AS dayofweek, dayname(timestamp) AS day_name, avg(demand) AS mean_demand
+FROM grid GROUP BY 1, 2"""
+
+WEEKEND_PROFILE_SQL = STUDY_GRID_CTE + """
+SELECT CAST(hour(timestamp) AS INTEGER) AS hour, avg(demand) FILTER (WHERE isodow(timestamp) <= 5) AS weekday_mean,
+       avg(demand) FILTER (WHERE isodow(timestamp) >= 6) AS weekend_mean FROM grid GROUP BY 1"""
+
+DAY_COMPARISON_SQL = STUDY_GRID_CTE + """
+SELECT CAST(hour(timestamp) AS INTEGER) AS hour,
+       avg(demand) FILTER (WHERE CAST(timestamp AS DATE) = DATE '2025-01-19') AS special_mean,
+       avg(demand) FILTER (WHERE CAST(timestamp AS DATE) = DATE '2025-01-12') AS ordinary_mean
+FROM grid WHERE CAST(timestamp AS DATE) IN (DATE '2025-01-19', DATE '2025-01-12') GROUP BY 1"""
+
+PARETO_CURVE_SQL = STUDY_GRID_CTE + """,
+t AS (SELECT PULocationID, CAST(sum(demand) AS BIGINT) AS total_demand FROM grid GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY total_demand DESC, PULocationID) AS rank,
+             sum(total_demand) OVER (ORDER BY total_demand DESC, PULocationID ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             sum(total_demand) OVER () AS total, count(*) OVER () AS n FROM t)
+SELECT CAST(rank AS INTEGER) AS rank, PULocationID, total_demand,
+       CASE WHEN total > 0 THEN 100.0 * cum / total END AS cum_share_pct,
+       rank <= greatest(1, floor(0.2 * n)) AS in_top_fifth FROM r"""
+
+DEMAND_DISTRIBUTION_SQL = STUDY_GRID_CTE + """
+SELECT CAST(count(*) AS BIGINT) AS n_cells, CAST(count(*) FILTER (WHERE demand = 0) AS BIGINT) AS zero_cells,
+       100.0 * count(*) FILTER (WHERE demand = 0) / count(*) AS zero_pct,
+       quantile_cont(demand, 0.5) AS p50, quantile_cont(demand, 0.9) AS p90, quantile_cont(demand, 0.99) AS p99
+FROM grid"""
+
+DEMAND_HISTOGRAM_SQL = STUDY_GRID_CTE + """,
+x AS (SELECT CAST(demand AS DOUBLE) AS x FROM grid WHERE demand > 0),
+r AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 100 AS w FROM x),
+b AS (SELECT CASE WHEN r.w > 0 THEN least(CAST(floor((x - r.lo) / r.w) AS INTEGER), 99) ELSE 0 END AS bin FROM x, r),
+c AS (SELECT bin, count(*) AS n FROM b GROUP BY 1),
+s AS (SELECT CAST(unnest(range(100)) AS INTEGER) AS bin FROM r WHERE r.lo IS NOT NULL)
+SELECT s.bin, r.lo + s.bin * r.w AS lower, r.lo + s.bin * r.w + r.w AS upper, CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM s CROSS JOIN r LEFT JOIN c ON c.bin = s.bin"""
+
+ZONE_DISPERSION_SQL = STUDY_GRID_CTE + """
+SELECT PULocationID, avg(demand) AS mean_demand, stddev_samp(demand) AS std_demand,
+       CASE WHEN avg(demand) <> 0 THEN var_samp(demand) / avg(demand) END AS variance_to_mean,
+       CASE WHEN avg(demand) <> 0 THEN stddev_samp(demand) / avg(demand) END AS cv
+FROM grid GROUP BY 1"""

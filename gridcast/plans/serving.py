@@ -54,3 +54,27 @@ def answer_requests(spark: SparkSession, data_dir: str, forecaster: Callable[[Da
 def score_requests_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests answered with the mean of the four previous buckets."""
     return answer_requests(spark, data_dir, lambda f: f.withColumn("_f", F.col("rolling_mean_4")), "moving_average_4")
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------
+_TRIMMED = "regexp_replace(timestamp, '^[ \\t]+|[ \\t]+$', '', 'g')"
+_PARSED = f"""CASE
+      WHEN regexp_full_match({_TRIMMED}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+        THEN try_strptime({_TRIMMED}, '%Y-%m-%d %H:%M:%S')
+      WHEN regexp_full_match({_TRIMMED}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+        THEN try_strptime({_TRIMMED}, '%Y-%m-%dT%H:%M:%S')
+      WHEN regexp_full_match({_TRIMMED}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}')
+        THEN try_strptime({_TRIMMED}, '%Y-%m-%d %H:%M') END"""
+
+VALIDATE_REQUESTS_SQL = f"""
+WITH p AS (SELECT request_id, zone, {_PARSED} AS parsed_ts FROM forecast_requests)
+SELECT request_id, zone, parsed_ts,
+       CASE WHEN zone IS NULL OR zone < 1 OR zone > 263 THEN 'bad_zone'
+            WHEN parsed_ts IS NULL THEN 'bad_timestamp' END AS reject_reason
+FROM p"""
+
+REPEATED_REQUESTS_SQL = f"""
+SELECT zone, {_TRIMMED} AS request_time, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT request_id) AS BIGINT) AS n_ids, min(received_at) AS first_received
+FROM forecast_requests WHERE zone IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) > 1"""
