@@ -50,6 +50,11 @@ def bucket_spine(entities: DataFrame, start, end, spec: GridSpec = DEFAULT_SPEC)
     if n <= 0:
         raise ValueError("empty grid range")
     offsets = F.sequence(F.lit(0), F.lit(n - 1))
+    # The entity list is tiny, so adaptive execution would pack it into one partition and the
+    # whole grid would be generated by one task.  A fixed-count round-robin split spreads the
+    # generation; later windows re-cluster the (grid-sized, not event-sized) rows by entity.
+    parts = int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entities = entities.repartition(parts)
     return (entities.select(F.col(spec.entity), F.explode(offsets).alias("_i"))
             .select(spec.entity,
                     (ts_literal(s) + F.make_dt_interval(F.lit(0), F.lit(0), F.col("_i") * spec.bucket_minutes))
