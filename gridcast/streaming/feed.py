@@ -235,16 +235,14 @@ class FeedService:
         tail_from = lo - width * (MA_WINDOW - 1)
         hist = self._read("history", self.HISTORY).where(
             (F.col("bucket") >= ts_literal(tail_from)) & (F.col("bucket") < ts_literal(hi))).drop("batch_id")
-        contrib = hist.select("PULocationID", "demand", F.explode(F.sequence(F.lit(0), F.lit(MA_WINDOW - 1)))
-                              .alias("_k"), "bucket")
-        contrib = contrib.select("PULocationID", "demand", (F.col("bucket") + F.make_dt_interval(
-            F.lit(0), F.lit(0), F.col("_k") * self.width)).alias("made_after"))
-        sums = contrib.groupBy("PULocationID", "made_after").agg(F.sum("demand").alias("_s"))
-        fc = (hist_new.select("PULocationID", F.col("bucket").alias("made_after"))
-              .join(sums, ["PULocationID", "made_after"], "left")
-              .select("PULocationID", (F.col("made_after") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(self.width)))
-                      .alias("target"), "made_after",
-                      (F.coalesce(F.col("_s"), F.lit(0)).cast("double") / F.lit(float(MA_WINDOW))).alias("forecast")))
+        # History is dense per zone from the bucket it became known, so the previous rows of a
+        # zone are exactly its previous buckets; absent earlier buckets count 0.
+        w = Window.partitionBy("PULocationID").orderBy("bucket").rowsBetween(-(MA_WINDOW - 1), 0)
+        fc = (hist.select("PULocationID", "bucket", F.sum("demand").over(w).alias("_s"))
+              .where(F.col("bucket") >= ts_literal(lo))
+              .select("PULocationID", (F.col("bucket") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(self.width)))
+                      .alias("target"), F.col("bucket").alias("made_after"),
+                      (F.col("_s").cast("double") / F.lit(float(MA_WINDOW))).alias("forecast")))
         self._append(fc, "forecasts", batch_id)
         # Audit forecasts whose target closed now.
         due = self._read("forecasts", self.FORECASTS).where(
