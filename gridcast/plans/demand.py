@@ -11,6 +11,7 @@ from gridcast.operators import evaluate as ev
 from gridcast.operators import features as fe
 from gridcast.operators import forecast as fc
 from gridcast.operators import grid as gr
+from gridcast.functions.columns import ts_literal
 from gridcast.plans import calendar as cal
 from gridcast.sources.store import new_run_dir, write_partitioned
 from gridcast.sources.tables import read_table, read_trips
@@ -36,6 +37,14 @@ def february_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     return gr.aligned_grid(trips, jan_zones, *cal.FEBRUARY, spec=SPEC)
 
 
+def scan_events(spark: SparkSession, data_dir: str, columns=("trip_id", "request_datetime", "PULocationID"),
+                start=cal.STUDY_START, end=cal.STUDY_END) -> DataFrame:
+    """Chosen columns of the raw trips with request time in ``[start, end)`` (bound pushed to the scan)."""
+    t = F.col("request_datetime")
+    return (read_trips(spark, data_dir).where((t >= ts_literal(start)) & (t < ts_literal(end)))
+            .select(*columns))
+
+
 def bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests per zone and bucket over the study period, where any occurred."""
     trips = read_trips(spark, data_dir).select("trip_id", "request_datetime", SPEC.entity)
@@ -230,6 +239,10 @@ FROM per_key""")
 UNION_PERIODS_SQL = ("WITH jan AS (" + DEMAND_GRID_SQL + "), feb AS (" + ALIGNED_GRID_SQL + """)
 SELECT * FROM jan UNION ALL SELECT * FROM feb""")
 
+SCAN_EVENTS_SQL = """
+SELECT trip_id, request_datetime, PULocationID FROM trip_records
+WHERE request_datetime >= TIMESTAMP '2025-01-01' AND request_datetime < TIMESTAMP '2025-03-01'"""
+
 RESTRICT_ZONES_SQL = """
 SELECT t.trip_id, t.request_datetime, t.PULocationID FROM trip_records t
 WHERE t.PULocationID IN (SELECT LocationID FROM taxi_zones WHERE service_zone = 'Core Zone')"""

@@ -87,10 +87,18 @@ def approx_zone_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- drift ----------------------------------------------------------------------
 def drift_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Training-period feature rows (January 8-20) and February feature rows."""
-    ref = fe.feature_table(demand.study_grid(spark, data_dir))
-    ref = ref.where((F.col("timestamp") >= ts_literal(cal.TRAIN[0])) & (F.col("timestamp") < ts_literal(cal.TRAIN[1])))
-    cur = demand.february_features(spark, data_dir)
+    """Training-period feature rows (January 8-20) and February feature rows.
+
+    February's incremental features equal the full two-month feature table restricted to
+    January's zones (same counts, same history), so both samples come from one feature pass.
+    """
+    feats = fe.feature_table(demand.study_grid(spark, data_dir)).select("timestamp", "PULocationID",
+                                                                        *dr.DRIFT_FEATURES)
+    t = F.col("timestamp")
+    ref = feats.where((t >= ts_literal(cal.TRAIN[0])) & (t < ts_literal(cal.TRAIN[1])))
+    jan_zones = gr.valid_events(read_trips(spark, data_dir), *cal.JANUARY).select("PULocationID").distinct()
+    cur = (feats.where((t >= ts_literal(cal.FEBRUARY[0])) & (t < ts_literal(cal.FEBRUARY[1])))
+           .join(jan_zones, "PULocationID", "left_semi"))
     cols = dr.DRIFT_FEATURES
     return ref.select(*cols), cur.select(*cols)
 
