@@ -35,7 +35,10 @@ def ingest_month(trips: DataFrame, start, end, out_dir: str) -> DataFrame:
            .dropDuplicates(["trip_id"]))
     trips_path = os.path.join(out_dir, "trips")
     write_partitioned(clean, trips_path, "request_date")
-    bad.write.mode("append").parquet(os.path.join(out_dir, "quarantine"))
+    # Quarantine is partitioned by the month loaded, so a rerun replaces that month's rows only.
+    month = F.lit(str(start)[:10])
+    (bad.withColumn("load_month", month).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_month").parquet(os.path.join(out_dir, "quarantine")))
     lo = F.lit(str(start)[:10]).cast("date")
     hi = F.lit(str(end)[:10]).cast("date")
     return (spark.read.parquet(trips_path)

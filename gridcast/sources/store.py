@@ -110,13 +110,26 @@ class SnapshotTable:
 
     # -- writes ---------------------------------------------------------
     def _append_generation(self, rows: DataFrame) -> tuple[str, list[str]]:
+        """Write ``rows`` as a new generation and return it with the dates it holds.
+
+        The dates come from the partition folders just written, so the rows are computed once.
+        """
         gen = uuid.uuid4().hex[:12]
         staged = (rows.withColumn("date", F.to_date(F.col(self.time_col)).cast("string"))
                       .withColumn("gen", F.lit(gen)))
-        dates = sorted(r["date"] for r in staged.select("date").distinct().collect() if r["date"] is not None)
         (staged.repartition("date").write.mode("append")
                .partitionBy("gen", "date").parquet(self.data_path))
-        return gen, dates
+        return gen, self._dates_of(gen)
+
+    def _dates_of(self, gen: str) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        base = jvm.org.apache.hadoop.fs.Path(os.path.join(self.data_path, f"gen={gen}"))
+        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(base):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory()]
+        return sorted(n.split("=", 1)[1] for n in names
+                      if n.startswith("date=") and n != "date=__HIVE_DEFAULT_PARTITION__")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
