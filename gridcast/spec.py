@@ -77,9 +77,9 @@ DEFAULT_SPEC = GridSpec()
 class GbtParams:
     """Boosted-tree settings: absolute-error loss, shallow trees, sampled rows and inputs."""
 
-    max_iter: int = 40
+    max_iter: int = 60
     max_depth: int = 6
-    step_size: float = 0.1
+    step_size: float = 0.05
     max_bins: int = 255
     subsampling_rate: float = 0.8
     feature_subset: str = "0.8"
