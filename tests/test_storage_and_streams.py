@@ -58,7 +58,9 @@ def test_ingest_month_quarantines_and_dedups(spark):
 
 def _feed_rows():
     # Made-up feed: on-time events, a redelivery, a late delivery, a null zone, and a silent bucket.
-    m = lambda x: dt.timedelta(minutes=x)
+    def m(x):
+        return dt.timedelta(minutes=x)
+
     rows = []
     off = 0
 
