@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import round_half_up, ts_literal
+from gridcast.operators.ranking import rank_and_running_sum
 
 
 def table_profile(df: DataFrame) -> DataFrame:
@@ -95,20 +96,17 @@ def pareto_curve(grid: DataFrame, entity: str = "PULocationID", value: str = "de
                  top_share: float = 0.2) -> DataFrame:
     """Entities by total volume with cumulative share and a top-fifth flag.
 
-    The ranking runs over one row per entity (entity totals, not grid rows).
+    Ranks and running totals come from a range-partitioned prefix sum, so no single task
+    holds every entity; the grand total and entity count are one aggregate row.
     """
     totals = grid.groupBy(entity).agg(F.sum(value).cast("long").alias("total_demand"))
-    order = Window.orderBy(F.col("total_demand").desc(), F.col(entity).asc())
-    every = Window.partitionBy()
-    ranked = totals.select(
-        entity, "total_demand",
-        F.row_number().over(order).alias("rank"),
-        F.sum("total_demand").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-        F.sum("total_demand").over(every).alias("_all"),
-        F.count(F.lit(1)).over(every).alias("_n"))
-    k = F.greatest(F.lit(1), F.floor(F.lit(top_share) * F.col("_n")))
-    return ranked.select(F.col("rank").cast("int"), entity, "total_demand",
-                         F.when(F.col("_all") > 0, F.lit(100.0) * F.col("_cum") / F.col("_all")).alias("cum_share_pct"),
+    overall = totals.agg(F.sum("total_demand").alias("all"), F.count(F.lit(1)).alias("n")).first()
+    everything = overall["all"] or 0
+    k = max(1, int(top_share * (overall["n"] or 0)))
+    ranked = rank_and_running_sum(totals, [F.col("total_demand").desc(), F.col(entity).asc()], "total_demand",
+                                  cum_col="_cum")
+    share = (F.lit(100.0) * F.col("_cum") / F.lit(float(everything))) if everything > 0 else F.lit(None).cast("double")
+    return ranked.select("rank", entity, "total_demand", share.alias("cum_share_pct"),
                          (F.col("rank") <= k).alias("in_top_fifth"))
 
 
