@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import round_half_up
+from gridcast.operators.ranking import running_sums
 from gridcast.spec import (KS_P_VALUE, KS_STATISTIC, PSI_BINS, PSI_EPSILON, PSI_MODERATE,
                            PSI_SIGNIFICANT)
 
@@ -102,13 +103,15 @@ def ks_test(reference: DataFrame, current: DataFrame, features: list[str] = DRIF
     counts = (ref.unionByName(cur).groupBy("feature", "value")
               .agg(F.count(F.when(F.col("side") == "r", 1)).alias("cr"),
                    F.count(F.when(F.col("side") == "c", 1)).alias("cc")))
-    w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy("feature")
-    cdf = counts.select(
-        "feature",
-        F.try_divide(F.sum("cr").over(w), F.sum("cr").over(tot)).alias("fr"),
-        F.try_divide(F.sum("cc").over(w), F.sum("cc").over(tot)).alias("fc"),
-        F.sum("cr").over(tot).alias("n"), F.sum("cc").over(tot).alias("m"))
+    # Running counts per feature come from a range-partitioned prefix sum over distinct values,
+    # so a feature with many distinct values is spread over tasks.
+    cum = running_sums(counts, [F.col("value")], ["cr", "cc"], groups=["feature"])
+    # Sample sizes: one row per feature, a bound set by the feature list.
+    sizes = counts.groupBy("feature").agg(F.sum("cr").alias("n"), F.sum("cc").alias("m"))
+    cdf = cum.join(F.broadcast(sizes), "feature").select(
+        "feature", "n", "m",
+        F.try_divide(F.col("cum_cr"), F.col("n")).alias("fr"),
+        F.try_divide(F.col("cum_cc"), F.col("m")).alias("fc"))
     d = (cdf.groupBy("feature")
          .agg(F.max(F.abs(F.col("fr") - F.col("fc"))).alias("d"), F.first("n").alias("n"), F.first("m").alias("m")))
     p = ks_p_value(F.col("d"), F.col("n").cast("double"), F.col("m").cast("double"))
