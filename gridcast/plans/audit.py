@@ -345,3 +345,55 @@ k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_version, zo
 SELECT u.model_version, u.zone, u.prediction_timestamp, u.predicted_demand, u.actual_demand,
        u.prediction_timestamp = TIMESTAMP '2025-02-14 18:00:00' AS is_current
 FROM u JOIN k ON u.model_version = k.model_version AND u.zone = k.zone AND u.prediction_timestamp = k.prediction_timestamp"""
+
+SUBGROUP_METRICS_SQL = _SERVING + f""",
+high AS ({demand.TOP_ZONES_SQL}),
+rows AS (SELECT * FROM serving WHERE {_SCORED} AND {_PROD}),
+g AS (
+  SELECT model_version, 'Overall' AS "group", predicted_demand, actual_demand FROM rows
+  UNION ALL SELECT model_version, CASE WHEN zone IN (SELECT PULocationID FROM high) THEN 'High-Demand Zones'
+                                       ELSE 'Low-Demand Zones' END, predicted_demand, actual_demand FROM rows
+  UNION ALL SELECT model_version, CASE WHEN hour(prediction_timestamp) IN (7, 8, 9, 17, 18, 19, 20) THEN 'Peak Hours'
+                                       ELSE 'Off-Peak Hours' END, predicted_demand, actual_demand FROM rows)
+SELECT model_version, "group", {_METRICS} FROM g GROUP BY 1, 2"""
+
+_E_RAW = "(predicted_demand - actual_demand)"
+MONITOR_AUDIT_LOG_SQL = f"""WITH ie AS ({INTERVAL_ERRORS_SQL}),
+lim AS (SELECT model_version, median(mean_abs_error) * 1.15 AS "limit" FROM ie
+        WHERE prediction_timestamp >= TIMESTAMP '2025-01-26' AND prediction_timestamp < TIMESTAMP '2025-02-01' GROUP BY 1),
+prod AS (SELECT * FROM ie WHERE prediction_timestamp >= TIMESTAMP '2025-02-01'),
+roll AS (SELECT model_version, prediction_timestamp,
+                CASE WHEN count(*) OVER w >= 4 THEN avg(mean_abs_error) OVER w END AS rolling_mae,
+                row_number() OVER (PARTITION BY model_version ORDER BY prediction_timestamp) AS pos
+         FROM prod WINDOW w AS (PARTITION BY model_version ORDER BY prediction_timestamp
+                                ROWS BETWEEN 95 PRECEDING AND CURRENT ROW)),
+warm AS (SELECT * FROM roll WHERE pos > 96),
+x AS (SELECT w.*, coalesce(w.rolling_mae > l."limit", false) AS ex,
+             row_number() OVER (PARTITION BY w.model_version ORDER BY prediction_timestamp) AS i
+      FROM warm w JOIN lim l USING (model_version)),
+r AS (SELECT *, i - coalesce(max(CASE WHEN NOT ex THEN i END) OVER (PARTITION BY model_version ORDER BY prediction_timestamp
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS run_position FROM x),
+alerts AS (SELECT model_version, CAST(count(*) AS BIGINT) AS alert_count, min(prediction_timestamp) AS first_alert
+           FROM r WHERE ex AND run_position >= 4 GROUP BY 1),
+peak AS (SELECT model_version, max(rolling_mae) AS peak_rolling_mae,
+                arg_min(prediction_timestamp, (-rolling_mae, prediction_timestamp)) AS peak_timestamp
+         FROM warm WHERE rolling_mae IS NOT NULL GROUP BY 1),
+overall AS (SELECT model_version, CAST(count(*) AS BIGINT) AS n_rows, {_R4.format(x=f'avg(abs({_E_RAW}))')} AS mae
+            FROM prediction_audit WHERE {_SCORED} AND prediction_timestamp >= TIMESTAMP '2025-02-01' GROUP BY 1)
+SELECT l.model_version, CAST(coalesce(o.n_rows, 0) AS BIGINT) AS n_rows, o.mae, p.peak_rolling_mae, p.peak_timestamp,
+       l."limit", CAST(coalesce(a.alert_count, 0) AS BIGINT) AS alert_count, a.first_alert
+FROM lim l LEFT JOIN overall o USING (model_version) LEFT JOIN peak p USING (model_version)
+     LEFT JOIN alerts a USING (model_version)"""
+
+_R2 = "floor(({x}) * 100 + 0.5) / 100"
+AUDIT_REPLACE_PERIOD_SQL = ("WITH jan AS (" + demand.DEMAND_GRID_SQL + "), feb AS (" + demand.ALIGNED_GRID_SQL + f"""),
+h AS (SELECT * FROM jan WHERE timestamp = TIMESTAMP '2025-01-31 23:45:00' AND PULocationID IN (SELECT PULocationID FROM feb)
+      UNION ALL SELECT * FROM feb),
+f AS (SELECT PULocationID, timestamp, demand, lag(demand) OVER (PARTITION BY PULocationID ORDER BY timestamp) AS fc FROM h),
+new AS (SELECT timestamp AS prediction_timestamp, CAST(PULocationID AS BIGINT) AS zone, CAST(NULL AS VARCHAR) AS prediction_horizon,
+               {_R2.format(x='greatest(fc, 0)')} AS predicted_demand, CAST(demand AS BIGINT) AS actual_demand,
+               {_R2.format(x='greatest(fc, 0) - demand')} AS error, {_R2.format(x='abs(greatest(fc, 0) - demand)')} AS absolute_error,
+               'naive_t1' AS model_version
+        FROM f WHERE timestamp >= TIMESTAMP '2025-02-01')
+SELECT * FROM prediction_audit WHERE prediction_timestamp < TIMESTAMP '2025-02-01'
+UNION ALL SELECT * FROM new""")
