@@ -55,9 +55,14 @@ def is_number(col) -> Column:
 
 
 def floor_to_bucket(col, minutes: int = 15) -> Column:
-    """Floor a TIMESTAMP_NTZ to the start of its ``minutes``-wide bucket (epoch aligned)."""
+    """Floor a TIMESTAMP_NTZ to the start of its ``minutes``-wide bucket (aligned to midnight).
+
+    Plain interval arithmetic: NULL stays NULL (a ``window`` expression would drop the row),
+    and no session time zone is involved.  ``minutes`` must divide a day.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.window(c, f"{minutes} minutes").start
+    offset = (F.hour(c) * 60 + F.minute(c)) % F.lit(minutes)
+    return c - F.make_dt_interval(F.lit(0), F.lit(0), offset, F.extract(F.lit("SECOND"), c))
 
 
 def calendar_columns(time_col: str = "timestamp", bucket_minutes: int = 15) -> list[Column]:

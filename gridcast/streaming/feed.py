@@ -25,7 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import instant_to_ntz, ntz_to_instant, round_half_up, ts_literal
+from gridcast.functions.columns import floor_to_bucket, instant_to_ntz, ntz_to_instant, round_half_up, ts_literal
 from gridcast.sources.store import new_run_dir
 from gridcast.sources.tables import FEED_SCHEMA, table_path
 
@@ -205,7 +205,7 @@ class FeedService:
         if lo is not None:
             ev = ev.where((F.col("request_date") >= F.lit(lo.date())) & (F.col("request_datetime") >= ts_literal(lo)))
         ev = ev.where((F.col("request_date") <= F.lit(hi.date())) & (F.col("request_datetime") < ts_literal(hi)))
-        counts = (ev.groupBy("PULocationID", F.window("request_datetime", f"{self.width} minutes").start.alias("bucket"))
+        counts = (ev.groupBy("PULocationID", floor_to_bucket("request_datetime", self.width).alias("bucket"))
                   .agg(F.count(F.lit(1)).cast("long").alias("demand"))).persist()
         if first_bucket is None:
             fb = counts.agg(F.min("bucket").alias("b")).first()["b"]
