@@ -48,3 +48,11 @@ def ingest_month(trips: DataFrame, start, end, out_dir: str) -> DataFrame:
 
 def ingest_trip_month(spark: SparkSession, data_dir: str, month=cal.JANUARY) -> DataFrame:
     return ingest_month(read_trips(spark, data_dir), month[0], month[1], new_run_dir(spark, "ingest"))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------
+INGEST_TRIP_MONTH_SQL = """
+SELECT DISTINCT trip_id, request_datetime, PULocationID, CAST(request_datetime AS DATE) AS request_date
+FROM trip_records
+WHERE request_datetime IS NOT NULL AND PULocationID IS NOT NULL
+  AND request_datetime >= TIMESTAMP '2025-01-01' AND request_datetime < TIMESTAMP '2025-02-01'"""
