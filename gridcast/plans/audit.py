@@ -397,3 +397,34 @@ new AS (SELECT timestamp AS prediction_timestamp, CAST(PULocationID AS BIGINT) A
         FROM f WHERE timestamp >= TIMESTAMP '2025-02-01')
 SELECT * FROM prediction_audit WHERE prediction_timestamp < TIMESTAMP '2025-02-01'
 UNION ALL SELECT * FROM new""")
+
+MONITORING_SUMMARY_SQL = f"""WITH ie AS ({INTERVAL_ERRORS_SQL}),
+lim AS (SELECT model_version, median(mean_abs_error) * 1.15 AS lim FROM ie
+        WHERE prediction_timestamp >= TIMESTAMP '2025-01-26' AND prediction_timestamp < TIMESTAMP '2025-02-01' GROUP BY 1),
+has_prod AS (SELECT DISTINCT model_version FROM prediction_audit WHERE prediction_timestamp >= TIMESTAMP '2025-02-01'),
+cur AS (SELECT a.* FROM prediction_audit a
+        WHERE a.prediction_timestamp >= TIMESTAMP '2025-02-01' OR a.model_version NOT IN (SELECT model_version FROM has_prod)),
+overall AS (SELECT model_version, {_METRICS} FROM cur WHERE {_SCORED} GROUP BY 1),
+cie AS (SELECT model_version, prediction_timestamp, avg(abs(predicted_demand - actual_demand)) AS e
+        FROM cur WHERE {_SCORED} GROUP BY 1, 2),
+roll AS (SELECT model_version, prediction_timestamp,
+                CASE WHEN count(*) OVER w >= 4 THEN avg(e) OVER w END AS r,
+                row_number() OVER (PARTITION BY model_version ORDER BY prediction_timestamp) AS pos,
+                count(*) OVER (PARTITION BY model_version) AS len
+         FROM cie WINDOW w AS (PARTITION BY model_version ORDER BY prediction_timestamp ROWS BETWEEN 95 PRECEDING AND CURRENT ROW)),
+kept AS (SELECT * FROM roll WHERE len <= 96 OR pos > 96),
+rs AS (SELECT model_version, arg_max(r, prediction_timestamp) FILTER (WHERE r IS NOT NULL) AS latest, max(r) AS peak
+       FROM kept GROUP BY 1),
+counts AS (SELECT model_version, max(prediction_timestamp) AS latest_timestamp, CAST(count(DISTINCT zone) AS BIGINT) AS n_zones
+           FROM cur GROUP BY 1),
+tot AS (SELECT model_version, CAST(count(*) AS BIGINT) AS total_logged FROM prediction_audit GROUP BY 1),
+j AS (SELECT l.model_version, o.MAE, o.RMSE, o.Bias, o.WAPE,
+             {_R4.format(x='coalesce(rs.latest, o.MAE)')} AS latest_rolling_mae, {_R4.format(x='rs.peak')} AS peak_rolling_mae,
+             {_R4.format(x='l.lim')} AS "limit", c.latest_timestamp, t.total_logged, c.n_zones
+      FROM lim l LEFT JOIN overall o USING (model_version) LEFT JOIN rs USING (model_version)
+           LEFT JOIN counts c USING (model_version) LEFT JOIN tot t USING (model_version))
+SELECT model_version, MAE, RMSE, Bias, WAPE, latest_rolling_mae, peak_rolling_mae, "limit",
+       coalesce(peak_rolling_mae > "limit", false) AS is_degraded,
+       CASE WHEN coalesce(peak_rolling_mae > "limit", false) THEN 'DEGRADED' ELSE 'HEALTHY' END AS status,
+       latest_timestamp, total_logged, n_zones
+FROM j"""
