@@ -428,3 +428,42 @@ SELECT model_version, MAE, RMSE, Bias, WAPE, latest_rolling_mae, peak_rolling_ma
        CASE WHEN coalesce(peak_rolling_mae > "limit", false) THEN 'DEGRADED' ELSE 'HEALTHY' END AS status,
        latest_timestamp, total_logged, n_zones
 FROM j"""
+
+SHADOW_PROMOTION_GATE_SQL = f"""WITH names AS (SELECT DISTINCT model_name, version FROM registry_events WHERE event_type = 'register'),
+span AS (SELECT model_version, min(prediction_timestamp) AS lo, max(prediction_timestamp) AS hi FROM prediction_audit GROUP BY 1),
+tagged AS (SELECT n.model_name, s.* FROM span s JOIN names n ON n.version = s.model_version),
+pairs AS (SELECT c.model_name, c.model_version AS champion_version, x.model_version AS challenger_version
+          FROM tagged c JOIN tagged x ON c.model_name = x.model_name AND c.model_version <> x.model_version
+          WHERE c.lo < TIMESTAMP '2025-02-01' AND x.lo >= TIMESTAMP '2025-02-16' AND x.hi < TIMESTAMP '2025-02-21'),
+hold AS (SELECT * FROM prediction_audit WHERE {_SCORED}
+         AND prediction_timestamp >= TIMESTAMP '2025-02-16' AND prediction_timestamp < TIMESTAMP '2025-02-21'),
+keys AS (SELECT DISTINCT p.*, c.prediction_timestamp, c.zone FROM pairs p
+         JOIN hold c ON c.model_version = p.champion_version
+         JOIN hold x ON x.model_version = p.challenger_version AND x.prediction_timestamp = c.prediction_timestamp AND x.zone = c.zone),
+tot AS (SELECT p.model_name, p.champion_version, a.zone, sum(a.actual_demand) AS t FROM pairs p
+        JOIN prediction_audit a ON a.model_version = p.champion_version
+        WHERE a.prediction_timestamp >= TIMESTAMP '2025-02-01' AND a.prediction_timestamp < TIMESTAMP '2025-02-16' GROUP BY 1, 2, 3),
+high AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_name, champion_version ORDER BY t DESC, zone) AS r FROM tot)
+         WHERE r <= 52),
+side AS (
+  SELECT k.model_name, k.champion_version, k.challenger_version, 'c' AS s, h.zone IS NOT NULL AS is_high,
+         abs(greatest(a.predicted_demand, 0) - a.actual_demand) AS e
+  FROM keys k JOIN hold a ON a.model_version = k.champion_version AND a.prediction_timestamp = k.prediction_timestamp AND a.zone = k.zone
+  LEFT JOIN high h ON h.model_name = k.model_name AND h.champion_version = k.champion_version AND h.zone = k.zone
+  UNION ALL
+  SELECT k.model_name, k.champion_version, k.challenger_version, 'x', h.zone IS NOT NULL,
+         abs(greatest(a.predicted_demand, 0) - a.actual_demand)
+  FROM keys k JOIN hold a ON a.model_version = k.challenger_version AND a.prediction_timestamp = k.prediction_timestamp AND a.zone = k.zone
+  LEFT JOIN high h ON h.model_name = k.model_name AND h.champion_version = k.champion_version AND h.zone = k.zone),
+m AS (SELECT model_name, champion_version, challenger_version,
+             {_R4.format(x="avg(e) FILTER (WHERE s = 'c')")} AS c, {_R4.format(x="avg(e) FILTER (WHERE s = 'x')")} AS x,
+             {_R4.format(x="avg(e) FILTER (WHERE s = 'c' AND is_high)")} AS ch,
+             {_R4.format(x="avg(e) FILTER (WHERE s = 'x' AND is_high)")} AS xh
+      FROM side GROUP BY 1, 2, 3),
+r AS (SELECT *, CASE WHEN c <> 0 THEN (c - x) / c END AS r1, CASE WHEN ch <> 0 THEN (xh - ch) / ch END AS r2 FROM m)
+SELECT model_name, champion_version, challenger_version,
+       coalesce(r1 >= 0.03, false) AND coalesce(r2 <= 0.02, false) AS promoted, c AS champion_mae, x AS challenger_mae,
+       floor(100 * r1 * 100 + 0.5) / 100 AS pct_overall_improvement, ch AS champion_high_zone_mae, xh AS challenger_high_zone_mae,
+       floor(100 * r2 * 100 + 0.5) / 100 AS pct_high_zone_regression,
+       coalesce(r1 >= 0.03, false) AS passed_overall_threshold, coalesce(r2 <= 0.02, false) AS passed_high_zone_safety
+FROM r"""
