@@ -355,3 +355,67 @@ def stream_forecast_service(spark: SparkSession, data_dir: str) -> DataFrame:
         d = df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("table"), "rows")
         out = d if out is None else out.unionByName(d)
     return out
+
+
+# -- reference SQL (DuckDB): final results of the feed queries ----------------------------
+_FLOOR = "date_trunc('hour', {t}) + to_minutes(CAST(minute({t}) // 15 * 15 AS BIGINT))"
+_FEED_CTE = f"""WITH ontime AS (
+  SELECT * FROM request_feed WHERE PULocationID IS NOT NULL AND arrival_ts - request_datetime <= INTERVAL 10 MINUTE),
+edge AS (SELECT {_FLOOR.format(t="max(request_datetime) - INTERVAL 10 MINUTE")} AS closed_end FROM ontime),
+counts AS (
+  SELECT PULocationID, {_FLOOR.format(t="request_datetime")} AS window_start, CAST(count(DISTINCT event_id) AS BIGINT) AS demand
+  FROM ontime GROUP BY 1, 2
+  HAVING {_FLOOR.format(t="request_datetime")} < (SELECT closed_end FROM edge)),
+known AS (SELECT PULocationID, min(window_start) AS kf FROM counts GROUP BY 1),
+buckets AS (
+  SELECT unnest(generate_series((SELECT min(window_start) FROM counts),
+                                (SELECT closed_end FROM edge) - INTERVAL 15 MINUTE, INTERVAL 15 MINUTE)) AS b),
+spine AS (SELECT k.PULocationID, b.b FROM known k JOIN buckets b ON b.b >= k.kf),
+fc AS (
+  SELECT s.PULocationID, s.b + INTERVAL 15 MINUTE AS target, s.b AS made_after,
+         CAST(coalesce(sum(c.demand), 0) AS DOUBLE) / 4 AS forecast
+  FROM spine s LEFT JOIN counts c ON c.PULocationID = s.PULocationID
+       AND c.window_start BETWEEN s.b - INTERVAL 45 MINUTE AND s.b
+  GROUP BY 1, 2, 3),
+audit AS (
+  SELECT f.target AS prediction_timestamp, CAST(f.PULocationID AS BIGINT) AS zone,
+         floor(greatest(f.forecast, 0) * 100 + 0.5) / 100 AS predicted_demand,
+         CAST(coalesce(c.demand, 0) AS BIGINT) AS actual_demand,
+         floor((greatest(f.forecast, 0) - coalesce(c.demand, 0)) * 100 + 0.5) / 100 AS error,
+         floor(abs(greatest(f.forecast, 0) - coalesce(c.demand, 0)) * 100 + 0.5) / 100 AS absolute_error,
+         'moving_average_4' AS model_version
+  FROM fc f LEFT JOIN counts c ON c.PULocationID = f.PULocationID AND c.window_start = f.target
+  WHERE f.target < (SELECT closed_end FROM edge))"""
+
+STREAM_BUCKET_COUNTS_SQL = _FEED_CTE + """
+SELECT PULocationID, window_start, demand FROM counts"""
+
+STREAM_LATE_ROWS_SQL = """
+SELECT feed_offset, event_id, request_datetime, arrival_ts,
+       CAST(floor((epoch_us(arrival_ts) - epoch_us(request_datetime)) / 1000000) AS BIGINT) AS delay_seconds
+FROM request_feed WHERE arrival_ts - request_datetime > INTERVAL 10 MINUTE"""
+
+STREAM_DEDUP_FEED_SQL = _FEED_CTE + """
+SELECT event_id, min(feed_offset) AS feed_offset, arg_min(request_datetime, feed_offset) AS request_datetime,
+       arg_min(PULocationID, feed_offset) AS PULocationID, arg_min(hvfhs_license_num, feed_offset) AS hvfhs_license_num
+FROM ontime GROUP BY event_id"""
+
+STREAM_FORECAST_SQL = _FEED_CTE + """
+SELECT PULocationID, target, made_after, forecast FROM fc"""
+
+STREAM_AUDIT_SQL = _FEED_CTE + """
+SELECT * FROM audit"""
+
+STREAM_MONITOR_SQL = _FEED_CTE + """,
+per AS (SELECT prediction_timestamp, avg(abs(predicted_demand - actual_demand)) AS mae FROM audit GROUP BY 1),
+lim AS (SELECT median(mae) * 1.15 AS lim FROM per
+        WHERE prediction_timestamp >= TIMESTAMP '2025-01-26' AND prediction_timestamp < TIMESTAMP '2025-02-01'),
+roll AS (SELECT prediction_timestamp, mae,
+                CASE WHEN count(*) OVER w >= 4 THEN avg(mae) OVER w END AS rolling_mae
+         FROM per WINDOW w AS (ORDER BY prediction_timestamp ROWS BETWEEN 95 PRECEDING AND CURRENT ROW)),
+x AS (SELECT *, prediction_timestamp >= TIMESTAMP '2025-02-01' AND coalesce(rolling_mae > (SELECT lim FROM lim), false) AS ex,
+             row_number() OVER (ORDER BY prediction_timestamp) AS i FROM roll),
+r AS (SELECT *, i - coalesce(max(CASE WHEN NOT ex THEN i END) OVER (ORDER BY prediction_timestamp
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS run FROM x)
+SELECT prediction_timestamp, mae, rolling_mae, ex AND run >= 4 AS alert FROM r
+WHERE prediction_timestamp >= TIMESTAMP '2025-02-01'"""
