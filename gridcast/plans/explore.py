@@ -218,3 +218,21 @@ SELECT PULocationID, avg(demand) AS mean_demand, stddev_samp(demand) AS std_dema
        CASE WHEN avg(demand) <> 0 THEN var_samp(demand) / avg(demand) END AS variance_to_mean,
        CASE WHEN avg(demand) <> 0 THEN stddev_samp(demand) / avg(demand) END AS cv
 FROM grid GROUP BY 1"""
+
+# Column profile of the raw trip table, in stored column order.
+TABLE_PROFILE_SQL = """
+WITH cols AS (SELECT column_name, column_index, data_type FROM (DESCRIBE trip_records) t(column_name, data_type, n, k, d, e)
+              POSITIONAL JOIN (SELECT unnest(range(1, 27)) AS column_index)),
+u AS (UNPIVOT (SELECT """ + ", ".join(f"count(\"{c}\") AS \"{c}\"" for c in (
+    "trip_id", "hvfhs_license_num", "dispatching_base_num", "originating_base_num", "request_datetime",
+    "on_scene_datetime", "pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID", "trip_miles",
+    "trip_time", "base_passenger_fare", "tolls", "bcf", "sales_tax", "congestion_surcharge", "airport_fee", "tips",
+    "driver_pay", "shared_request_flag", "shared_match_flag", "access_a_ride_flag", "wav_request_flag",
+    "wav_match_flag", "cbd_congestion_fee")) + """ FROM trip_records) ON COLUMNS(*) INTO NAME column_name VALUE non_null),
+n AS (SELECT count(*) AS rows FROM trip_records)
+SELECT CAST(c.column_index AS INTEGER) AS position, c.column_name,
+       CASE c.data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                        WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' ELSE lower(c.data_type) END AS data_type,
+       CAST(n.rows AS BIGINT) AS row_count, CAST(n.rows - u.non_null AS BIGINT) AS null_count,
+       CASE WHEN n.rows > 0 THEN floor(100.0 * (n.rows - u.non_null) / n.rows * 10000 + 0.5) / 10000 END AS null_pct
+FROM cols c JOIN u USING (column_name), n"""
