@@ -236,3 +236,67 @@ SELECT CAST(c.column_index AS INTEGER) AS position, c.column_name,
        CAST(n.rows AS BIGINT) AS row_count, CAST(n.rows - u.non_null AS BIGINT) AS null_count,
        CASE WHEN n.rows > 0 THEN floor(100.0 * (n.rows - u.non_null) / n.rows * 10000 + 0.5) / 10000 END AS null_pct
 FROM cols c JOIN u USING (column_name), n"""
+
+_DRIFT_CTE = ("WITH ref_rows AS (" + demand.FEATURE_TABLE_SQL + """),
+cur_rows AS (""" + demand.INCREMENTAL_FEATURES_SQL + """),
+ref AS (SELECT feature, round(value, 9) AS value FROM (
+          UNPIVOT (SELECT CAST(lag_1 AS DOUBLE) AS lag_1, CAST(lag_96 AS DOUBLE) AS lag_96,
+                          CAST(rolling_mean_4 AS DOUBLE) AS rolling_mean_4, CAST(hour AS DOUBLE) AS hour,
+                          CAST(dayofweek AS DOUBLE) AS dayofweek FROM ref_rows
+                   WHERE timestamp >= TIMESTAMP '2025-01-08' AND timestamp < TIMESTAMP '2025-01-21')
+          ON COLUMNS(*) INTO NAME feature VALUE value) WHERE value IS NOT NULL AND NOT isnan(value)),
+cur AS (SELECT feature, round(value, 9) AS value FROM (
+          UNPIVOT (SELECT CAST(lag_1 AS DOUBLE) AS lag_1, CAST(lag_96 AS DOUBLE) AS lag_96,
+                          CAST(rolling_mean_4 AS DOUBLE) AS rolling_mean_4, CAST(hour AS DOUBLE) AS hour,
+                          CAST(dayofweek AS DOUBLE) AS dayofweek FROM cur_rows)
+          ON COLUMNS(*) INTO NAME feature VALUE value) WHERE value IS NOT NULL AND NOT isnan(value)),
+features AS (SELECT unnest(['lag_1', 'lag_96', 'rolling_mean_4', 'hour', 'dayofweek']) AS feature)""")
+
+PSI_SQL = _DRIFT_CTE + """,
+e AS (SELECT feature, list_sort(list_distinct(list_transform(
+          quantile_cont(value, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]), lambda x: round(x, 9)))) AS edges
+      FROM ref GROUP BY 1),
+cuts AS (SELECT feature, len(edges) AS ne, edges[2:len(edges) - 1] AS cuts FROM e WHERE len(edges) >= 2),
+binned AS (SELECT s.feature, s.side, len(list_filter(c.cuts, lambda x: x <= s.value)) AS bin
+           FROM (SELECT *, 'e' AS side FROM ref UNION ALL SELECT *, 'a' FROM cur) s JOIN cuts c USING (feature)),
+cnt AS (SELECT feature, side, bin, count(*) AS n FROM binned GROUP BY 1, 2, 3),
+spine AS (SELECT c.feature, sd.side, b.bin FROM cuts c, (SELECT unnest(['e', 'a']) AS side) sd,
+          LATERAL (SELECT unnest(range(0, c.ne - 1)) AS bin) b),
+filled AS (SELECT sp.*, coalesce(cnt.n, 0) AS n FROM spine sp LEFT JOIN cnt USING (feature, side, bin)),
+sh AS (SELECT *, sum(n) OVER (PARTITION BY feature, side) AS tot FROM filled),
+cl AS (SELECT *, least(greatest(CASE WHEN tot > 0 THEN n / tot END, 0.0001), 1) AS s FROM sh),
+nm AS (SELECT *, s / sum(s) OVER (PARTITION BY feature, side) AS p FROM cl),
+w AS (SELECT feature, bin, max(p) FILTER (WHERE side = 'a') AS a, max(p) FILTER (WHERE side = 'e') AS e,
+             max(tot) FILTER (WHERE side = 'a') AS na, max(tot) FILTER (WHERE side = 'e') AS nr FROM nm GROUP BY 1, 2),
+ps AS (SELECT feature, sum((a - e) * ln(a / e)) AS psi, min(na) AS na, min(nr) AS nr FROM w GROUP BY 1)
+SELECT f.feature, CASE WHEN ps.na > 0 AND ps.nr > 0 THEN floor(ps.psi * 10000 + 0.5) / 10000 ELSE 0.0 END AS psi
+FROM features f LEFT JOIN ps USING (feature)"""
+
+_KS_CORE = """,
+c AS (SELECT feature, value, count(*) FILTER (WHERE side = 'r') AS cr, count(*) FILTER (WHERE side = 'c') AS cc
+      FROM (SELECT *, 'r' AS side FROM ref UNION ALL SELECT *, 'c' FROM cur) GROUP BY 1, 2),
+cdf AS (SELECT feature,
+               sum(cr) OVER (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                 / sum(cr) OVER (PARTITION BY feature) AS fr,
+               sum(cc) OVER (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                 / sum(cc) OVER (PARTITION BY feature) AS fc,
+               sum(cr) OVER (PARTITION BY feature) AS n, sum(cc) OVER (PARTITION BY feature) AS m FROM c),
+d AS (SELECT feature, max(abs(fr - fc)) AS d, max(n) AS n, max(m) AS m FROM cdf GROUP BY 1),
+z AS (SELECT feature, d, d * sqrt(n * m / (n + m)) AS z FROM d),
+p AS (SELECT z.feature, z.d, CASE WHEN z.z < 0.2 THEN 1.0 ELSE least(greatest(2 * sum(
+          (CASE WHEN k % 2 = 1 THEN 1 ELSE -1 END) * exp(-2 * k * k * z.z * z.z)), 0), 1) END AS p
+      FROM z, (SELECT unnest(range(1, 101)) AS k) GROUP BY z.feature, z.d, z.z),
+ks AS (SELECT f.feature, floor(p.d * 10000 + 0.5) / 10000 AS ks_statistic, floor(p.p * 1000000 + 0.5) / 1000000 AS ks_p_value,
+              coalesce(p.p < 0.05 AND p.d > 0.1, false) AS drift_detected
+       FROM features f LEFT JOIN p USING (feature))"""
+
+KS_TEST_SQL = _DRIFT_CTE + _KS_CORE + """
+SELECT * FROM ks"""
+
+DRIFT_REPORT_SQL = ("WITH psi AS (" + PSI_SQL + "), ksr AS (" + KS_TEST_SQL + """)
+SELECT psi.feature, psi.psi,
+       CASE WHEN psi.psi >= 0.25 THEN 'Significant Drift' WHEN psi.psi >= 0.10 THEN 'Moderate Shift' ELSE 'Stable' END AS psi_status,
+       ksr.ks_statistic, ksr.ks_p_value, ksr.drift_detected,
+       CASE WHEN max(CASE WHEN psi.psi >= 0.25 OR ksr.drift_detected THEN 1 ELSE 0 END) OVER () = 1 THEN 'WARNING'
+            ELSE 'STABLE' END AS overall_status
+FROM psi LEFT JOIN ksr USING (feature)""")
