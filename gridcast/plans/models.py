@@ -53,17 +53,24 @@ def train_model(train: DataFrame, validation: DataFrame | None, params: GbtParam
     return ml.fit_gbt(train, FEATURES, SPEC.value, params, validation)
 
 
-def champion_model(spark: SparkSession, data_dir: str, params: GbtParams = PARAMS) -> tuple[PipelineModel, str]:
-    """The January champion, trained once per input and settings and kept in the store's model folder."""
+def champion_model(spark: SparkSession, data_dir: str, params: GbtParams = PARAMS,
+                   feats: DataFrame | None = None) -> tuple[PipelineModel, str]:
+    """The January champion, trained once per input and settings and kept in the store's model folder.
+
+    ``feats`` may pass already computed January features to train from.
+    """
     fp = _input_fingerprint(spark, table_path(data_dir, "trip_records"), params)
     path = os.path.join(store_root(spark), "models", f"champion-{fp}")
     try:
         return ml.load(path), path
     except Exception:
         pass
-    feats = january_features(spark, data_dir).persist()
+    own = feats is None
+    if own:
+        feats = january_features(spark, data_dir).persist()
     model = train_model(_range(feats, *cal.TRAIN), _range(feats, *cal.VALIDATION), params)
-    feats.unpersist()
+    if own:
+        feats.unpersist()
     ml.save(model, path)
     return ml.load(path), path
 
@@ -74,10 +81,11 @@ def scored(model: PipelineModel, rows: DataFrame, out_col: str = "forecast") ->
 
 def train_champion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train (or reuse) the champion, validate it, and register it in a registry table."""
-    model, path = champion_model(spark, data_dir)
-    feats = january_features(spark, data_dir)
+    feats = january_features(spark, data_dir).persist()
+    model, path = champion_model(spark, data_dir, feats=feats)
     val = scored(model, _range(feats, *cal.VALIDATION))
     m = val.agg(*ev.metric_aggs("forecast", SPEC.value, with_n=False)).first()
+    feats.unpersist()
     metrics = {k: float(m[k]) for k in ("MAE", "RMSE", "Bias", "WAPE")}
     reg = Registry(spark, new_run_dir(spark, "registry"))
     period = ["2025-01-08 00:00:00", "2025-01-20 23:45:00"]
