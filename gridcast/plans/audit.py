@@ -238,7 +238,7 @@ def shadow_promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select(*key, *gov.gate_from_maes(F.col("_c"), F.col("_x"), F.col("_c_high"), F.col("_x_high")))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------
+# -- expected results in SQL (DuckDB) ---------------------------------------------------------
 _R4 = "floor(({x}) * 10000 + 0.5) / 10000"
 _SCORED = "predicted_demand IS NOT NULL AND NOT isnan(predicted_demand)"
 _E = "(greatest(predicted_demand, 0) - actual_demand)"

@@ -184,7 +184,7 @@ def top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
                            time_col=SPEC.time)
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- expected results in SQL (DuckDB) ---------------------------------------------------
 # Each constant states in plain SQL what the job of the same name returns, over
 # tables registered under their own names.  Tests compare the jobs with them.
 

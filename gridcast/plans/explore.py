@@ -136,7 +136,7 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                            "drift_detected", "overall_status")
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------
+# -- expected results in SQL (DuckDB) ---------------------------------------------------------
 
 _R4 = "floor(({x}) * 10000 + 0.5) / 10000"
 

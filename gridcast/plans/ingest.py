@@ -50,7 +50,7 @@ def ingest_trip_month(spark: SparkSession, data_dir: str, month=cal.JANUARY) ->
     return ingest_month(read_trips(spark, data_dir), month[0], month[1], new_run_dir(spark, "ingest"))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------
+# -- expected results in SQL (DuckDB) ---------------------------------------------------------
 INGEST_TRIP_MONTH_SQL = """
 SELECT DISTINCT trip_id, request_datetime, PULocationID, CAST(request_datetime AS DATE) AS request_date
 FROM trip_records

@@ -56,7 +56,7 @@ def score_requests_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_requests(spark, data_dir, lambda f: f.withColumn("_f", F.col("rolling_mean_4")), "moving_average_4")
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------
+# -- expected results in SQL (DuckDB) ---------------------------------------------------------
 _TRIMMED = "regexp_replace(timestamp, '^[ \\t]+|[ \\t]+$', '', 'g')"
 _PARSED = f"""CASE
       WHEN regexp_full_match({_TRIMMED}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')

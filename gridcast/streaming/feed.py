@@ -357,7 +357,7 @@ def stream_forecast_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# -- reference SQL (DuckDB): final results of the feed queries ----------------------------
+# -- expected results in SQL (DuckDB): final results of the feed queries ----------------------------
 _FLOOR = "date_trunc('hour', {t}) + to_minutes(CAST(minute({t}) // 15 * 15 AS BIGINT))"
 _FEED_CTE = f"""WITH ontime AS (
   SELECT * FROM request_feed WHERE PULocationID IS NOT NULL AND arrival_ts - request_datetime <= INTERVAL 10 MINUTE),

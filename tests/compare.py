@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference query over the same tables.
+"""Comparison of a Spark result with a DuckDB statement of the expected result over the same tables.
 
 The Spark result is written to Parquet and both sides are compared inside DuckDB
 (multiset difference after rounding doubles), so large results compare quickly.
@@ -73,4 +73,4 @@ def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6, tol: float =
                 left.pop(i)
                 break
         else:
-            raise AssertionError(f"no reference row matches {row}; leftovers {left[:3]}")
+            raise AssertionError(f"no expected row matches {row}; leftovers {left[:3]}")
