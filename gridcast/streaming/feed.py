@@ -144,12 +144,14 @@ class FeedService:
              "hvfhs_license_num string, batch_id bigint, request_date date"
     PROGRESS = "batch_id bigint, frontier timestamp_ntz, closed_end timestamp_ntz, first_bucket timestamp_ntz"
     ZONES = "PULocationID int, known_from timestamp_ntz, batch_id bigint"
-    HISTORY = "PULocationID int, bucket timestamp_ntz, demand bigint, batch_id bigint"
-    FORECASTS = "PULocationID int, target timestamp_ntz, made_after timestamp_ntz, forecast double, batch_id bigint"
+    # Growing tables are partitioned by day, so each batch reads only the days it touches.
+    HISTORY = "PULocationID int, bucket timestamp_ntz, demand bigint, batch_id bigint, day date"
+    FORECASTS = "PULocationID int, target timestamp_ntz, made_after timestamp_ntz, forecast double, batch_id bigint, " \
+                "day date"
     AUDIT = "prediction_timestamp timestamp_ntz, zone bigint, predicted_demand double, actual_demand bigint, " \
-            "error double, absolute_error double, model_version string, batch_id bigint"
+            "error double, absolute_error double, model_version string, batch_id bigint, day date"
     MONITOR = "prediction_timestamp timestamp_ntz, mae double, rolling_mae double, run_length int, alert boolean, " \
-              "batch_id bigint"
+              "batch_id bigint, day date"
 
     def _last_progress(self):
         p = self._read("progress", self.PROGRESS)
@@ -174,12 +176,17 @@ class FeedService:
                   .agg(F.min_by(F.struct("feed_offset", "request_datetime", "PULocationID", "hvfhs_license_num"),
                                 F.col("feed_offset")).alias("_r"))
                   .select("event_id", "_r.*").withColumn("request_date", F.to_date("request_datetime")))
-        landed = self._read("events", self.EVENTS).select("event_id", "request_date")
+        span = good.agg(F.max("request_datetime").alias("m"), F.min(F.to_date("request_datetime")).alias("d0"),
+                        F.max(F.to_date("request_datetime")).alias("d1")).first()
+        # Redeliveries repeat the request time, so only the batch's request dates can hold them.
+        landed = (self._read("events", self.EVENTS)
+                  .where(F.col("request_date").between(F.lit(span["d0"]), F.lit(span["d1"])))
+                  .select("event_id", "request_date"))
         fresh = firsts.join(landed, ["event_id", "request_date"], "left_anti").persist()
         self._append(fresh.drop("request_date").withColumn("request_date", F.to_date("request_datetime")),
                      "events", batch_id, "request_date")
 
-        mx = good.agg(F.max("request_datetime").alias("m")).first()["m"]
+        mx = span["m"]
         if mx is not None and (frontier is None or mx > frontier):
             frontier = mx
         closed_new = None
@@ -228,13 +235,16 @@ class FeedService:
         spine = spine.where(F.col("bucket") >= F.col("known_from")).drop("known_from")
         hist_new = (spine.join(counts, ["PULocationID", "bucket"], "left")
                     .select("PULocationID", "bucket", F.coalesce("demand", F.lit(0)).cast("long").alias("demand")))
-        self._append(hist_new, "history", batch_id)
+        self._append(hist_new.withColumn("day", F.to_date("bucket")), "history", batch_id, "day")
         counts.unpersist()
-        hist_new = self._read("history", self.HISTORY).where(F.col("batch_id") == batch_id).drop("batch_id")
+        hist_new = (self._read("history", self.HISTORY)
+                    .where(F.col("day").between(F.lit(lo.date()), F.lit(hi.date())) & (F.col("batch_id") == batch_id))
+                    .drop("batch_id", "day"))
         # Forecast for target b + width from buckets b - 3 width .. b (missing buckets count 0).
         tail_from = lo - width * (MA_WINDOW - 1)
         hist = self._read("history", self.HISTORY).where(
-            (F.col("bucket") >= ts_literal(tail_from)) & (F.col("bucket") < ts_literal(hi))).drop("batch_id")
+            F.col("day").between(F.lit(tail_from.date()), F.lit(hi.date()))
+            & (F.col("bucket") >= ts_literal(tail_from)) & (F.col("bucket") < ts_literal(hi))).drop("batch_id", "day")
         # History is dense per zone from the bucket it became known, so the previous rows of a
         # zone are exactly its previous buckets; absent earlier buckets count 0.
         w = Window.partitionBy("PULocationID").orderBy("bucket").rowsBetween(-(MA_WINDOW - 1), 0)
@@ -243,10 +253,11 @@ class FeedService:
               .select("PULocationID", (F.col("bucket") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(self.width)))
                       .alias("target"), F.col("bucket").alias("made_after"),
                       (F.col("_s").cast("double") / F.lit(float(MA_WINDOW))).alias("forecast")))
-        self._append(fc, "forecasts", batch_id)
+        self._append(fc.withColumn("day", F.to_date("target")), "forecasts", batch_id, "day")
         # Audit forecasts whose target closed now.
         due = self._read("forecasts", self.FORECASTS).where(
-            (F.col("target") >= ts_literal(lo)) & (F.col("target") < ts_literal(hi))).drop("batch_id")
+            F.col("day").between(F.lit(lo.date()), F.lit(hi.date()))
+            & (F.col("target") >= ts_literal(lo)) & (F.col("target") < ts_literal(hi))).drop("batch_id", "day")
         actual = hist_new.select("PULocationID", F.col("bucket").alias("target"), "demand")
         matched = due.join(actual, ["PULocationID", "target"], "left")
         p = F.greatest(F.col("forecast"), F.lit(0.0))
@@ -257,20 +268,24 @@ class FeedService:
             F.coalesce(F.col("demand"), F.lit(0)).cast("long").alias("actual_demand"),
             round_half_up(err, 2).alias("error"), round_half_up(F.abs(err), 2).alias("absolute_error"),
             F.lit(SERVICE_VERSION).alias("model_version"))
-        self._append(audit, "audit", batch_id)
+        self._append(audit.withColumn("day", F.to_date("prediction_timestamp")), "audit", batch_id, "day")
         self._monitor(lo, hi, batch_id)
         return first_bucket
 
     def _monitor(self, lo, hi, batch_id: int) -> None:
         """Per-timestamp MAE, rolling MAE over 96 timestamps and alert runs for the new timestamps."""
-        a = self._read("audit", self.AUDIT)
+        a = self._read("audit", self.AUDIT).where(F.col("day").between(F.lit(lo.date()), F.lit(hi.date())))
         new = (a.where((F.col("prediction_timestamp") >= ts_literal(lo)) & (F.col("prediction_timestamp") < ts_literal(hi)))
                .groupBy("prediction_timestamp")
                .agg(F.avg(F.abs(F.col("predicted_demand") - F.col("actual_demand").cast("double"))).alias("mae")))
         old = self._read("monitor", self.MONITOR).drop("batch_id")
-        tail = (old.orderBy(F.col("prediction_timestamp").desc()).limit(ROLL_WINDOW - 1)
+        # The series has one row per bucket, so its last 95 rows lie within the two days before ``lo``.
+        recent = old.where(F.col("day") >= F.lit((lo - dt.timedelta(days=2)).date()))
+        tail = (recent.orderBy(F.col("prediction_timestamp").desc()).limit(ROLL_WINDOW - 1)
                 .select("prediction_timestamp", "mae", "run_length"))
-        limit_row = (old.where((F.col("prediction_timestamp") >= ts_literal(BASELINE[0]))
+        base_days = F.col("day").between(F.lit(dt.date.fromisoformat(BASELINE[0])),
+                                         F.lit(dt.date.fromisoformat(BASELINE[1])))
+        limit_row = (old.where(base_days & (F.col("prediction_timestamp") >= ts_literal(BASELINE[0]))
                                & (F.col("prediction_timestamp") < ts_literal(BASELINE[1])))
                      .select("prediction_timestamp", "mae")
                      .unionByName(new.where((F.col("prediction_timestamp") >= ts_literal(BASELINE[0]))
@@ -294,7 +309,7 @@ class FeedService:
         s = s.withColumn("run_length", run_len.cast("int"))
         out = s.select("prediction_timestamp", "mae", "rolling_mae", "run_length",
                        (F.col("run_length") >= ALERT_RUN).alias("alert"))
-        self._append(out, "monitor", batch_id)
+        self._append(out.withColumn("day", F.to_date("prediction_timestamp")), "monitor", batch_id, "day")
 
     # result tables
     def counts(self) -> DataFrame:
@@ -332,7 +347,7 @@ def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     svc = _service(spark, data_dir)
-    return svc._read("audit", svc.AUDIT).drop("batch_id")
+    return svc._read("audit", svc.AUDIT).drop("batch_id", "day")
 
 
 def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
