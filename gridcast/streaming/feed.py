@@ -134,6 +134,8 @@ class FeedService:
 
     def _append(self, df: DataFrame, name: str, batch_id: int, partition: str | None = None) -> None:
         out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if partition:
+            out = out.repartition(partition)  # one file per partition value and batch
         w = out.write.mode("append")
         if partition:
             w = w.partitionBy(partition)
