@@ -36,12 +36,17 @@ def _range(df: DataFrame, start, end, col: str = "timestamp") -> DataFrame:
 
 def _input_fingerprint(spark: SparkSession, path: str, params: GbtParams) -> str:
     """Identity of a training input: its path, size and modification time, and the model settings."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(p)
-    status = fs.getFileStatus(p)
-    key = f"{fs.makeQualified(p).toString()}|{summary.getLength()}|{status.getModificationTime()}|{params!r}"
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(p)
+        status = fs.getFileStatus(p)
+        key = f"{fs.makeQualified(p).toString()}|{summary.getLength()}|{status.getModificationTime()}|{params!r}"
+    except Exception:
+        # Without JVM access (a remote session) the file list and row count identify the input.
+        df = spark.read.parquet(path)
+        key = f"{sorted(df.inputFiles())}|{df.count()}|{params!r}"
     return hashlib.sha1(key.encode()).hexdigest()[:16]
 
 

@@ -122,6 +122,15 @@ class SnapshotTable:
         return gen, self._dates_of(gen)
 
     def _dates_of(self, gen: str) -> list[str]:
+        try:
+            return self._listed_dates(gen)
+        except Exception:
+            # Without JVM access, read the partition values of the new generation back (pruned to it).
+            rows = (self.spark.read.parquet(self.data_path).where(F.col("gen") == gen)
+                    .select(F.col("date").cast("string").alias("d")).distinct().collect())
+            return sorted(r["d"] for r in rows if r["d"] is not None)
+
+    def _listed_dates(self, gen: str) -> list[str]:
         jvm = self.spark.sparkContext._jvm
         base = jvm.org.apache.hadoop.fs.Path(os.path.join(self.data_path, f"gen={gen}"))
         fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
