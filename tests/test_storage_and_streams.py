@@ -138,3 +138,23 @@ def test_late_rows_cover_the_rest_of_the_feed(spark):
     feed.run_to_table(feed.late_deliveries(feed.read_feed(spark, src, 1)), os.path.join(out, "l"), os.path.join(out, "ck"))
     late = spark.read.parquet(os.path.join(out, "l")).collect()
     assert [(r.event_id, r.delay_seconds) for r in late] == [("e4", 37 * 60)]
+
+
+def test_stream_counts_restart_adds_no_duplicate(spark):
+    rows = _feed_rows()
+    single = os.path.join(scratch(), "one")
+    feed.run_to_table(feed.closed_bucket_counts(feed.read_feed(spark, _land(spark, rows, 1), 1)),
+                      os.path.join(single, "c"), os.path.join(single, "ck"))
+    src = os.path.join(scratch(), "feed")
+    out = scratch()
+    spark.createDataFrame(rows[:5], FEED_SCHEMA).coalesce(1).write.parquet(src)
+    feed.run_to_table(feed.closed_bucket_counts(feed.read_feed(spark, src, 1)), os.path.join(out, "c"),
+                      os.path.join(out, "ck"))
+    spark.createDataFrame(rows[5:], FEED_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    feed.run_to_table(feed.closed_bucket_counts(feed.read_feed(spark, src, 1)), os.path.join(out, "c"),
+                      os.path.join(out, "ck"))
+
+    def rows_of(path):
+        return sorted(tuple(r) for r in spark.read.parquet(path).select("PULocationID", "window_start", "demand").collect())
+
+    assert rows_of(os.path.join(out, "c")) == rows_of(os.path.join(single, "c"))
