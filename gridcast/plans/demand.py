@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators import evaluate as ev
 from gridcast.operators import features as fe
 from gridcast.operators import forecast as fc
 from gridcast.operators import grid as gr
-from gridcast.functions.columns import ts_literal
+from gridcast.functions.columns import as_datetime, ts_literal
 from gridcast.plans import calendar as cal
 from gridcast.sources.store import new_run_dir, write_partitioned
 from gridcast.sources.tables import read_table, read_trips
@@ -365,3 +366,56 @@ TOP_ZONES_SQL = STUDY_GRID_CTE + """,
     r AS (SELECT CAST(row_number() OVER (ORDER BY total_demand DESC, PULocationID) AS INTEGER) AS rank,
                  PULocationID, total_demand FROM tot)
 SELECT * FROM r WHERE rank <= 52"""
+
+
+# -- weekly backtest ------------------------------------------------------------
+BACKTEST_START = "2025-01-08"
+BACKTEST_WEEKS = 7
+
+
+def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling-origin backtest: each week from January 8 is a test window for three forecasts.
+
+    naive (previous bucket), moving_average (mean of the previous four) and seasonal_naive
+    (same bucket one week earlier) need only earlier buckets, so one feature pass serves every
+    cutoff; metrics and the gain over naive are computed per (week, model) in one aggregation.
+    """
+    start = as_datetime(BACKTEST_START)
+    end = start + dt.timedelta(days=7 * BACKTEST_WEEKS)
+    feats = fe.feature_table(study_grid(spark, data_dir), SPEC)
+    t = F.col(SPEC.time)
+    rows = feats.where((t >= ts_literal(start)) & (t < ts_literal(end)))
+    week = F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(
+        F.floor(F.datediff(F.to_date(t), F.lit(start.date())) / 7).cast("int") * 7)
+    long = rows.select(week.alias("week_start"), F.col(SPEC.value).alias("demand"), F.explode(F.array(
+        F.struct(F.lit("naive").alias("model"), F.col("lag_1").alias("forecast")),
+        F.struct(F.lit("moving_average").alias("model"), F.col("rolling_mean_4").alias("forecast")),
+        F.struct(F.lit("seasonal_naive").alias("model"), F.col("lag_672").alias("forecast")),
+    )).alias("_m")).select("week_start", "demand", "_m.model", "_m.forecast")
+    m = (ev.scored_rows(long, "forecast").groupBy("week_start", "model")
+         .agg(*ev.metric_aggs("forecast", "demand")))
+    base = F.max(F.when(F.col("model") == "naive", F.col("MAE"))).over(Window.partitionBy("week_start"))
+    gain = F.when(base == 0, F.lit(None).cast("double")).otherwise(
+        F.floor(F.lit(100.0) * (base - F.col("MAE")) / base * 100 + 0.5) / 100)
+    return m.select("week_start", "model", "n", "MAE", "RMSE", "Bias", "WAPE", gain.alias("improvement_pct"))
+
+
+WEEKLY_BACKTEST_SQL = FEATURE_ROWS_CTE + """,
+rows AS (SELECT * FROM feats WHERE timestamp >= TIMESTAMP '2025-01-08' AND timestamp < TIMESTAMP '2025-02-26'),
+l AS (SELECT TIMESTAMP '2025-01-08' + to_days(CAST(floor(datediff('day', DATE '2025-01-08', CAST(timestamp AS DATE)) / 7) * 7 AS INTEGER))
+             AS week_start, demand, m.model, m.forecast
+      FROM rows, LATERAL (SELECT 'naive' AS model, lag_1 AS forecast UNION ALL SELECT 'moving_average', rolling_mean_4
+                          UNION ALL SELECT 'seasonal_naive', lag_672) m),
+m AS (SELECT week_start, model, CAST(count(*) AS BIGINT) AS n,
+             floor(avg(abs(greatest(forecast, 0) - demand)) * 10000 + 0.5) / 10000 AS MAE,
+             floor(sqrt(avg((greatest(forecast, 0) - demand) ^ 2)) * 10000 + 0.5) / 10000 AS RMSE,
+             floor(avg(greatest(forecast, 0) - demand) * 10000 + 0.5) / 10000 AS Bias,
+             floor((CASE WHEN sum(demand) > 0 THEN sum(abs(greatest(forecast, 0) - demand)) / sum(demand) ELSE 0 END)
+                   * 10000 + 0.5) / 10000 AS WAPE
+      FROM l WHERE forecast IS NOT NULL AND NOT isnan(forecast) GROUP BY 1, 2)
+SELECT week_start, model, n, MAE, RMSE, Bias, WAPE,
+       CASE WHEN max(MAE) FILTER (WHERE model = 'naive') OVER (PARTITION BY week_start) = 0 THEN NULL
+            ELSE floor(100.0 * (max(MAE) FILTER (WHERE model = 'naive') OVER (PARTITION BY week_start) - MAE)
+                       / max(MAE) FILTER (WHERE model = 'naive') OVER (PARTITION BY week_start) * 100 + 0.5) / 100 END
+         AS improvement_pct
+FROM m"""
