@@ -152,7 +152,8 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: floa
              .select("source_no", "shard", "blocks", F.xxhash64(F.lit(seed), "source_no").alias("key"),
                      F.explode(F.expr(f"sequence(from, least(first + n, from + {DRAW_RANGE}) - 1)")).alias("draw")))
     taken = draws.mapInPandas(_numbers, "source_no int, block long, shard long, pass long")
-    pieces = packed.join(taken, ["source_no", "block"]).select("id", "shard", "pass", "block", "first_word", "words")
+    # Both sides grow with the input, which the planner can't tell from the plan's few rows.
+    pieces = packed.join(taken.hint("merge"), ["source_no", "block"]).select("id", "shard", "pass", "block", "first_word", "words")
     return known.select("id", sized["source"], "size", "source_size", "target"), pieces
 
 
