@@ -5,7 +5,8 @@ refining buckets instead of comparing strings:
 
 1. Initial buckets hold equal 16-byte grams.  One gram stands for all the strings that contain
    it as their smallest gram (by a hash), so a document sends about one in eighteen of its positions, and
-   equal strings always meet in the same bucket.  Buckets of a single document are finished.
+   equal strings always meet in the same bucket.  Equal strings also agree in half of their other bytes on
+   one side of the gram; places that agree with no other document on either side are finished.
 2. The strings of the remaining buckets are refined by the bucket numbers at later offsets: equal
    numbers at offsets 0 and 16 make a bucket of 32 equal bytes, and so on until the buckets stand for whole strings.
 3. The smallest document id in a final bucket keeps the string; the others lose it.
@@ -25,12 +26,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm import text_arrays as ta
+from gridcast.llm.storage import saved
 from gridcast.sources.tables import read_table
 
 _U = np.uint64
 GRAM = 16
+#: Bits of a gram's fingerprint that don't choose its bucket; the strings themselves are compared later.
+GRAM_SHIFT = 20
+#: Parts of a bucket; strings with the same smallest gram are in the same one.
+PARTS = 1024
 #: Bytes of text whose remaining strings are refined together.
 BUCKET_BYTES = 8_000_000
+#: Strings whose smallest document id a task remembers.
+MEMORY = 300_000
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -49,18 +57,45 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - done)], values[width - done:]) if width > done else values
 
 
+def _smallest_grams(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The gram from each position on, the smallest one of each string, each string's row, and whether it lies in one row."""
+    grams = _grams(data) | _U(1)
+    least = _least(grams, length - GRAM + 1)
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    return grams, least, row, row[:len(least)] == row[length - 1:]
+
+
 def sampled_strings(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring ``length``-byte strings with the same smallest gram: gram, row, first start, count."""
     if len(data) < length:
         return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
-    least = _least(_grams(data), length - GRAM + 1)
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    whole = row[:len(least)] == row[length - 1:]
+    _, least, row, whole = _smallest_grams(data, offsets, length)
     change = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (row[1:len(least)] != row[:len(least) - 1]) | (whole[1:] != whole[:-1])])
     count = np.diff(np.r_[change, len(least)])
     kept = whole[change]
     start = change[kept]
-    return least[start], row[start], start - offsets[row[start]], count[kept]
+    return least[start] >> _U(GRAM_SHIFT), row[start], start - offsets[row[start]], count[kept]
+
+
+def sampled_places(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(key, row)`` of every place whose gram is the smallest of a string.
+
+    A key has 44 bits of the gram and 10 bits each for the bytes before and after it.  Strings that are equal agree in at least
+    half of their other bytes on one side.
+    """
+    if len(data) < length:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    grams, least, row, whole = _smallest_grams(data, offsets, length)
+    # A gram is some string's smallest if it equals the largest of the minima of the strings around it.
+    width = length - GRAM + 1
+    around = np.zeros(len(grams) + width - 1, np.uint64)
+    around[width - 1:width - 1 + len(least)] = np.where(whole, least, _U(0))
+    place = np.flatnonzero(~_least(~around, width) == grams)
+    side = (length - GRAM + 1) // 2
+    # One fingerprint of 16 bytes and the one byte further covers either side; beyond a text's ends anything will do.
+    before = ta.mixed(grams[np.maximum(place - side, 0)] + data[np.maximum(place - 1, 0)])
+    after = ta.mixed(grams[np.minimum(place + GRAM, len(grams) - 1)] + data[np.minimum(place + GRAM + side - 1, len(data) - 1)])
+    return (grams[place] >> _U(GRAM_SHIFT) << _U(20)) | (before >> _U(54) << _U(10)) | (after >> _U(54)), row[place]
 
 
 def _initial_buckets(length: int):
@@ -68,36 +103,44 @@ def _initial_buckets(length: int):
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for start, end, data, offsets in ta.chunks(batch.column(1)):
-                gram, row, _, _ = sampled_strings(data, offsets, length)
-                seen = pd.DataFrame({"gram": gram, "id": ids[start:end][row]}).drop_duplicates()
-                yield pa.RecordBatch.from_arrays([pa.array(seen["gram"].to_numpy().view(np.int64)), pa.array(seen["id"].to_numpy())], ["gram", "id"])
+                key, row = sampled_places(data, offsets, length)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids[start:end][row])], ["key", "id"])
     return run
 
 
-def _strings(length: int):
-    """The strings of shared grams: ``id, start, count, gram, bytes``; without bytes if already known to be repeated."""
+def _strings(length: int, buckets: int):
+    """The strings of shared grams: ``id, start, count, bucket, bytes``; without bytes if already known to be repeated."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least: dict[bytes, int] = {}
         for batch in batches:
             ids, shared = batch.column(0).to_numpy(), batch.column(2)
             for begin, end, data, offsets in ta.chunks(batch.column(1)):
                 gram, row, start, count = sampled_strings(data, offsets, length)
                 own = shared.slice(begin, end - begin)
                 owner = np.repeat(np.arange(end - begin), np.diff(own.offsets.to_numpy()))
-                wanted = ta.mixed(own.flatten().to_numpy().view(np.uint64) + owner.astype(np.uint64))
-                chosen = np.isin(ta.mixed(gram + row.astype(np.uint64)), wanted)
+                wanted = own.flatten().to_numpy().view(np.uint64) | (owner.astype(np.uint64) << _U(48))
+                chosen = np.isin(gram | (row.astype(np.uint64) << _U(48)), wanted)
                 gram, row, start, count = gram[chosen], row[chosen], start[chosen], count[chosen]
                 first = offsets[row] + start
                 last = first + count + length - 1
-                text = data.tobytes()
-                runs = pd.DataFrame({"id": ids[begin:end][row], "start": start, "count": count, "gram": gram.view(np.int64),
-                                     "bytes": [text[a:b] for a, b in zip(first.tolist(), last.tolist())]})
-                settled = runs["id"] > runs.groupby("bytes", sort=False)["id"].transform("min")
-                runs.loc[settled, "bytes"] = None
-                yield pa.RecordBatch.from_pandas(runs, preserve_index=False, schema=pa.schema([
-                    ("id", pa.int64()), ("start", pa.int64()), ("count", pa.int64()), ("gram", pa.int64()), ("bytes", pa.binary())]))
+                text, id_ = data.tobytes(), ids[begin:end][row]
+                strings = [text[a:b] for a, b in zip(first.tolist(), last.tolist())]
+                if len(least) > MEMORY:
+                    least.clear()
+                for string, i in zip(strings, id_.tolist()):
+                    if least.setdefault(string, i) > i:
+                        least[string] = i
+                strings = [None if least[string] < i else string for string, i in zip(strings, id_.tolist())]
+                bucket = np.where([string is None for string in strings], id_ % buckets * PARTS, (gram % _U(buckets * PARTS)).astype(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(id_), pa.array(start), pa.array(count), pa.array(bucket), pa.array(strings, pa.binary())],
+                                                 ["id", "start", "count", "bucket", "bytes"])
     return run
 
 
+def _numbered(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1].astype(np.uint64)
+
+
 def refined(data: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
     """Bucket numbers of the strings of ``length`` bytes at ``start``: equal exactly where the strings are.
 
@@ -105,33 +148,34 @@ def refined(data: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
     positions; each refinement sorts by the numbers at an offset and that offset later.
     """
     known = 8
-    eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view("<u8").ravel()
-    bucket = np.unique(eight, return_inverse=True)[1].astype(np.uint64)
-    while known < length:
-        step = min(known, length - known)
-        bucket = np.unique((bucket[:-step] << _U(32)) | bucket[step:], return_inverse=True)[1].astype(np.uint64)
-        known += step
-    return bucket[start].astype(np.int64)
+    bucket = _numbered(np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view("<u8").ravel())
+    while 2 * known < length:
+        bucket = _numbered((bucket[:-known] << _U(32)) | bucket[known:])
+        known *= 2
+    return _numbered((bucket[start] << _U(32)) | bucket[start + length - known]).astype(np.int64)
 
 
 def _repeats(length: int):
     """Removed strings of a bucket as ``id, start, count`` runs."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        out = [group.loc[group["bytes"].isna(), ["id", "start", "count"]]]
-        open_ = group[group["bytes"].notna()].reset_index(drop=True)
+        names = ["id", "start", "count"]
+        string, _ = pd.factorize(group["bytes"])
+        ids = group["id"].to_numpy()
         # Equal runs differ only in their documents, and only runs of the smallest one need their strings told apart.
-        least = open_.groupby("bytes", sort=False)["id"].transform("min")
-        out.append(open_.loc[open_["id"] > least, ["id", "start", "count"]])
-        open_ = open_[open_["id"] == least]
-        contexts = open_.groupby("gram")["bytes"].transform("nunique")
-        open_ = open_[contexts > 1].sort_values("gram")
-        edges = np.r_[0, np.cumsum(open_["bytes"].str.len().to_numpy(dtype=np.int64))]
-        gram = open_["gram"].to_numpy()
+        least = np.full(string.max(initial=-1) + 2, np.iinfo(np.int64).max)
+        np.minimum.at(least, string, ids)
+        first = (string >= 0) & (ids == least[string])
+        out = [group.loc[~first, names]]
+        open_ = group[first].assign(string=string[first])
+        contexts = open_[["bucket", "string"]].drop_duplicates()["bucket"].value_counts()
+        open_ = open_[open_["bucket"].map(contexts) > 1].sort_values("bucket")
+        edges = np.r_[0, np.cumsum(open_["count"].to_numpy() + length - 1)]
+        part_of = open_["bucket"].to_numpy()
         at = 0
         while at < len(open_):
-            # Whole buckets, about as much text as a chunk.
+            # Whole parts of the bucket, about as much text as a chunk.
             end = int(np.searchsorted(edges, edges[at] + ta.CHUNK_BYTES, side="right")) - 1
-            end = int(np.searchsorted(gram, gram[min(max(end, at), len(gram) - 1)], side="right"))
+            end = int(np.searchsorted(part_of, part_of[min(max(end, at), len(part_of) - 1)], side="right"))
             part = open_.iloc[at:end]
             data = np.frombuffer(b"".join(part["bytes"]), np.uint8)
             count = part["count"].to_numpy()
@@ -183,7 +227,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Texts are UTF-8 bytes, null counting as empty.  Strings never cross documents, may overlap, and are judged on
     the given texts, not on what is left of them; a repetition inside one document stays.  Returns one row per
     document with a non-null id: ``id_col``, ``n_bytes``, ``removed`` (ascending, maximal ``start``, ``end`` byte spans)
-    and ``kept`` (binary: a cut may fall inside a character).  Rows that repeat an id count as one document's.
+    and ``kept`` (binary: a cut may fall inside a character).  Rows that repeat an id must repeat
+    its text too, and count as one document.
     Texts under ``length`` bytes are kept whole.  Other columns of ``docs`` are not read.
     """
     if length < 2 * GRAM:
@@ -191,14 +236,24 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = ceil(total / BUCKET_BYTES) + 1
-    within = Window.partitionBy("gram")
-    shared = (texts.mapInArrow(_initial_buckets(length), "gram long, id long")
-              .withColumn("other", F.min("id").over(within) != F.max("id").over(within)).where("other")
-              .groupBy("id").agg(F.collect_list("gram").alias("grams")))
+
+    # A text that an earlier document has as a whole needs no search.
+    prints = saved(texts.select("id", F.octet_length("text").alias("size"), F.sha2(F.col("text").cast("binary"), 256).alias("print")).where(f"size >= {length}"))
+    first = prints.groupBy("print").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = prints.join(first, "print").where("id > first").select("id", F.lit(0).cast("long").alias("start"), (F.col("size") - length + 1).cast("long").alias("count"))
+
+    # Both sides of a gram are compared where its places have met.
+    gram = F.shiftrightunsigned("key", 20)
+    places = texts.mapInArrow(_initial_buckets(length), "key long, id long").repartition(gram).withColumn("gram", gram)
+    for name, side in (("before", F.shiftrightunsigned("key", 10)), ("after", F.struct("gram", F.col("key").bitwiseAND(1023)))):
+        within = Window.partitionBy("gram", side)
+        places = places.withColumn(name, F.min("id").over(within) != F.max("id").over(within))
+    shared = (places.where("before OR after").groupBy("id").agg(F.collect_set("gram").alias("grams"))
+              .join(copies.select("id"), "id", "left_anti"))
     runs = (texts.join(shared, "id").select("id", "text", "grams")
-            .mapInArrow(_strings(length), "id long, start long, count long, gram long, bytes binary")
-            .withColumn("bucket", F.pmod(F.when(F.col("bytes").isNull(), F.xxhash64("id")).otherwise(F.xxhash64("gram")), F.lit(buckets)))
-            .groupBy("bucket").applyInPandas(_repeats(length), "id long, start long, count long")
+            .mapInArrow(_strings(length, buckets), "id long, start long, count long, bucket long, bytes binary")
+            .groupBy(F.floor(F.col("bucket") / PARTS)).applyInPandas(_repeats(length), "id long, start long, count long")
+            .unionByName(copies)
             .groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("runs")))
     return (texts.join(runs, "id", "left").select("id", "text", "runs")
             .mapInArrow(_without(length), "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
