@@ -13,20 +13,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.mixing import word_count
 from gridcast.llm.storage import saved
 from gridcast.sources.tables import read_table
 
 WILDCARD = "<*>"
 
 
-def _words(line: str) -> Column:
+def _words(line: Column | str) -> Column:
     """Words of a line; a word with a digit is a wildcard from the start."""
     words = F.regexp_extract_all(line, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
     return F.transform(words, lambda w: F.when(w.rlike("[0-9]"), F.lit(WILDCARD)).otherwise(w))
 
 
-def _leaf(words: Column, leading: int) -> Column:
-    return F.xxhash64(F.size(words), F.slice(words, 1, leading))
+def _leaf(line: str, leading: int) -> Column:
+    """The leaf of a line, by its number of words and its leading ones."""
+    first = F.regexp_extract(line, rf"^[\x20\x09-\x0D]*((?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){{1,{leading}}})", 1)
+    return F.xxhash64(word_count(line), F.array_join(F.slice(_words(first), 1, leading), " "))
 
 
 def line_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10, leading: int = 3,
@@ -38,8 +41,8 @@ def line_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     least ``min_docs`` documents.  Null ids, and null and empty texts, have no lines.
     """
     lines = (docs.select(F.col(id_col).cast("long").alias("id"), F.explode(F.array_distinct(F.split(F.col(text_col).cast("string"), "\n"))).alias("line"))
-             .where("id IS NOT NULL").withColumn("words", _words("line")).where(F.size("words") >= min_words)
-             .select("id", _leaf(F.col("words"), leading).alias("leaf"), "line"))
+             .where("id IS NOT NULL").where(F.col("line").rlike(rf"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){{{min_words}}}"))
+             .select("id", _leaf("line", leading).alias("leaf"), "line"))
     busy = lines.select("leaf", "id").distinct().groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf")
     rows = saved(lines.join(busy, "leaf").withColumn("line_print", F.xxhash64("line")))
 
@@ -71,13 +74,15 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     _, found = line_templates(docs, id_col, text_col, **options)
     dropped = found.groupBy("id").agg(F.collect_set("line_print").alias("prints")).select(F.struct("id", "prints").alias("_found"))
     own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("_doc"), F.col(id_col).cast("long").alias("_id"), F.split(F.col(text_col).cast("string"), "\n").alias("_lines"))
+    rest = F.struct(F.lit(True), *[F.col(f"`{c}`") for c in own if c != text_col])
+    rows = (docs.select(rest.alias("_doc"), F.col(id_col).cast("long").alias("_id"), F.col(text_col).cast("string").alias("_text"))
             .join(dropped, F.col("_id") == F.col("_found.id"), "left"))
-    kept = F.when(F.col("_found").isNull(), F.col("_lines")).otherwise(F.filter("_lines", lambda line: ~F.array_contains("_found.prints", F.xxhash64(line))))
-    size = lambda lines: F.coalesce(F.array_size(lines), F.lit(0)).cast("long")
-    rows = rows.select("_doc", "_lines", kept.alias("_kept"))
-    return rows.select(*[F.array_join("_kept", "\n").alias(c) if c == text_col else F.col(f"_doc.`{c}`").alias(c) for c in own],
-                       size(F.col("_lines")).alias("n_lines"), (size(F.col("_lines")) - size(F.col("_kept"))).alias("n_dropped"))
+    kept = F.array_join(F.filter(F.split("_text", "\n"), lambda line: ~F.array_contains("_found.prints", F.xxhash64(line))), "\n")
+    kept_lines = F.array_size(F.filter(F.split("_text", "\n"), lambda line: ~F.array_contains("_found.prints", F.xxhash64(line))))
+    lines = F.coalesce(F.length("_text") - F.length(F.replace("_text", F.lit("\n"))) + 1, F.lit(0)).cast("long")
+    hit = F.col("_found").isNotNull()
+    return rows.select(*[F.when(hit, kept).otherwise(F.col("_text")).alias(c) if c == text_col else F.col(f"_doc.`{c}`").alias(c) for c in own],
+                       lines.alias("n_lines"), F.when(hit, lines - kept_lines).otherwise(F.lit(0)).cast("long").alias("n_dropped"))
 
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
