@@ -64,40 +64,14 @@ def rolling_std(grid: DataFrame, spec: GridSpec = DEFAULT_SPEC) -> DataFrame:
     return grid.select(spec.entity, spec.time, *[rolling_std_column(n, spec) for n in spec.rolling])
 
 
-# Rolling windows up to this many buckets are computed from offset (lag) columns, which Spark
-# evaluates in one pass of the window operator; longer windows use sliding frame aggregates.
-LAG_ROLLING_LIMIT = 16
-
-
-def _lag_rolling(spec: GridSpec, n: int, lag_col) -> tuple[Column, Column]:
-    """Mean and sample deviation of the previous ``n`` rows from their lag columns.
-
-    Sums of integer counts and of their squares are exact in double precision, so the
-    variance ``(sum x^2 - (sum x)^2 / c) / (c - 1)`` carries no cancellation error there.
-    """
-    vals = [lag_col(k) for k in range(1, n + 1)]
-    cnt = sum((F.when(v.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for v in vals), F.lit(0))
-    tot = sum((F.coalesce(v, F.lit(0.0)) for v in vals), F.lit(0.0))
-    sq = sum((F.coalesce(v * v, F.lit(0.0)) for v in vals), F.lit(0.0))
-    mean = F.when(cnt > 0, tot / cnt)
-    var = F.when(cnt > 1, F.greatest((sq - tot * tot / cnt) / (cnt - 1), F.lit(0.0)))
-    return mean.alias(f"rolling_mean_{n}"), F.coalesce(F.sqrt(var), F.lit(0.0)).alias(f"rolling_std_{n}")
-
-
 def feature_table(grid: DataFrame, spec: GridSpec = DEFAULT_SPEC, drop_burn_in: bool = True) -> DataFrame:
     """Grid plus the model inputs in fixed order; optionally drop rows without the longest lag."""
     cal = calendar_columns(spec.time, spec.bucket_minutes)
-    short = max(spec.rolling) <= LAG_ROLLING_LIMIT
-    offsets = sorted(set(spec.lags) | (set(range(1, max(spec.rolling) + 1)) if short else set()))
     w = _w(spec)
-    lags = [F.lag(F.col(spec.value), k).over(w).cast("double").alias(f"_lag_{k}") for k in offsets]
-    base = grid.select(spec.time, spec.entity, spec.value, *cal, *lags)
-    roll = []
-    for n in spec.rolling:
-        if short:
-            roll += list(_lag_rolling(spec, n, lambda k: F.col(f"_lag_{k}")))
-        else:
-            roll += [rolling_mean_column(n, spec), rolling_std_column(n, spec)]
+    lags = [F.lag(F.col(spec.value), k).over(w).cast("double").alias(f"_lag_{k}") for k in sorted({1, 2, *spec.lags})]
+    roll = [f(n, spec) for n in spec.rolling for f in (rolling_mean_column, rolling_std_column)]
+    base = grid.select(spec.time, spec.entity, spec.value, *cal, *lags, *roll)
+    roll = [name for n in spec.rolling for name in (f"rolling_mean_{n}", f"rolling_std_{n}")]
     ordered = [spec.time, spec.entity, spec.value, "hour", "minute", "dayofweek", "is_weekend",
                "time_slot_of_day"] + [F.col(f"_lag_{k}").alias(f"lag_{k}") for k in spec.lags]
     extra = []
@@ -118,12 +92,6 @@ def drop_burn_in(grid: DataFrame, spec: GridSpec = DEFAULT_SPEC) -> DataFrame:
             .where(F.col(f"lag_{k}").isNotNull()))
 
 
-def history_span(spec: GridSpec = DEFAULT_SPEC) -> dt.timedelta:
-    """Time covered by the longest lag or window, i.e. what a new period must borrow."""
-    buckets = max(max(spec.lags), max(spec.rolling))
-    return dt.timedelta(minutes=buckets * spec.bucket_minutes)
-
-
 def incremental_features(history: DataFrame, new_grid: DataFrame, new_start, spec: GridSpec = DEFAULT_SPEC,
                          history_days: int = 7) -> DataFrame:
     """Features for a new period from its grid plus only the tail of the previous period.

@@ -164,22 +164,14 @@ def approx_percentiles(grid: DataFrame, entity: str = "PULocationID", value: str
 
 
 def approx_distinct_per_day(events: DataFrame, entity: str = "PULocationID", time_col: str = "request_datetime",
-                            id_col: str = "trip_id", rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Distinct ids per (entity, day): HyperLogLog++ for large groups, exact for small ones.
+                            id_col: str = "trip_id") -> DataFrame:
+    """Distinct ids per (entity, day) from a HyperLogLog sketch of 2**14 registers, whatever the group's size.
 
-    A sketch's relative error is largest for tiny groups (two ids in one register), so
-    groups estimated below ``exact_below`` are recounted exactly; only their rows take
-    part in that second, bounded distinct count.  Large groups keep the sketch, whose
-    error at ``rsd`` = 1% is far inside 5%.
+    Its relative standard error is about 0.8%; small groups are all but exact.
     """
-    keyed = events.select(F.col(entity), F.to_date(time_col).alias("date"), F.col(id_col))
-    est = keyed.groupBy(entity, "date").agg(F.approx_count_distinct(id_col, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(entity, "date")
-    exact = (keyed.join(small, [entity, "date"], "left_semi").groupBy(entity, "date")
-             .agg(F.countDistinct(id_col).alias("_exact")))
-    out = est.join(exact, [entity, "date"], "left")
-    return out.select(entity, "date",
-                      F.greatest(F.coalesce(F.col("_exact"), F.col("_est")), F.lit(1)).cast("double").alias("approx_trips"))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(id_col, F.lit(14)))
+    return (events.groupBy(entity, F.to_date(time_col).alias("date"))
+            .agg(F.greatest(sketch, F.lit(1)).cast("double").alias("approx_trips")))
 
 
 def top_by_total(rows: DataFrame, group_col: str, entity_col: str, value_col: str, k: int) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.sources.store import cut_lineage
+
 
 def running_sums(df: DataFrame, order: list[Column], values: list[str], groups: list[str] | None = None,
                  partitions: int | None = None, rank_col: str | None = None) -> DataFrame:
@@ -24,7 +26,8 @@ def running_sums(df: DataFrame, order: list[Column], values: list[str], groups:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in groups] + list(order)
-    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    # Range bounds come from a sample, so the assignment is stored: the sums and their offsets must see the same one.
+    ranged = cut_lineage(df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()), spark, "ranges")
     local = Window.partitionBy("_pid", *groups).orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, 0)
     for v in values:

@@ -14,7 +14,7 @@ from gridcast.operators import monitor as mon
 from gridcast.operators import profile as pr
 from gridcast.plans import calendar as cal
 from gridcast.plans import demand
-from gridcast.sources.store import SnapshotTable, new_run_dir
+from gridcast.sources.store import SnapshotTable, cut_lineage, new_run_dir
 from gridcast.sources.tables import AUDIT_COLUMNS, read_audit, read_table
 from gridcast.spec import HIGH_DEMAND_K
 
@@ -93,7 +93,7 @@ def monitoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_audit(audit: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Per-version monitoring summary; the rolling series and alerts are stored under ``out_dir``."""
     spark = audit.sparkSession
-    intervals = mon.interval_errors(audit).persist()
+    intervals = cut_lineage(mon.interval_errors(audit), spark, "intervals")
     limits = mon.control_limit(intervals, *cal.MONITOR_BASELINE)
     prod = intervals.where(F.col(TS) >= ts_literal(cal.PRODUCTION_START))
     rolling = mon.rolling_metrics(prod)

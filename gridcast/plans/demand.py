@@ -14,7 +14,7 @@ from gridcast.operators import forecast as fc
 from gridcast.operators import grid as gr
 from gridcast.functions.columns import as_datetime, ts_literal
 from gridcast.plans import calendar as cal
-from gridcast.sources.store import new_run_dir, write_partitioned
+from gridcast.sources.store import cut_lineage, new_run_dir, write_partitioned
 from gridcast.sources.tables import read_table, read_trips
 from gridcast.spec import DEFAULT_SPEC, HIGH_DEMAND_K
 
@@ -175,7 +175,7 @@ def baseline_forecasts(grid: DataFrame, start, end) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive, seasonal and moving-average forecasts on the test days, gain over naive."""
-    grid = study_grid(spark, data_dir).cache()
+    grid = cut_lineage(study_grid(spark, data_dir), spark, "grid")
     return ev.model_comparison(baseline_forecasts(grid, *cal.TEST), baseline="naive")
 
 
@@ -370,18 +370,17 @@ SELECT * FROM r WHERE rank <= 52"""
 
 # -- weekly backtest ------------------------------------------------------------
 BACKTEST_START = "2025-01-08"
-BACKTEST_WEEKS = 7
 
 
 def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rolling-origin backtest: each week from January 8 is a test window for three forecasts.
+    """Rolling-origin backtest: each week from January 8 to the study's end, the last one cut short, tests three forecasts.
 
     naive (previous bucket), moving_average (mean of the previous four) and seasonal_naive
     (same bucket one week earlier) need only earlier buckets, so one feature pass serves every
     cutoff; metrics and the gain over naive are computed per (week, model) in one aggregation.
     """
     start = as_datetime(BACKTEST_START)
-    end = start + dt.timedelta(days=7 * BACKTEST_WEEKS)
+    end = as_datetime(cal.STUDY_END)
     feats = fe.feature_table(study_grid(spark, data_dir), SPEC)
     t = F.col(SPEC.time)
     rows = feats.where((t >= ts_literal(start)) & (t < ts_literal(end)))
@@ -401,7 +400,7 @@ def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WEEKLY_BACKTEST_SQL = FEATURE_ROWS_CTE + """,
-rows AS (SELECT * FROM feats WHERE timestamp >= TIMESTAMP '2025-01-08' AND timestamp < TIMESTAMP '2025-02-26'),
+rows AS (SELECT * FROM feats WHERE timestamp >= TIMESTAMP '2025-01-08' AND timestamp < TIMESTAMP '2025-03-01'),
 l AS (SELECT TIMESTAMP '2025-01-08' + to_days(CAST(floor(datediff('day', DATE '2025-01-08', CAST(timestamp AS DATE)) / 7) * 7 AS INTEGER))
              AS week_start, demand, m.model, m.forecast
       FROM rows, LATERAL (SELECT 'naive' AS model, lag_1 AS forecast UNION ALL SELECT 'moving_average', rolling_mean_4

@@ -15,7 +15,7 @@ from gridcast.operators import profile as pr
 from gridcast.plans import calendar as cal
 from gridcast.plans import demand
 from gridcast.plans.demand import STUDY_GRID_CTE
-from gridcast.sources.store import new_run_dir
+from gridcast.sources.store import cut_lineage, new_run_dir
 from gridcast.sources.tables import read_table, read_trips
 
 # Display names of the provider codes in the trip table.
@@ -125,8 +125,7 @@ def drift_report_of(ref: DataFrame, cur: DataFrame) -> DataFrame:
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift report, stored with the comparison periods."""
     ref, cur = drift_samples(spark, data_dir)
-    ref = ref.persist()
-    cur = cur.persist()
+    ref, cur = (cut_lineage(sample, spark, "drift") for sample in (ref, cur))
     report = drift_report_of(ref, cur)
     path = new_run_dir(spark, "drift_report")
     (report.withColumn("reference_period", F.lit(f"{cal.TRAIN[0]}/{cal.TRAIN[1]}"))

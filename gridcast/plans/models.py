@@ -19,7 +19,7 @@ from gridcast.plans import audit as au
 from gridcast.plans import calendar as cal
 from gridcast.plans import demand
 from gridcast.sources.registry import Registry
-from gridcast.sources.store import new_run_dir, store_root
+from gridcast.sources.store import cut_lineage, new_run_dir, store_root
 from gridcast.sources.tables import read_audit, table_path
 from gridcast.spec import DEFAULT_SPEC, HIGH_DEMAND_K, GbtParams
 
@@ -112,7 +112,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """January experiment: three baselines and the boosted-tree model on the test days."""
-    grid = demand.january_grid(spark, data_dir).cache()
+    grid = cut_lineage(demand.january_grid(spark, data_dir), spark, "grid")
     base = demand.baseline_forecasts(grid, *cal.TEST)
     model, _ = champion_model(spark, data_dir)
     test_feats = _range(fe.feature_table(grid, SPEC), *cal.TEST)
@@ -138,7 +138,7 @@ def score_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_gate(spark: SparkSession, data_dir: str, registry: Registry | None = None) -> DataFrame:
     """Challenger trained on February 1-15 (no early stopping) against the champion on February 16-20."""
     champ, _ = champion_model(spark, data_dir)
-    grid = demand.study_grid(spark, data_dir).cache()
+    grid = cut_lineage(demand.study_grid(spark, data_dir), spark, "grid")
     feats = fe.feature_table(grid, SPEC)
     challenger = train_model(_range(feats, *cal.CHALLENGER_TRAIN), None)
     path = os.path.join(new_run_dir(spark, "models"), "challenger")

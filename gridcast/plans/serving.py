@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.columns import floor_to_bucket, round_half_up
 from gridcast.operators import requests as rq
 from gridcast.plans import demand
+from gridcast.sources.store import cut_lineage
 from gridcast.sources.tables import read_table
 
 
@@ -37,7 +38,7 @@ def answer_requests(spark: SparkSession, data_dir: str, forecaster: Callable[[Da
     ``forecaster`` maps the input rows to the same rows plus a ``_f`` forecast column.
     Features are computed once per distinct (zone, bucket); request rows join back to them.
     """
-    validated = rq.validate_requests(_requests(spark, data_dir)).persist()
+    validated = cut_lineage(rq.validate_requests(_requests(spark, data_dir)), spark, "requests")
     grid = demand.study_grid(spark, data_dir)
     acc = rq.accepted_points(validated)
     feats = rq.point_in_time_features(acc, grid)

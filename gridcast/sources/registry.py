@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridcast.sources.store import read_if_exists
+
 REGISTRY_SCHEMA = T.StructType([
     T.StructField("event_seq", T.LongType()),
     T.StructField("event_type", T.StringType()),
@@ -34,18 +36,16 @@ class Registry:
         self.events_path = os.path.join(path, "events")
 
     def append(self, events: DataFrame) -> None:
-        events.select(*[f.name for f in REGISTRY_SCHEMA.fields]).coalesce(1).write.mode("append").parquet(
+        events.select(*[f.name for f in REGISTRY_SCHEMA.fields]).write.mode("append").parquet(
             self.events_path)
 
     def events(self) -> DataFrame:
         return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.events_path)
 
     def next_seq(self) -> int:
-        try:
-            row = self.events().agg(F.max("event_seq").alias("m")).first()
-        except Exception:
-            return 1
-        return 1 if row is None or row["m"] is None else int(row["m"]) + 1
+        events = read_if_exists(self.events)
+        last = None if events is None else events.agg(F.max("event_seq")).first()[0]
+        return 1 if last is None else int(last) + 1
 
     def store_state(self, state: DataFrame) -> DataFrame:
         path = os.path.join(self.path, "state", uuid.uuid4().hex[:12])

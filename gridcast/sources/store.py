@@ -16,11 +16,15 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STORE_CONF = "spark.gridcast.store.dir"
+#: Partition of the rows without a time.
+UNDATED = "0001-01-01"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -45,6 +49,16 @@ def store_root(spark: SparkSession) -> str:
     return os.path.join(ck, "gridcast")
 
 
+def read_if_exists(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None where nothing has been written yet; any other error is raised."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder name for one run of ``job`` (created by the first write)."""
     return os.path.join(store_root(spark), job, f"run-{uuid.uuid4().hex[:12]}")
@@ -53,9 +67,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by ``partition_col``; overwrite replaces only the partitions written.
 
-    Rows are clustered by the partition column first so each task writes few files.
+    Rows are clustered by the partition column, and a heavy partition is split over several tasks.
     """
-    (df.repartition(partition_col)
+    (df.hint("rebalance", partition_col)
        .write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
@@ -81,9 +95,8 @@ class SnapshotTable:
 
     # -- manifest -------------------------------------------------------
     def _latest_version(self) -> int | None:
-        try:
-            m = self.spark.read.json(self.manifest_path)
-        except Exception:
+        m = read_if_exists(lambda: self.spark.read.json(self.manifest_path))
+        if m is None:
             return None
         row = m.agg(F.max("v").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
@@ -115,9 +128,9 @@ class SnapshotTable:
         The dates come from the partition folders just written, so the rows are computed once.
         """
         gen = uuid.uuid4().hex[:12]
-        staged = (rows.withColumn("date", F.to_date(F.col(self.time_col)).cast("string"))
+        staged = (rows.withColumn("date", F.coalesce(F.to_date(F.col(self.time_col)).cast("string"), F.lit(UNDATED)))
                       .withColumn("gen", F.lit(gen)))
-        (staged.repartition("date").write.mode("append")
+        (staged.hint("rebalance", "date").write.mode("append")
                .partitionBy("gen", "date").parquet(self.data_path))
         return gen, self._dates_of(gen)
 
@@ -166,7 +179,7 @@ class SnapshotTable:
         rows = new_rows if carry is None else carry.unionByName(new_rows)
         gen, dates = self._append_generation(rows)
         new_dates = set(dates)
-        kept = [(g, d) for g, d in live if d < cut_date and d not in new_dates]
+        kept = [(g, d) for g, d in live if d == UNDATED or d < cut_date and d not in new_dates]
         self._write_manifest(0 if version is None else version + 1, kept + [(gen, d) for d in dates])
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import floor_to_bucket, instant_to_ntz, ntz_to_instant, round_half_up, ts_literal
-from gridcast.sources.store import new_run_dir
+from gridcast.sources.store import new_run_dir, read_if_exists
 from gridcast.sources.tables import FEED_SCHEMA, table_path
 
 MAX_DELAY_MINUTES = 10
@@ -127,19 +127,15 @@ class FeedService:
         return os.path.join(self.root, name)
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        table = read_if_exists(lambda: self.spark.read.schema(schema).parquet(self.path(name)))
+        return self.spark.createDataFrame([], schema) if table is None else table
 
     def _append(self, df: DataFrame, name: str, batch_id: int, partition: str | None = None) -> None:
-        out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if partition:
-            out = out.repartition(partition)  # one file per partition value and batch
-        w = out.write.mode("append")
+        """Write a batch's rows to a folder of their own, so that a replay replaces what a failed attempt left."""
+        w = (df.hint("rebalance", partition) if partition else df).write.mode("overwrite")
         if partition:
             w = w.partitionBy(partition)
-        w.parquet(self.path(name))
+        w.parquet(os.path.join(self.path(name), f"batch_id={batch_id}"))
 
     # schemas of the state tables
     EVENTS = "event_id string, feed_offset bigint, request_datetime timestamp_ntz, PULocationID int, " \
@@ -182,7 +178,7 @@ class FeedService:
                         F.max(F.to_date("request_datetime")).alias("d1")).first()
         # Redeliveries repeat the request time, so only the batch's request dates can hold them.
         landed = (self._read("events", self.EVENTS)
-                  .where(F.col("request_date").between(F.lit(span["d0"]), F.lit(span["d1"])))
+                  .where(F.col("request_date").between(F.lit(span["d0"]), F.lit(span["d1"])) & (F.col("batch_id") != batch_id))
                   .select("event_id", "request_date"))
         fresh = firsts.join(landed, ["event_id", "request_date"], "left_anti").persist()
         self._append(fresh.drop("request_date").withColumn("request_date", F.to_date("request_datetime")),
@@ -225,7 +221,7 @@ class FeedService:
             lo = fb
         # Known zones: first closed bucket with an event.
         new_zones = counts.groupBy("PULocationID").agg(F.min("bucket").alias("known_from"))
-        known_old = self._read("zones", self.ZONES).select("PULocationID", "known_from")
+        known_old = self._read("zones", self.ZONES).where(F.col("batch_id") != batch_id).select("PULocationID", "known_from")
         add = new_zones.join(known_old.select("PULocationID"), "PULocationID", "left_anti")
         self._append(add, "zones", batch_id)
         known = known_old.unionByName(add)
@@ -280,7 +276,7 @@ class FeedService:
         new = (a.where((F.col("prediction_timestamp") >= ts_literal(lo)) & (F.col("prediction_timestamp") < ts_literal(hi)))
                .groupBy("prediction_timestamp")
                .agg(F.avg(F.abs(F.col("predicted_demand") - F.col("actual_demand").cast("double"))).alias("mae")))
-        old = self._read("monitor", self.MONITOR).drop("batch_id")
+        old = self._read("monitor", self.MONITOR).where(F.col("batch_id") != batch_id).drop("batch_id")
         # The series has one row per bucket, so its last 95 rows lie within the two days before ``lo``.
         recent = old.where(F.col("day") >= F.lit((lo - dt.timedelta(days=2)).date()))
         tail = (recent.orderBy(F.col("prediction_timestamp").desc()).limit(ROLL_WINDOW - 1)

@@ -35,3 +35,10 @@ def test_approx_psi_close_to_exact(spark, sf001):
     assert set(exact) == set(approx)
     for f, e in exact.items():
         assert abs(approx[f] - e) <= 0.01 + 0.05 * e, f
+
+
+def test_distinct_counts_of_large_groups(spark):
+    from gridcast.operators.profile import approx_distinct_per_day
+
+    rows = spark.range(600_000).selectExpr("id div 2 AS trip_id", "1 AS PULocationID", "TIMESTAMP_NTZ'2025-01-05 10:00:00' AS request_datetime")
+    assert abs(approx_distinct_per_day(rows).first().approx_trips - 300_000) <= 0.03 * 300_000

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridcast.plans import ingest
@@ -158,3 +159,71 @@ def test_stream_counts_restart_adds_no_duplicate(spark):
         return sorted(tuple(r) for r in spark.read.parquet(path).select("PULocationID", "window_start", "demand").collect())
 
     assert rows_of(os.path.join(out, "c")) == rows_of(os.path.join(single, "c"))
+
+
+def test_replayed_batches_equal_a_clean_run(spark, monkeypatch):
+    """A batch that fails after any of its writes leaves nothing behind once it is replayed."""
+    rows = _feed_rows()
+    first, second = (spark.createDataFrame(part, FEED_SCHEMA) for part in (rows[:4], rows[4:]))
+    names = ["late", "events", "zones", "history", "forecasts", "audit", "monitor"]
+
+    def tables(service):
+        columns = {"late": "feed_offset long", "events": service.EVENTS, "zones": service.ZONES, "history": service.HISTORY,
+                   "forecasts": service.FORECASTS, "audit": service.AUDIT, "monitor": service.MONITOR}
+        return {name: sorted(map(str, service._read(name, columns[name]).collect())) for name in names}
+
+    clean = feed.FeedService(spark, os.path.join(scratch(), "svc"))
+    clean.process(first, 0)
+    clean.process(second, 1)
+    expected, write = tables(clean), feed.FeedService._append
+    service = feed.FeedService(spark, os.path.join(scratch(), "svc"))
+    service.process(first, 0)
+    for failing in names:
+        def fail_after(self, df, name, *args, failing=failing):
+            write(self, df, name, *args)
+            if name == failing:
+                raise OSError("made-up fault")
+
+        monkeypatch.setattr(feed.FeedService, "_append", fail_after)
+        with pytest.raises(OSError):
+            service.process(second, 1)
+    monkeypatch.setattr(feed.FeedService, "_append", write)
+    service.process(second, 1)
+    assert tables(service) == expected
+
+
+def test_damaged_tables_are_reported(spark):
+    from gridcast.sources.store import read_if_exists
+
+    folder = scratch()
+    assert read_if_exists(lambda: spark.read.parquet(os.path.join(folder, "none"))) is None
+    with open(os.path.join(folder, "part-0.parquet"), "w") as f:
+        f.write("not a table")
+    with pytest.raises(Exception):
+        read_if_exists(lambda: spark.read.parquet(folder))
+
+
+def test_heavy_day_is_written_by_several_tasks(spark):
+    from gridcast.sources.store import write_partitioned
+
+    path = os.path.join(scratch(), "days")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        write_partitioned(spark.range(200_000).selectExpr("id", "uuid() AS text", "'2025-01-01' AS day"), path, "day")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len([f for f in os.listdir(os.path.join(path, "day=2025-01-01")) if f.endswith(".parquet")]) > 3
+
+
+def test_queries_see_new_trips_and_leave_nothing_cached(spark, sf0001):
+    from gridcast.plans import demand
+
+    folder = scratch()
+    trips = spark.read.parquet(os.path.join(sf0001, "trip_records.parquet"))
+    trips.write.parquet(os.path.join(folder, "trip_records.parquet"))
+    demand.model_comparison(spark, folder).collect()
+    before = demand.top_zones(spark, folder).first().total_demand
+    trips.selectExpr("* EXCEPT (trip_id)", "trip_id + 1000000000 AS trip_id").select(*trips.columns).write.mode("append").parquet(
+        os.path.join(folder, "trip_records.parquet"))
+    assert demand.top_zones(spark, folder).first().total_demand == 2 * before
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
