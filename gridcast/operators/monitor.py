@@ -7,7 +7,7 @@ partitioned by model version, so no window ever sees log-sized input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import is_number, round_half_up, ts_literal
@@ -42,17 +42,24 @@ def interval_errors(audit: DataFrame, group_col: str = VERSION, forecast: str =
                  F.sum(F.col(actual)).cast("long").alias("total_actual")))
 
 
+def trailing_errors(window: int = MONITOR_WINDOW, min_obs: int = MONITOR_MIN_OBS,
+                    group_col: str = VERSION) -> dict[str, Column]:
+    """MAE, RMSE and bias over each row of :func:`interval_errors` and the ``window - 1`` before it.
+
+    They are NULL while fewer than ``min_obs`` rows are there.
+    """
+    w = Window.partitionBy(group_col).orderBy(TS).rowsBetween(-(window - 1), 0)
+    enough = F.count(F.lit(1)).over(w) >= min_obs
+    return {"mae": F.when(enough, F.avg("mean_abs_error").over(w)),
+            "rmse": F.when(enough, F.sqrt(F.avg("mean_sq_error").over(w))),
+            "bias": F.when(enough, F.avg("mean_bias").over(w))}
+
+
 def rolling_metrics(intervals: DataFrame, window: int = MONITOR_WINDOW, min_obs: int = MONITOR_MIN_OBS,
                     group_col: str = VERSION) -> DataFrame:
     """Trailing MAE, RMSE and bias over ``window`` timestamps (rows), NULL below ``min_obs`` rows."""
-    w = Window.partitionBy(group_col).orderBy(TS).rowsBetween(-(window - 1), 0)
-    enough = F.count(F.lit(1)).over(w) >= min_obs
-    return intervals.select(
-        group_col, TS,
-        F.when(enough, F.avg("mean_abs_error").over(w)).alias("rolling_mae"),
-        F.when(enough, F.sqrt(F.avg("mean_sq_error").over(w))).alias("rolling_rmse"),
-        F.when(enough, F.avg("mean_bias").over(w)).alias("rolling_bias"),
-    )
+    return intervals.select(group_col, TS, *[column.alias(f"rolling_{name}") for name, column in
+                                             trailing_errors(window, min_obs, group_col).items()])
 
 
 def control_limit(intervals: DataFrame, start, end, pct: float = DEGRADATION_PCT,

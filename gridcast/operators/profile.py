@@ -145,6 +145,22 @@ def demand_histogram(grid: DataFrame, bins: int = 100, value: str = "demand") ->
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
 
 
+def grouped_histogram(rows: DataFrame, group: str, value: str, bins: int, count_col: str = "count") -> DataFrame:
+    """Equal-width histogram of ``value`` between each group's own smallest and largest, empty bins included.
+
+    A group whose values are all equal has them in bin 0.
+    """
+    spans = rows.groupBy(group).agg(F.min(value).alias("_lo"), ((F.max(value) - F.min(value)) / bins).alias("_width"))
+    place = F.coalesce(F.least(F.floor(F.try_divide(F.col(value) - F.col("_lo"), F.col("_width"))), F.lit(bins - 1)), F.lit(0))
+    counts = (rows.where(F.col(value).isNotNull()).join(spans, group).groupBy(group, place.cast("int").alias("bin"))
+              .agg(F.count(F.lit(1)).alias(count_col)))
+    spine = spans.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    lower = F.col("_lo") + F.col("bin") * F.col("_width")
+    return spine.join(counts, [group, "bin"], "left").select(
+        group, "bin", lower.alias("lower"), (lower + F.col("_width")).alias("upper"),
+        F.coalesce(F.col(count_col), F.lit(0)).alias(count_col))
+
+
 def entity_dispersion(grid: DataFrame, entity: str = "PULocationID", value: str = "demand") -> DataFrame:
     v = F.col(value).cast("double")
     a = grid.groupBy(entity).agg(F.avg(v).alias("mean_demand"), F.stddev_samp(v).alias("std_demand"))
