@@ -1,16 +1,17 @@
 """Boosted-tree demand model on MLlib.
 
-One regressor serves all entities: ``VectorAssembler`` over the model inputs,
-then ``GBTRegressor`` with absolute-error loss and early stopping on a
-validation flag.  Training is distributed by MLlib (histogram aggregation per
-tree level); the model is a ``PipelineModel`` that is saved and reloaded.
+One regressor serves all entities.  ``GBTRegressor`` learns the expected demand; the last stage shifts each
+level of it by the median of its training errors, since the median is what makes absolute errors smallest and
+lies well below the mean where demand is sparse.  The whole is a ``PipelineModel`` that is saved and reloaded.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from dataclasses import replace
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,34 +20,42 @@ from gridcast.spec import GbtParams
 PREDICTION = "prediction"
 
 
-def gbt_pipeline(features: list[str], label: str, params: GbtParams = GbtParams(),
-                 validation_col: str | None = None) -> Pipeline:
-    assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="_features", labelCol=label, predictionCol=PREDICTION,
-                       lossType="absolute", maxIter=params.max_iter, maxDepth=params.max_depth,
-                       stepSize=params.step_size, maxBins=params.max_bins,
-                       subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset,
-                       seed=params.seed, validationTol=params.validation_tol, **params.extra)
-    if validation_col is not None:
-        gbt.setValidationIndicatorCol(validation_col)
-    return Pipeline(stages=[assembler, gbt])
+def _trees(label: str, params: GbtParams) -> GBTRegressor:
+    return GBTRegressor(featuresCol="_features", labelCol=label, predictionCol="_mean", maxIter=params.max_iter,
+                        maxDepth=params.max_depth, stepSize=params.step_size, maxBins=params.max_bins,
+                        subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset,
+                        seed=params.seed, **params.extra)
+
+
+def _median_shift(scored: DataFrame, label: str, levels: int) -> SQLTransformer:
+    """Adds to a forecast the median error of the training rows on its level; ``levels`` bounds their number."""
+    edges = sorted(set(scored.approxQuantile("_mean", [i / levels for i in range(1, levels)], 0.1 / levels)))
+    level = f"size(filter(array({', '.join(f'{e!r}D' for e in edges)}), e -> e <= _mean))"
+    medians = dict(scored.groupBy(F.expr(level)).agg(F.percentile_approx(F.col(label) - F.col("_mean"), 0.5, 10_000)).collect())
+    shifts = ", ".join(f"{medians.get(i, 0.0)!r}D" for i in range(len(edges) + 1))
+    return SQLTransformer(statement=f"SELECT * EXCEPT (_mean), _mean + array({shifts})[{level}] AS {PREDICTION} FROM __THIS__")
 
 
 def fit_gbt(train: DataFrame, features: list[str], label: str, params: GbtParams = GbtParams(),
             validation: DataFrame | None = None) -> PipelineModel:
-    """Fit on ``train``; with ``validation`` rows, stop early when their loss stops improving."""
-    cols = features + [label]
-    data = train.select(*cols).withColumn("_is_val", F.lit(False))
-    vcol = None
-    if validation is not None:
-        data = data.unionByName(validation.select(*cols).withColumn("_is_val", F.lit(True)))
-        vcol = "_is_val"
-    data = data.withColumn(label, F.col(label).cast("double")).persist()
+    """Fit on ``train``; with ``validation`` rows, keep the number of trees that fits those best."""
+    assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
+
+    def prepared(rows: DataFrame) -> DataFrame:
+        return assembler.transform(rows.select(*features, F.col(label).cast("double").alias("_label"))).select("_features", "_label")
+
+    data = prepared(train).persist()
     try:
-        model = gbt_pipeline(features, label, params, vcol).fit(data)
+        trees: GBTRegressionModel = _trees("_label", params).fit(data)
+        if validation is not None:
+            losses = trees.evaluateEachIteration(prepared(validation), "squared")
+            best = 1 + losses.index(min(losses))
+            if best < trees.getNumTrees:
+                trees = _trees("_label", replace(params, max_iter=best)).fit(data)
+        shift = _median_shift(trees.transform(data), "_label", params.levels)
     finally:
         data.unpersist()
-    return model
+    return PipelineModel([assembler, trees, shift])
 
 
 def predict(model: PipelineModel, rows: DataFrame, out_col: str = "forecast") -> DataFrame:
@@ -56,8 +65,7 @@ def predict(model: PipelineModel, rows: DataFrame, out_col: str = "forecast") ->
 
 def feature_importance(model: PipelineModel, features: list[str], top: int = 10) -> list[tuple[int, str, float]]:
     """Top inputs by the model's normalised importance, ties by input order; all 0 without splits."""
-    gbt = model.stages[-1]
-    imp = gbt.featureImportances.toArray().tolist()
+    imp = model.stages[1].featureImportances.toArray().tolist()
     total = sum(imp)
     vals = [v / total if total > 0 else 0.0 for v in imp]
     order = sorted(range(len(features)), key=lambda i: (-vals[i], i))[:top]

@@ -29,6 +29,10 @@ RETRAIN_HOLDOUT_DAYS = 5
 CHALLENGER_TRAIN = ("2025-02-01", "2025-02-16")
 HOLDOUT = ("2025-02-16", "2025-02-21")
 
+# Retraining in January: all days after the burn-in week, then three days of holdout.
+EXPANDING_TRAIN = ("2025-01-08", "2025-01-26")
+EXPANDING_HOLDOUT = ("2025-01-26", "2025-01-29")
+
 # Exploration.
 SPECIAL_DAY = "2025-01-19"
 ORDINARY_DAY = "2025-01-12"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.columns import ts_literal
 from gridcast.plans import calendar as cal
-from gridcast.sources.store import new_run_dir, write_partitioned
+from gridcast.sources.store import SnapshotTable, cut_lineage, new_run_dir, read_if_exists
 from gridcast.sources.tables import read_trips
 
 
@@ -17,8 +17,8 @@ def ingest_month(trips: DataFrame, start, end, out_dir: str) -> DataFrame:
     """Split usable rows from unusable ones, keep one row per trip id and write both tables.
 
     Clean rows (time in ``[start, end)``) go to ``<out_dir>/trips`` partitioned by request date;
-    a rerun overwrites only the month's partitions.  Unusable rows (NULL time or zone) go to
-    ``<out_dir>/quarantine``, once per trip id, with a reason.  Copies share every value, so
+    a rerun replaces all days of the month, also those that have no row any more, and no other day.  Unusable rows (NULL time or zone) go to
+    ``<out_dir>/quarantine``, once per trip id over all months, with a reason.  Copies share every value, so
     ``dropDuplicates`` on the id keeps the same row whichever copy survives.
     """
     spark = trips.sparkSession
@@ -33,17 +33,17 @@ def ingest_month(trips: DataFrame, start, end, out_dir: str) -> DataFrame:
            .select("trip_id", "request_datetime", "PULocationID",
                    F.when(t.isNull(), F.lit("null_time")).otherwise(F.lit("null_zone")).alias("reason"))
            .dropDuplicates(["trip_id"]))
-    trips_path = os.path.join(out_dir, "trips")
-    write_partitioned(clean, trips_path, "request_date")
+    first, last = str(start)[:10], str(end)[:10]
+    table = SnapshotTable(spark, os.path.join(out_dir, "trips"), "request_datetime")
+    table.replace_days(clean, first, last)
     # Quarantine is partitioned by the month loaded, so a rerun replaces that month's rows only.
-    month = F.lit(str(start)[:10])
-    (bad.withColumn("load_month", month).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_month").parquet(os.path.join(out_dir, "quarantine")))
-    lo = F.lit(str(start)[:10]).cast("date")
-    hi = F.lit(str(end)[:10]).cast("date")
-    return (spark.read.parquet(trips_path)
-            .where((F.col("request_date") >= lo) & (F.col("request_date") < hi))
-            .select("trip_id", "request_datetime", "PULocationID", "request_date"))
+    quarantine = os.path.join(out_dir, "quarantine")
+    earlier = read_if_exists(lambda: spark.read.parquet(quarantine))
+    if earlier is not None:
+        bad = bad.join(earlier.where(F.col("load_month") != F.lit(first).cast("date")), "trip_id", "left_anti")
+    (cut_lineage(bad, spark, "quarantine").withColumn("load_month", F.lit(first)).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("load_month").parquet(quarantine))
+    return table.read().where(F.col("request_date").between(F.lit(first).cast("date"), F.date_sub(F.lit(last).cast("date"), 1)))
 
 
 def ingest_trip_month(spark: SparkSession, data_dir: str, month=cal.JANUARY) -> DataFrame:

@@ -1,32 +1,40 @@
-"""Boosted-tree jobs: train the champion, compare, score February, gate a challenger."""
+"""Boosted-tree jobs: train the champion, compare, score periods, gate challengers, and serve the current champion.
+
+Jobs that record a decision take a registry, so that several can share one; without it they open a fresh one that
+holds the January champion.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import round_half_up, ts_literal
+from gridcast.functions.columns import as_datetime, ts_literal
 from gridcast.operators import evaluate as ev
 from gridcast.operators import features as fe
 from gridcast.operators import governance as gov
 from gridcast.operators import model as ml
+from gridcast.operators import monitor as mon
 from gridcast.plans import audit as au
 from gridcast.plans import calendar as cal
-from gridcast.plans import demand
+from gridcast.plans import demand, explore, serving
 from gridcast.sources.registry import Registry
-from gridcast.sources.store import cut_lineage, new_run_dir, store_root
-from gridcast.sources.tables import read_audit, table_path
+from gridcast.sources.store import SnapshotTable, cut_lineage, new_run_dir, read_if_exists, store_root
+from gridcast.sources.tables import AUDIT_COLUMNS, read_audit, read_table, table_path
 from gridcast.spec import DEFAULT_SPEC, HIGH_DEMAND_K, GbtParams
 
 SPEC = DEFAULT_SPEC
 FEATURES = SPEC.feature_columns()
 MODEL_NAME = "zone_demand_15m"
 CHAMPION_VERSION = "model_v1"
+MODEL_TYPE = "GBTRegressor (MLlib)"
+CHAMPION_PERIOD = ["2025-01-08 00:00:00", "2025-01-20 23:45:00"]
 PARAMS = GbtParams()
 
 
@@ -34,19 +42,19 @@ def _range(df: DataFrame, start, end, col: str = "timestamp") -> DataFrame:
     return df.where((F.col(col) >= ts_literal(start)) & (F.col(col) < ts_literal(end)))
 
 
-def _input_fingerprint(spark: SparkSession, path: str, params: GbtParams) -> str:
-    """Identity of a training input: its path, size and modification time, and the model settings."""
+def _input_fingerprint(spark: SparkSession, path: str, settings) -> str:
+    """Identity of a training input: its path, size and modification time, and the training settings."""
     try:
         jvm = spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         summary = fs.getContentSummary(p)
         status = fs.getFileStatus(p)
-        key = f"{fs.makeQualified(p).toString()}|{summary.getLength()}|{status.getModificationTime()}|{params!r}"
+        key = f"{fs.makeQualified(p).toString()}|{summary.getLength()}|{status.getModificationTime()}|{settings!r}"
     except Exception:
         # Without JVM access (a remote session) the file list and row count identify the input.
         df = spark.read.parquet(path)
-        key = f"{sorted(df.inputFiles())}|{df.count()}|{params!r}"
+        key = f"{sorted(df.inputFiles())}|{df.count()}|{settings!r}"
     return hashlib.sha1(key.encode()).hexdigest()[:16]
 
 
@@ -54,53 +62,49 @@ def january_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.feature_table(demand.january_grid(spark, data_dir), SPEC)
 
 
-def train_model(train: DataFrame, validation: DataFrame | None, params: GbtParams = PARAMS) -> PipelineModel:
-    return ml.fit_gbt(train, FEATURES, SPEC.value, params, validation)
+def stored_model(spark: SparkSession, data_dir: str, name: str, feats: Callable[[], DataFrame], train, validation=None,
+                 params: GbtParams = PARAMS) -> tuple[PipelineModel, str] | None:
+    """A model trained once per input, periods and settings and kept in the store's model folder, with its path.
 
+    None where ``feats()`` has no row in the training period.
+    """
+    key = _input_fingerprint(spark, table_path(data_dir, "trip_records"), (train, validation, params))
+    path = os.path.join(store_root(spark), "models", f"{name}-{key}")
+    model = read_if_exists(lambda: ml.load(path))
+    if model is None:
+        rows = cut_lineage(feats(), spark, "features")
+        if _range(rows, *train).isEmpty():
+            return None
+        ml.save(ml.fit_gbt(_range(rows, *train), FEATURES, SPEC.value, params,
+                           None if validation is None else _range(rows, *validation)), path)
+        model = ml.load(path)
+    return model, path
 
-def champion_model(spark: SparkSession, data_dir: str, params: GbtParams = PARAMS,
-                   feats: DataFrame | None = None) -> tuple[PipelineModel, str]:
-    """The January champion, trained once per input and settings and kept in the store's model folder.
 
-    ``feats`` may pass already computed January features to train from.
-    """
-    fp = _input_fingerprint(spark, table_path(data_dir, "trip_records"), params)
-    path = os.path.join(store_root(spark), "models", f"champion-{fp}")
-    try:
-        return ml.load(path), path
-    except Exception:
-        pass
-    own = feats is None
-    if own:
-        feats = january_features(spark, data_dir).persist()
-    model = train_model(_range(feats, *cal.TRAIN), _range(feats, *cal.VALIDATION), params)
-    if own:
-        feats.unpersist()
-    ml.save(model, path)
-    return ml.load(path), path
+def champion_model(spark: SparkSession, data_dir: str, feats: DataFrame | None = None) -> tuple[PipelineModel, str]:
+    """The January champion; ``feats`` may pass already computed January features to train from."""
+    found = stored_model(spark, data_dir, "champion", lambda: january_features(spark, data_dir) if feats is None else feats,
+                         cal.TRAIN, cal.VALIDATION)
+    if found is None:
+        raise ValueError(f"no trips from {cal.TRAIN[0]} to {cal.TRAIN[1]} to train the champion on")
+    return found
 
 
-def scored(model: PipelineModel, rows: DataFrame, out_col: str = "forecast") -> DataFrame:
-    return ml.predict(model, rows, out_col)
+def register_champion(spark: SparkSession, registry: Registry, path: str, metrics: dict[str, float]) -> None:
+    registry.append(gov.register_event(spark, registry.next_seq(), MODEL_NAME, CHAMPION_VERSION, MODEL_TYPE, CHAMPION_PERIOD,
+                                       FEATURES, metrics, "champion", "initial January model", "2025-02-01 00:00:00", path))
 
 
 def train_champion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train (or reuse) the champion, validate it, and register it in a registry table."""
-    feats = january_features(spark, data_dir).persist()
-    model, path = champion_model(spark, data_dir, feats=feats)
-    val = scored(model, _range(feats, *cal.VALIDATION))
-    m = val.agg(*ev.metric_aggs("forecast", SPEC.value, with_n=False)).first()
-    feats.unpersist()
+    feats = cut_lineage(january_features(spark, data_dir), spark, "features")
+    model, path = champion_model(spark, data_dir, feats)
+    m = ml.predict(model, _range(feats, *cal.VALIDATION)).agg(*ev.metric_aggs("forecast", SPEC.value, with_n=False)).first()
     metrics = {k: float(m[k]) for k in ("MAE", "RMSE", "Bias", "WAPE")}
-    reg = Registry(spark, new_run_dir(spark, "registry"))
-    period = ["2025-01-08 00:00:00", "2025-01-20 23:45:00"]
-    reg.append(gov.register_event(spark, reg.next_seq(), MODEL_NAME, CHAMPION_VERSION, "GBTRegressor (MLlib)",
-                                  period, FEATURES, metrics, "champion", "initial January model",
-                                  dt.datetime(2025, 2, 1).isoformat(sep=" "), path))
+    register_champion(spark, Registry(spark, new_run_dir(spark, "registry")), path, metrics)
     schema = ("version string, model_type string, training_start string, training_end string, "
               "features array<string>, MAE double, RMSE double, Bias double, WAPE double, status string")
-    return spark.createDataFrame([(CHAMPION_VERSION, "GBTRegressor (MLlib)", period[0], period[1], FEATURES,
-                                   metrics["MAE"], metrics["RMSE"], metrics["Bias"], metrics["WAPE"], "champion")],
+    return spark.createDataFrame([(CHAMPION_VERSION, MODEL_TYPE, *CHAMPION_PERIOD, FEATURES, *metrics.values(), "champion")],
                                  schema)
 
 
@@ -116,93 +120,165 @@ def baseline_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     base = demand.baseline_forecasts(grid, *cal.TEST)
     model, _ = champion_model(spark, data_dir)
     test_feats = _range(fe.feature_table(grid, SPEC), *cal.TEST)
-    gbt = scored(model, test_feats).select(SPEC.entity, SPEC.time, SPEC.value, "forecast").withColumn(
+    gbt = ml.predict(model, test_feats).select(SPEC.entity, SPEC.time, SPEC.value, "forecast").withColumn(
         "model", F.lit("gbt"))
     return ev.model_comparison(base.unionByName(gbt), baseline="naive")
 
 
-def february_scores(spark: SparkSession, data_dir: str, model: PipelineModel) -> DataFrame:
-    feats = demand.february_features(spark, data_dir)
-    return scored(model, feats)
+# -- the audit log ------------------------------------------------------------------
+def champion_rows(spark: SparkSession, data_dir: str, feats: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Audit-log rows of the champion's forecasts for feature rows."""
+    model, _ = champion_model(spark, data_dir)
+    return au.audit_rows(ml.predict(model, feats), SPEC.entity, SPEC.time, SPEC.value, "forecast", CHAMPION_VERSION, horizon)
+
+
+def audit_log(spark: SparkSession, data_dir: str, run: str) -> SnapshotTable:
+    """A log table under ``run`` that holds the given forecasts."""
+    log = SnapshotTable(spark, os.path.join(run, "prediction_audit"), au.TS)
+    log.overwrite(read_audit(spark, data_dir))
+    return log
+
+
+def replay_test_days(spark: SparkSession, data_dir: str, log: SnapshotTable) -> DataFrame:
+    """Replace the January test days of ``log`` by the champion's forecasts and return those."""
+    rows = champion_rows(spark, data_dir, _range(january_features(spark, data_dir), *cal.TEST), "15min")
+    log.replace_days(rows.select(*AUDIT_COLUMNS), *cal.TEST)
+    return _range(log.read(), *cal.TEST, col=au.TS).select(*AUDIT_COLUMNS)
+
+
+def champion_test_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The champion's forecasts of the January test days, logged, with the alert limit they give stored beside them."""
+    run = new_run_dir(spark, "audit")
+    rows = replay_test_days(spark, data_dir, audit_log(spark, data_dir, run))
+    mon.control_limit(mon.interval_errors(rows), *cal.MONITOR_BASELINE).write.parquet(os.path.join(run, "control_limit"))
+    return rows
+
+
+def score_february(spark: SparkSession, data_dir: str, log: SnapshotTable) -> DataFrame:
+    """Replace ``log`` from February 1 by the champion's forecasts for every zone and bucket, and return the log."""
+    log.replace_from(champion_rows(spark, data_dir, demand.february_features(spark, data_dir)).select(*AUDIT_COLUMNS),
+                     cal.PRODUCTION_START)
+    return log.read().select(*AUDIT_COLUMNS)
 
 
 def score_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every zone and February bucket with the champion and rewrite the audit log from February 1."""
-    model, _ = champion_model(spark, data_dir)
-    rows = au.audit_rows(february_scores(spark, data_dir, model), SPEC.entity, SPEC.time, SPEC.value, "forecast",
-                         CHAMPION_VERSION)
-    path = os.path.join(new_run_dir(spark, "audit"), "prediction_audit")
-    return au.rewrite_audit(spark, path, read_audit(spark, data_dir), rows, cal.PRODUCTION_START)
-
-
-def gbt_gate(spark: SparkSession, data_dir: str, registry: Registry | None = None) -> DataFrame:
-    """Challenger trained on February 1-15 (no early stopping) against the champion on February 16-20."""
-    champ, _ = champion_model(spark, data_dir)
-    grid = cut_lineage(demand.study_grid(spark, data_dir), spark, "grid")
-    feats = fe.feature_table(grid, SPEC)
-    challenger = train_model(_range(feats, *cal.CHALLENGER_TRAIN), None)
-    path = os.path.join(new_run_dir(spark, "models"), "challenger")
+    return score_february(spark, data_dir, audit_log(spark, data_dir, new_run_dir(spark, "audit")))
+
+
+# -- challengers --------------------------------------------------------------------
+def champion_registry(spark: SparkSession, data_dir: str) -> Registry:
+    """A new registry that holds the January champion alone."""
+    registry = Registry(spark, new_run_dir(spark, "registry"))
+    register_champion(spark, registry, champion_model(spark, data_dir)[1], {})
+    return registry
+
+
+def gate_challenger(spark: SparkSession, data_dir: str, feats: DataFrame, train, holdout, stamp: str,
+                    registry: Registry) -> DataFrame:
+    """Train a challenger on ``train``, compare it with the champion on ``holdout`` and record the decision.
+
+    The challenger gets the first version number that its model line has not used; ``version`` of the verdict names it.
+    """
+    champion, _ = champion_model(spark, data_dir)
+    version = gov.next_version(registry.events(), MODEL_NAME)
+    challenger = ml.fit_gbt(_range(feats, *train), FEATURES, SPEC.value, PARAMS)
+    path = os.path.join(new_run_dir(spark, "models"), version)
     ml.save(challenger, path)
-    hold = _range(feats, *cal.HOLDOUT)
-    both = scored(challenger, scored(champ, hold, "_champ"), "_chall")
-    high = ev.top_entities(grid, HIGH_DEMAND_K, SPEC.entity, SPEC.value, *cal.CHALLENGER_TRAIN).select(SPEC.entity)
-    verdict_df = gov.promotion_gate(both, high, SPEC.entity, "_champ", "_chall", SPEC.value)
-    verdict = verdict_df.first()
-    reg = registry or Registry(spark, new_run_dir(spark, "registry"))
-    status = "champion" if verdict["promoted"] else "rejected"
-    seq = reg.next_seq()
-    stamp = dt.datetime(2025, 2, 21).isoformat(sep=" ")
-    metrics = {k: float(verdict[k]) for k in ("champion_mae", "challenger_mae") if verdict[k] is not None}
-    reg.append(gov.register_event(spark, seq, MODEL_NAME, "model_v2", "GBTRegressor (MLlib, February retrain)",
-                                  list(cal.CHALLENGER_TRAIN), FEATURES, metrics,
-                                  "candidate" if verdict["promoted"] else "rejected",
-                                  f"February challenger: {status}", stamp, path))
-    if verdict["promoted"]:
-        reg.append(gov.promote_event(spark, seq + 1, MODEL_NAME, "model_v2", "challenger passed the gate", stamp))
-    return spark.createDataFrame([verdict], verdict_df.schema)
-
-
-def challenger_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gbt_gate(spark, data_dir)
+    both = ml.predict(challenger, ml.predict(champion, _range(feats, *holdout), "_champion"), "_challenger")
+    high = ev.top_entities(feats, HIGH_DEMAND_K, SPEC.entity, SPEC.value, *train).select(SPEC.entity)
+    verdict = cut_lineage(gov.promotion_gate(both, high, SPEC.entity, "_champion", "_challenger", SPEC.value), spark, "verdict")
+    v = verdict.first()
+    last_day = (as_datetime(train[1]) - dt.timedelta(days=1)).date().isoformat()
+    registry.append(gov.register_event(
+        spark, registry.next_seq(), MODEL_NAME, version, MODEL_TYPE, [train[0], last_day], FEATURES,
+        {"MAE": v["challenger_mae"]}, "candidate" if v["promoted"] else "rejected",
+        f"challenger trained from {train[0]} to {last_day}", stamp, path))
+    if v["promoted"]:
+        registry.append(gov.promote_event(spark, registry.next_seq(), MODEL_NAME, version, "challenger passed the gate", stamp))
+    return verdict.withColumn("version", F.lit(version))
+
+
+def challenger_gate(spark: SparkSession, data_dir: str, registry: Registry | None = None) -> DataFrame:
+    """Challenger trained on February 1-15 against the champion on February 16-20."""
+    feats = cut_lineage(fe.feature_table(demand.study_grid(spark, data_dir), SPEC), spark, "features")
+    return gate_challenger(spark, data_dir, feats, cal.CHALLENGER_TRAIN, cal.HOLDOUT, "2025-02-21 00:00:00",
+                           registry or champion_registry(spark, data_dir)).drop("version")
+
+
+def expanding_retrain_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Challenger trained on all of January before the test days, against the champion on the three days after.
+
+    Both versions are returned with the status that the decision gave them and their errors.
+    """
+    feats = cut_lineage(january_features(spark, data_dir), spark, "features")
+    registry = champion_registry(spark, data_dir)
+    verdict = gate_challenger(spark, data_dir, feats, cal.EXPANDING_TRAIN, cal.EXPANDING_HOLDOUT, "2025-01-29 00:00:00", registry)
+    errors = verdict.select(F.inline(F.array(
+        F.struct(F.lit(CHAMPION_VERSION).alias("version"), F.col("champion_mae").alias("holdout_mae"),
+                 F.col("champion_high_zone_mae").alias("high_zone_mae")),
+        F.struct("version", F.col("challenger_mae").alias("holdout_mae"),
+                 F.col("challenger_high_zone_mae").alias("high_zone_mae")))))
+    return gov.registry_state(registry.events()).join(errors, "version").select(
+        "version", "status", F.col("training_period")[0].alias("training_start"),
+        F.col("training_period")[1].alias("training_end"), "holdout_mae", "high_zone_mae")
 
 
 def production_period_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """February end to end: score, rewrite the log, monitor, drift, trigger, retrain, gate, record."""
-    from gridcast.plans import explore
+    """February end to end: score, rewrite the log, monitor, drift, trigger, retrain, gate, record.
 
+    The alert limit comes from the champion's own forecasts of the January test days over the same zones.
+    """
     run = new_run_dir(spark, "production")
-    model, _ = champion_model(spark, data_dir)
-    rows = au.audit_rows(february_scores(spark, data_dir, model), SPEC.entity, SPEC.time, SPEC.value, "forecast",
-                         CHAMPION_VERSION)
-    log = au.rewrite_audit(spark, os.path.join(run, "prediction_audit"), read_audit(spark, data_dir), rows,
-                           cal.PRODUCTION_START)
-    summary = au.monitor_audit(log.where(F.col("model_version") == CHAMPION_VERSION), os.path.join(run, "monitoring"))
-    ref, cur = explore.drift_samples(spark, data_dir)
-    drift = explore.drift_report_of(ref, cur)
-    drift.write.parquet(os.path.join(run, "drift_report"))
-    drift_status = spark.read.parquet(os.path.join(run, "drift_report")).select("overall_status").first()
-    reg = Registry(spark, os.path.join(run, "registry"))
-    reg.append(spark.read.parquet(table_path(data_dir, "registry_events")))
-    verdict = gbt_gate(spark, data_dir, reg).first()
-    s = summary.first()
-    triggered = s is not None and (s["alert_count"] or 0) > 0
+    log = audit_log(spark, data_dir, run)
+    replay_test_days(spark, data_dir, log)
+    scored = score_february(spark, data_dir, log).where(
+        (F.col("model_version") == CHAMPION_VERSION) & (F.col(au.TS) >= ts_literal(cal.TEST[0])))
+    health = au.monitor_audit(scored, os.path.join(run, "monitoring")).first()
+    samples = [cut_lineage(sample, spark, "drift") for sample in explore.drift_samples(spark, data_dir)]
+    explore.drift_report_of(*samples).write.parquet(os.path.join(run, "drift_report"))
+    drift = spark.read.parquet(os.path.join(run, "drift_report")).first()
+    registry = Registry(spark, os.path.join(run, "registry"))
+    registry.append(read_table(spark, data_dir, "registry_events"))
+    verdict = challenger_gate(spark, data_dir, registry).first()
     schema = ("model_version string, scored_rows bigint, production_mae double, peak_rolling_mae double, "
               "alert_count bigint, triggered boolean, drift_status string, decision string, "
               "champion_mae double, challenger_mae double")
     return spark.createDataFrame([(
-        CHAMPION_VERSION, rows.count(), None if s is None else s["mae"], None if s is None else s["peak_rolling_mae"],
-        0 if s is None else s["alert_count"], triggered, None if drift_status is None else drift_status[0],
-        "promoted" if verdict["promoted"] else "rejected", verdict["champion_mae"], verdict["challenger_mae"])],
-        schema)
+        CHAMPION_VERSION, health["n_rows"], health["mae"], health["peak_rolling_mae"], health["alert_count"],
+        health["alert_count"] > 0, drift["overall_status"], "promoted" if verdict["promoted"] else "rejected",
+        verdict["champion_mae"], verdict["challenger_mae"])], schema)
+
+
+# -- serving ------------------------------------------------------------------------
+def _answers(spark: SparkSession, data_dir: str, model: PipelineModel, version: str) -> DataFrame:
+    return serving.answer_requests(spark, data_dir, lambda inputs: ml.predict(
+        model, inputs.withColumn(SPEC.entity, F.col("zone").cast("int")), "_f"), version)
 
 
 def serve_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer forecast requests with the champion from point-in-time inputs."""
-    from gridcast.plans import serving
+    """Answer forecast requests with the January champion from point-in-time inputs."""
+    return _answers(spark, data_dir, champion_model(spark, data_dir)[0], CHAMPION_VERSION).select(
+        "request_id", "zone", "ts", "status", "predicted_demand", "model_version")
 
-    model, _ = champion_model(spark, data_dir)
-    def forecaster(inputs: DataFrame) -> DataFrame:
-        return scored(model, inputs.withColumn(SPEC.entity, F.col("zone").cast("int")), "_f")
 
-    out = serving.answer_requests(spark, data_dir, forecaster, CHAMPION_VERSION)
-    return out.select("request_id", "zone", "ts", "status", "predicted_demand", "model_version")
+def serve_current_champion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer forecast requests with the version that the registry names champion now.
+
+    A champion whose artifact is gone is trained again on its registered period.  Without a champion, or without
+    trips in that period, requests are still validated but get no forecast.
+    """
+    state = gov.registry_state(read_table(spark, data_dir, "registry_events"))
+    champion = state.where((F.col("model_name") == MODEL_NAME) & (F.col("status") == "champion")).first()
+    model = None
+    if champion is not None and champion["artifact_path"]:
+        model = read_if_exists(lambda: ml.load(champion["artifact_path"]))
+    if champion is not None and model is None and len(champion["training_period"] or []) == 2 and all(champion["training_period"]):
+        first, last = (dt.date.fromisoformat(day[:10]) for day in champion["training_period"])
+        found = stored_model(spark, data_dir, champion["version"],
+                             lambda: fe.feature_table(demand.study_grid(spark, data_dir), SPEC),
+                             (first.isoformat(), (last + dt.timedelta(days=1)).isoformat()))
+        model = found and found[0]
+    if model is None:
+        return serving.answer_requests(spark, data_dir, lambda inputs: inputs.withColumn("_f", F.lit(None).cast("double")), None)
+    return _answers(spark, data_dir, model, champion["version"])

@@ -32,7 +32,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_requests(spark: SparkSession, data_dir: str, forecaster: Callable[[DataFrame], DataFrame],
-                    version: str) -> DataFrame:
+                    version: str | None) -> DataFrame:
     """Every request row with status, floored time and a floored, rounded forecast for accepted ones.
 
     ``forecaster`` maps the input rows to the same rows plus a ``_f`` forecast column.
@@ -42,14 +42,14 @@ def answer_requests(spark: SparkSession, data_dir: str, forecaster: Callable[[Da
     grid = demand.study_grid(spark, data_dir)
     acc = rq.accepted_points(validated)
     feats = rq.point_in_time_features(acc, grid)
-    answers = forecaster(feats).select("zone", "ts", round_half_up(F.greatest(F.col("_f"), F.lit(0.0)), 2)
-                                       .alias("predicted_demand"))
+    floored = F.when(F.col("_f").isNotNull(), F.greatest(F.col("_f"), F.lit(0.0)))
+    answers = forecaster(feats).select("zone", "ts", round_half_up(floored, 2).alias("predicted_demand"))
     with_ts = validated.withColumn("ts", F.when(F.col("reject_reason").isNull(), floor_to_bucket("parsed_ts", 15)))
     out = with_ts.join(answers, ["zone", "ts"], "left")
     ok = F.col("reject_reason").isNull()
     return out.select("request_id", "zone", F.coalesce(F.col("reject_reason"), F.lit("ok")).alias("status"),
                       F.when(ok, F.col("ts")).alias("ts"), F.when(ok, F.col("predicted_demand")).alias("predicted_demand"),
-                      F.when(ok, F.lit(version)).alias("model_version"))
+                      F.when(ok, F.lit(version).cast("string")).alias("model_version"))
 
 
 def score_requests_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,13 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Stored = TypeVar("Stored")
 STORE_CONF = "spark.gridcast.store.dir"
 #: Partition of the rows without a time.
 UNDATED = "0001-01-01"
@@ -49,7 +51,7 @@ def store_root(spark: SparkSession) -> str:
     return os.path.join(ck, "gridcast")
 
 
-def read_if_exists(read: Callable[[], DataFrame]) -> DataFrame | None:
+def read_if_exists(read: Callable[[], Stored]) -> Stored | None:
     """What ``read`` returns, or None where nothing has been written yet; any other error is raised."""
     try:
         return read()
@@ -182,6 +184,14 @@ class SnapshotTable:
         kept = [(g, d) for g, d in live if d == UNDATED or d < cut_date and d not in new_dates]
         self._write_manifest(0 if version is None else version + 1, kept + [(gen, d) for d in dates])
 
+    def replace_days(self, new_rows: DataFrame, start: str, end: str) -> None:
+        """Make ``new_rows`` the only rows of the days in ``[start, end)``, where they must lie; other days stay."""
+        version = self._latest_version()
+        live = [] if version is None else self._live(version)
+        gen, dates = self._append_generation(new_rows)
+        kept = [(g, d) for g, d in live if not start <= d < end]
+        self._write_manifest(0 if version is None else version + 1, kept + [(gen, d) for d in dates])
+
 
 def replace_from_cutoff(spark: SparkSession, path: str, new_rows: DataFrame, cutoff, time_col: str) -> DataFrame:
     """Rewrite the snapshot table at ``path`` from ``cutoff`` with ``new_rows`` and return its rows."""

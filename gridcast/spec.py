@@ -75,14 +75,14 @@ DEFAULT_SPEC = GridSpec()
 
 @dataclass(frozen=True)
 class GbtParams:
-    """Boosted-tree settings: absolute-error loss, shallow trees, sampled rows and inputs."""
+    """Boosted-tree settings: shallow trees on sampled rows and inputs, and forecast levels with a median shift."""
 
-    max_iter: int = 60
+    max_iter: int = 20
     max_depth: int = 6
-    step_size: float = 0.05
+    step_size: float = 0.2
     max_bins: int = 255
     subsampling_rate: float = 0.8
     feature_subset: str = "0.8"
     seed: int = 42
-    validation_tol: float = 1e-4
+    levels: int = 50
     extra: dict = field(default_factory=dict)

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import floor_to_bucket, instant_to_ntz, ntz_to_instant, round_half_up, ts_literal
-from gridcast.sources.store import new_run_dir, read_if_exists
+from gridcast.operators import monitor as mon
+from gridcast.sources.store import cut_lineage, new_run_dir, read_if_exists
 from gridcast.sources.tables import FEED_SCHEMA, table_path
 
 MAX_DELAY_MINUTES = 10
@@ -83,11 +84,12 @@ def closed_bucket_counts(feed: DataFrame, max_delay: int = MAX_DELAY_MINUTES,
     return counts.select("PULocationID", instant_to_ntz(F.col("window.start")).alias("window_start"), "demand")
 
 
-def late_deliveries(feed: DataFrame, max_delay: int = MAX_DELAY_MINUTES) -> DataFrame:
+def late_deliveries(feed: DataFrame, max_delay: int = MAX_DELAY_MINUTES, *more: str) -> DataFrame:
+    """Late deliveries with their delay, and the columns named in ``more``."""
     micros = F.unix_micros(ntz_to_instant("arrival_ts")) - F.unix_micros(ntz_to_instant("request_datetime"))
     return feed.where(is_late(max_delay)).select(
         "feed_offset", "event_id", "request_datetime", "arrival_ts",
-        F.floor(micros / F.lit(1_000_000)).cast("long").alias("delay_seconds"))
+        F.floor(micros / F.lit(1_000_000)).cast("long").alias("delay_seconds"), *more)
 
 
 def run_to_table(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
@@ -99,7 +101,10 @@ def run_to_table(stream: DataFrame, out_dir: str, checkpoint: str, available_now
 
 
 def stream_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of closed buckets; the late deliveries that they leave out are stored beside them."""
     run = new_run_dir(spark, "stream_counts")
+    run_to_table(late_deliveries(read_feed(spark, table_source(data_dir))), os.path.join(run, "late"),
+                 os.path.join(run, "_late_checkpoint"))
     run_to_table(closed_bucket_counts(read_feed(spark, table_source(data_dir))), os.path.join(run, "counts"),
                  os.path.join(run, "_checkpoint"))
     return spark.read.parquet(os.path.join(run, "counts"))
@@ -148,6 +153,8 @@ class FeedService:
                 "day date"
     AUDIT = "prediction_timestamp timestamp_ntz, zone bigint, predicted_demand double, actual_demand bigint, " \
             "error double, absolute_error double, model_version string, batch_id bigint, day date"
+    LATE = "event_id string, request_datetime timestamp_ntz, PULocationID int, batch_id bigint"
+    ALERTS = "prediction_timestamp timestamp_ntz, rolling_mae double, run_position int, batch_id bigint"
     MONITOR = "prediction_timestamp timestamp_ntz, mae double, rolling_mae double, run_length int, alert boolean, " \
               "batch_id bigint, day date"
 
@@ -166,7 +173,7 @@ class FeedService:
 
         spark = self.spark
         width = dt.timedelta(minutes=self.width)
-        late = late_deliveries(batch, self.max_delay)
+        late = late_deliveries(batch, self.max_delay, "PULocationID")
         self._append(late, "late", batch_id)
 
         good = on_time(batch, self.max_delay)
@@ -308,8 +315,43 @@ class FeedService:
         out = s.select("prediction_timestamp", "mae", "rolling_mae", "run_length",
                        (F.col("run_length") >= ALERT_RUN).alias("alert"))
         self._append(out.withColumn("day", F.to_date("prediction_timestamp")), "monitor", batch_id, "day")
+        self._alert(lo, hi, batch_id)
+
+    def _alert(self, lo, hi, batch_id: int) -> None:
+        """Store the alerts of the new timestamps, by the rule for logged forecasts.
+
+        The rule looks at the whole series since the baseline, which has one row per bucket.
+        """
+        series = (self._read("monitor", self.MONITOR).where(F.col("day") >= F.lit(BASELINE[0]).cast("date"))
+                  .select(F.lit(SERVICE_VERSION).alias(mon.VERSION), mon.TS, F.col("mae").alias("mean_abs_error")))
+        live = series.where(F.col(mon.TS) >= ts_literal(ALERT_FROM))
+        rolling = live.select(mon.VERSION, mon.TS, mon.trailing_errors(ROLL_WINDOW, ROLL_MIN)["mae"].alias("rolling_mae"))
+        alerts = mon.sustained_degradation(rolling, mon.control_limit(series, *BASELINE))
+        self._append(alerts.where((F.col(mon.TS) >= ts_literal(lo)) & (F.col(mon.TS) < ts_literal(hi)))
+                     .select(mon.TS, "rolling_mae", "run_position"), "alerts", batch_id)
 
     # result tables
+    def alerts(self) -> DataFrame:
+        """Alerts as they were raised, with the time of the first one."""
+        rows = self._read("alerts", self.ALERTS).drop("batch_id")
+        return rows.withColumn("first_alert", F.lit(rows.agg(F.min(mon.TS)).first()[0]).cast("timestamp_ntz"))
+
+    def restated_audit(self) -> DataFrame:
+        """The audit rows judged against all requests known by now, late ones included.
+
+        The audit table keeps the figures of the time when each bucket closed.
+        """
+        known = self._read("events", self.EVENTS).select("event_id", "request_datetime", "PULocationID").unionByName(
+            self._read("late", self.LATE).select("event_id", "request_datetime", "PULocationID"))
+        actual = known.groupBy(F.col("PULocationID").cast("long").alias("zone"),
+                               floor_to_bucket("request_datetime", self.width).alias(mon.TS)).agg(
+            F.countDistinct("event_id").alias("_actual"))
+        restated = F.coalesce(F.col("_actual"), F.lit(0)).cast("long")
+        error = F.col("predicted_demand") - restated.cast("double")
+        return self._read("audit", self.AUDIT).join(actual, ["zone", mon.TS], "left").select(
+            mon.TS, "zone", "predicted_demand", F.col("actual_demand").alias("actual_at_close"), restated.alias("actual_restated"),
+            round_half_up(error, 2).alias("error"), round_half_up(F.abs(error), 2).alias("absolute_error"))
+
     def counts(self) -> DataFrame:
         return self._read("history", self.HISTORY).where(F.col("demand") > 0).select(
             "PULocationID", F.col("bucket").alias("window_start"), "demand")
@@ -348,6 +390,11 @@ def stream_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return svc._read("audit", svc.AUDIT).drop("batch_id", "day")
 
 
+def restate_late_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed audit log with errors against complete demand, stored once the late requests are in."""
+    return cut_lineage(_service(spark, data_dir).restated_audit(), spark, "restated_audit")
+
+
 def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     svc = _service(spark, data_dir)
     return (svc._read("monitor", svc.MONITOR).where(F.col("prediction_timestamp") >= ts_literal(ALERT_FROM))
@@ -432,3 +479,11 @@ r AS (SELECT *, i - coalesce(max(CASE WHEN NOT ex THEN i END) OVER (ORDER BY pre
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS run FROM x)
 SELECT prediction_timestamp, mae, rolling_mae, ex AND run >= 4 AS alert FROM r
 WHERE prediction_timestamp >= TIMESTAMP '2025-02-01'"""
+
+RESTATE_LATE_ACTUALS_SQL = _FEED_CTE + f""",
+known AS (SELECT PULocationID AS zone, {_FLOOR.format(t="request_datetime")} AS prediction_timestamp,
+                 count(DISTINCT event_id) AS n FROM request_feed GROUP BY 1, 2)
+SELECT prediction_timestamp, zone, predicted_demand, actual_demand AS actual_at_close, coalesce(n, 0) AS actual_restated,
+       floor((predicted_demand - coalesce(n, 0)) * 100 + 0.5) / 100 AS error,
+       floor(abs(predicted_demand - coalesce(n, 0)) * 100 + 0.5) / 100 AS absolute_error
+FROM audit LEFT JOIN known USING (zone, prediction_timestamp)"""

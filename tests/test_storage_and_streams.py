@@ -55,6 +55,12 @@ def test_ingest_month_quarantines_and_dedups(spark):
     assert a == b and [r.trip_id for r in a] == [1, 5]
     q = {r.trip_id: r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
     assert q == {2: "null_time", 3: "null_zone"}
+    # Another month adds its own days and no second copy of a quarantined row; a rerun clears days that lost their rows.
+    february = ingest.ingest_month(trips, "2025-02-01", "2025-03-01", out)
+    assert [r.trip_id for r in february.collect()] == [4]
+    assert sorted(r.trip_id for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()) == [2, 3]
+    assert [r.trip_id for r in ingest.ingest_month(trips.where("trip_id <> 5"), "2025-01-01", "2025-02-01", out).collect()] == [1]
+    assert [r.trip_id for r in february.collect()] == [4]
 
 
 def _feed_rows():
@@ -165,11 +171,12 @@ def test_replayed_batches_equal_a_clean_run(spark, monkeypatch):
     """A batch that fails after any of its writes leaves nothing behind once it is replayed."""
     rows = _feed_rows()
     first, second = (spark.createDataFrame(part, FEED_SCHEMA) for part in (rows[:4], rows[4:]))
-    names = ["late", "events", "zones", "history", "forecasts", "audit", "monitor"]
+    names = ["late", "events", "zones", "history", "forecasts", "audit", "monitor", "alerts"]
 
     def tables(service):
         columns = {"late": "feed_offset long", "events": service.EVENTS, "zones": service.ZONES, "history": service.HISTORY,
-                   "forecasts": service.FORECASTS, "audit": service.AUDIT, "monitor": service.MONITOR}
+                   "forecasts": service.FORECASTS, "audit": service.AUDIT, "monitor": service.MONITOR,
+                   "alerts": service.ALERTS}
         return {name: sorted(map(str, service._read(name, columns[name]).collect())) for name in names}
 
     clean = feed.FeedService(spark, os.path.join(scratch(), "svc"))
