@@ -481,9 +481,9 @@ SELECT prediction_timestamp, mae, rolling_mae, ex AND run >= 4 AS alert FROM r
 WHERE prediction_timestamp >= TIMESTAMP '2025-02-01'"""
 
 RESTATE_LATE_ACTUALS_SQL = _FEED_CTE + f""",
-known AS (SELECT PULocationID AS zone, {_FLOOR.format(t="request_datetime")} AS prediction_timestamp,
+complete AS (SELECT PULocationID AS zone, {_FLOOR.format(t="request_datetime")} AS prediction_timestamp,
                  count(DISTINCT event_id) AS n FROM request_feed GROUP BY 1, 2)
 SELECT prediction_timestamp, zone, predicted_demand, actual_demand AS actual_at_close, coalesce(n, 0) AS actual_restated,
        floor((predicted_demand - coalesce(n, 0)) * 100 + 0.5) / 100 AS error,
        floor(abs(predicted_demand - coalesce(n, 0)) * 100 + 0.5) / 100 AS absolute_error
-FROM audit LEFT JOIN known USING (zone, prediction_timestamp)"""
+FROM audit LEFT JOIN complete USING (zone, prediction_timestamp)"""
