@@ -8,6 +8,8 @@ Samples arrive wide (one column per feature) and are unpivoted to
   per feature), shares are clipped and renormalised, and the index is summed.
 * KS: both samples are reduced to (feature, value, count) before the running
   sums, so the sort inside each feature covers distinct values, not rows.
+
+With ``groups``, samples are compared within each group alone, such as a zone.
 """
 
 from __future__ import annotations
@@ -23,67 +25,73 @@ from gridcast.spec import (KS_P_VALUE, KS_STATISTIC, PSI_BINS, PSI_EPSILON, PSI_
 DRIFT_FEATURES = ["lag_1", "lag_96", "rolling_mean_4", "hour", "dayofweek"]
 
 
-def long_values(df: DataFrame, features: list[str]) -> DataFrame:
-    """``(feature, value)`` rows, NULL and NaN values dropped, values rounded to 9 decimals."""
-    stacked = df.select(F.explode(F.array(*[
+def long_values(df: DataFrame, features: list[str], groups: tuple[str, ...] = ()) -> DataFrame:
+    """``(*groups, feature, value)`` rows, NULL and NaN values dropped, values rounded to 9 decimals."""
+    stacked = df.select(*groups, F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features
-    ])).alias("_s")).select("_s.feature", "_s.value")
+    ])).alias("_s")).select(*groups, "_s.feature", "_s.value")
     v = F.col("value")
     return (stacked.where(v.isNotNull() & ~F.isnan(v))
             .withColumn("value", F.round(v, 9)))
 
 
-def _edges(ref: DataFrame, bins: int, approx_accuracy: int | None) -> DataFrame:
+def _names(reference: DataFrame, features: list[str], groups: tuple[str, ...]) -> DataFrame:
+    """Every feature, for every group of the reference."""
+    each = reference.select(*groups).distinct() if groups else reference.sparkSession.range(1)
+    return each.select(*groups, F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
+
+
+def _edges(ref: DataFrame, bins: int, approx_accuracy: int | None, keys: list[str]) -> DataFrame:
     qs = [i / bins for i in range(bins + 1)]
     if approx_accuracy is None:
         pct = F.percentile("value", F.array(*[F.lit(q) for q in qs]))
     else:
         pct = F.percentile_approx("value", qs, approx_accuracy)
-    e = ref.groupBy("feature").agg(pct.alias("_e"), F.count(F.lit(1)).alias("n_ref"))
+    e = ref.groupBy(*keys).agg(pct.alias("_e"), F.count(F.lit(1)).alias("n_ref"))
     edges = F.array_sort(F.array_distinct(F.transform("_e", lambda x: F.round(x, 9))))
-    e = e.select("feature", "n_ref", edges.alias("edges"))
+    e = e.select(*keys, "n_ref", edges.alias("edges"))
     # Interior cut points only: the first and last edges are replaced by -inf and +inf.
     cuts = F.when(F.size("edges") >= 2, F.slice("edges", 2, F.greatest(F.size("edges") - 2, F.lit(0))))
-    return e.select("feature", "n_ref", F.size("edges").alias("n_edges"), cuts.alias("cuts"))
+    return e.select(*keys, "n_ref", F.size("edges").alias("n_edges"), cuts.alias("cuts"))
 
 
 def psi(reference: DataFrame, current: DataFrame, features: list[str] = DRIFT_FEATURES, bins: int = PSI_BINS,
-        epsilon: float = PSI_EPSILON, approx_accuracy: int | None = None) -> DataFrame:
-    """Population stability index per feature, rounded to 4 decimals.
+        epsilon: float = PSI_EPSILON, approx_accuracy: int | None = None, groups: tuple[str, ...] = ()) -> DataFrame:
+    """Population stability index per feature (of each group), rounded to 4 decimals.
 
     PSI is 0 when either side is empty or the reference yields fewer than two distinct edges.
     ``approx_accuracy`` switches the edges to ``percentile_approx`` for very large references.
     """
-    ref = long_values(reference, features)
-    cur = long_values(current, features)
-    edges = _edges(ref, bins, approx_accuracy)
-    # The edge table has one row per feature, so its size is bounded by the feature list.
-    e = F.broadcast(edges)
+    keys = [*groups, "feature"]
+    ref = long_values(reference, features, groups)
+    cur = long_values(current, features, groups)
+    edges = _edges(ref, bins, approx_accuracy, keys)
+    # Without groups the edge table has one row per feature, so its size is bounded by the feature list.
+    e = edges if groups else F.broadcast(edges)
     sides = (ref.withColumn("side", F.lit("e")).unionByName(cur.withColumn("side", F.lit("a"))))
-    binned = sides.join(e, "feature").select(
-        "feature", "side",
+    binned = sides.join(e, keys).select(
+        *keys, "side",
         F.size(F.filter("cuts", lambda c: c <= F.col("value"))).alias("bin"))
-    counts = binned.groupBy("feature", "side", "bin").agg(F.count(F.lit(1)).alias("c"))
+    counts = binned.groupBy(*keys, "side", "bin").agg(F.count(F.lit(1)).alias("c"))
     spine = edges.where(F.col("n_edges") >= 2).select(
-        "feature", F.explode(F.sequence(F.lit(0), F.col("n_edges") - 2)).alias("bin"))
-    spine = spine.select("feature", "bin", F.explode(F.array(F.lit("e"), F.lit("a"))).alias("side"))
-    full = spine.join(counts, ["feature", "side", "bin"], "left").fillna(0, subset=["c"])
-    tot = Window.partitionBy("feature", "side")
+        *keys, F.explode(F.sequence(F.lit(0), F.col("n_edges") - 2)).alias("bin"))
+    spine = spine.select(*keys, "bin", F.explode(F.array(F.lit("e"), F.lit("a"))).alias("side"))
+    full = spine.join(counts, [*keys, "side", "bin"], "left").fillna(0, subset=["c"])
+    tot = Window.partitionBy(*keys, "side")
     share = F.try_divide(F.col("c"), F.sum("c").over(tot))
     clipped = full.withColumn("_s", F.least(F.greatest(share, F.lit(epsilon)), F.lit(1.0)))
     norm = clipped.withColumn("_p", F.col("_s") / F.sum("_s").over(tot)).withColumn(
         "_n", F.sum("c").over(tot))
-    wide = norm.groupBy("feature", "bin").agg(
+    wide = norm.groupBy(*keys, "bin").agg(
         F.max(F.when(F.col("side") == "a", F.col("_p"))).alias("a"),
         F.max(F.when(F.col("side") == "e", F.col("_p"))).alias("e"),
         F.max(F.when(F.col("side") == "a", F.col("_n"))).alias("na"),
         F.max(F.when(F.col("side") == "e", F.col("_n"))).alias("ne"))
-    terms = wide.groupBy("feature").agg(
+    terms = wide.groupBy(*keys).agg(
         F.sum((F.col("a") - F.col("e")) * F.log(F.col("a") / F.col("e"))).alias("_psi"),
         F.min("na").alias("na"), F.min("ne").alias("ne"))
     value = F.when((F.col("na") > 0) & (F.col("ne") > 0), round_half_up(F.col("_psi"), 4)).otherwise(F.lit(0.0))
-    names = reference.sparkSession.createDataFrame([(f,) for f in features], "feature string")
-    return names.join(terms, "feature", "left").select("feature", F.coalesce(value, F.lit(0.0)).alias("psi"))
+    return _names(reference, features, groups).join(terms, keys, "left").select(*keys, F.coalesce(value, F.lit(0.0)).alias("psi"))
 
 
 def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
@@ -96,40 +104,45 @@ def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
     return F.when(z < 0.2, F.lit(1.0)).otherwise(p)
 
 
-def ks_test(reference: DataFrame, current: DataFrame, features: list[str] = DRIFT_FEATURES) -> DataFrame:
-    """Two-sample KS statistic, p-value and drift flag per feature."""
-    ref = long_values(reference, features).withColumn("side", F.lit("r"))
-    cur = long_values(current, features).withColumn("side", F.lit("c"))
-    counts = (ref.unionByName(cur).groupBy("feature", "value")
+def ks_test(reference: DataFrame, current: DataFrame, features: list[str] = DRIFT_FEATURES,
+            groups: tuple[str, ...] = ()) -> DataFrame:
+    """Two-sample KS statistic, p-value and drift flag per feature (of each group)."""
+    keys = [*groups, "feature"]
+    ref = long_values(reference, features, groups).withColumn("side", F.lit("r"))
+    cur = long_values(current, features, groups).withColumn("side", F.lit("c"))
+    counts = (ref.unionByName(cur).groupBy(*keys, "value")
               .agg(F.count(F.when(F.col("side") == "r", 1)).alias("cr"),
                    F.count(F.when(F.col("side") == "c", 1)).alias("cc")))
     # Running counts per feature come from a range-partitioned prefix sum over distinct values,
     # so a feature with many distinct values is spread over tasks.
-    cum = running_sums(counts, [F.col("value")], ["cr", "cc"], groups=["feature"])
-    # Sample sizes: one row per feature, a bound set by the feature list.
-    sizes = counts.groupBy("feature").agg(F.sum("cr").alias("n"), F.sum("cc").alias("m"))
-    cdf = cum.join(F.broadcast(sizes), "feature").select(
-        "feature", "n", "m",
+    cum = running_sums(counts, [F.col("value")], ["cr", "cc"], groups=keys)
+    # Sample sizes: without groups one row per feature, a bound set by the feature list.
+    sizes = counts.groupBy(*keys).agg(F.sum("cr").alias("n"), F.sum("cc").alias("m"))
+    cdf = cum.join(sizes if groups else F.broadcast(sizes), keys).select(
+        *keys, "n", "m",
         F.try_divide(F.col("cum_cr"), F.col("n")).alias("fr"),
         F.try_divide(F.col("cum_cc"), F.col("m")).alias("fc"))
-    d = (cdf.groupBy("feature")
+    d = (cdf.groupBy(*keys)
          .agg(F.max(F.abs(F.col("fr") - F.col("fc"))).alias("d"), F.first("n").alias("n"), F.first("m").alias("m")))
     p = ks_p_value(F.col("d"), F.col("n").cast("double"), F.col("m").cast("double"))
-    res = d.select("feature", "d", p.alias("p"))
-    names = reference.sparkSession.createDataFrame([(f,) for f in features], "feature string")
-    out = names.join(res, "feature", "left")
-    return out.select("feature", round_half_up(F.col("d"), 4).alias("ks_statistic"),
+    res = d.select(*keys, "d", p.alias("p"))
+    out = _names(reference, features, groups).join(res, keys, "left")
+    return out.select(*keys, round_half_up(F.col("d"), 4).alias("ks_statistic"),
                       round_half_up(F.col("p"), 6).alias("ks_p_value"),
                       F.coalesce((F.col("p") < KS_P_VALUE) & (F.col("d") > KS_STATISTIC), F.lit(False))
                       .alias("drift_detected"))
 
 
+def psi_band() -> Column:
+    """How far a feature has moved, by its ``psi``."""
+    return (F.when(F.col("psi") >= PSI_SIGNIFICANT, "Significant Drift")
+            .when(F.col("psi") >= PSI_MODERATE, "Moderate Shift").otherwise("Stable"))
+
+
 def drift_report(psi_df: DataFrame, ks_df: DataFrame) -> DataFrame:
     """PSI band and KS result per feature, with one overall status for the whole report."""
     j = psi_df.join(ks_df, "feature", "left")
-    band = (F.when(F.col("psi") >= PSI_SIGNIFICANT, "Significant Drift")
-            .when(F.col("psi") >= PSI_MODERATE, "Moderate Shift").otherwise("Stable"))
     warn = F.max(((F.col("psi") >= PSI_SIGNIFICANT) | F.coalesce(F.col("drift_detected"), F.lit(False)))
                  .cast("int")).over(Window.partitionBy())
-    return j.select("feature", "psi", band.alias("psi_status"), "ks_statistic", "ks_p_value", "drift_detected",
+    return j.select("feature", "psi", psi_band().alias("psi_status"), "ks_statistic", "ks_p_value", "drift_detected",
                     F.when(warn == 1, "WARNING").otherwise("STABLE").alias("overall_status"))

@@ -112,12 +112,15 @@ def period_comparison(rows: DataFrame, periods: list[tuple[str, object, object]]
                       after: str = "production", group_col: str = "model_version",
                       time_col: str = "prediction_timestamp", forecast: str = "predicted_demand",
                       actual: str = "actual_demand") -> DataFrame:
-    """Per group and metric: value in the first period, in the second, and the change."""
+    """Per group and metric: value in the first period, in the second, and the change.
+
+    A value is NULL where the group has no usable forecast in that period; every group of ``rows`` is returned.
+    """
     label = None
     for name, s, e in periods:
         cond = (F.col(time_col) >= ts_literal(s)) & (F.col(time_col) < ts_literal(e))
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    m = (scored_rows(rows, forecast).withColumn("_period", label).where(F.col("_period").isNotNull())
+    m = (rows.withColumn("_period", F.when(is_number(forecast), label))
          .groupBy(group_col, "_period").agg(*metric_aggs(forecast, actual, with_n=False)))
     long = m.select(group_col, "_period", F.explode(F.array(*[
         F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in ("MAE", "RMSE", "Bias", "WAPE")

@@ -270,9 +270,10 @@ SELECT model_version, CAST(row_number() OVER (PARTITION BY model_version ORDER B
 FROM m LEFT JOIN taxi_zones z ON z.LocationID = m.zone"""
 
 PERIOD_COMPARISON_SQL = _SERVING + f""",
-p AS (SELECT *, CASE WHEN prediction_timestamp >= TIMESTAMP '2025-01-26' AND prediction_timestamp < TIMESTAMP '2025-02-01'
-                     THEN 'test' WHEN {_PROD} THEN 'production' END AS period FROM serving WHERE {_SCORED}),
-m AS (SELECT model_version, period, {_METRICS} FROM p WHERE period IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT *, CASE WHEN NOT ({_SCORED}) THEN NULL
+                     WHEN prediction_timestamp >= TIMESTAMP '2025-01-26' AND prediction_timestamp < TIMESTAMP '2025-02-01' THEN 'test'
+                     WHEN {_PROD} THEN 'production' END AS period FROM serving),
+m AS (SELECT model_version, period, {_METRICS} FROM p GROUP BY 1, 2),
 l AS (SELECT model_version, period, 'MAE' AS metric, MAE AS v FROM m UNION ALL
       SELECT model_version, period, 'RMSE', RMSE FROM m UNION ALL
       SELECT model_version, period, 'Bias', Bias FROM m UNION ALL

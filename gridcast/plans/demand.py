@@ -181,8 +181,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 52 busiest zones of the training period (the high-demand group)."""
-    return ev.top_entities(study_grid(spark, data_dir), HIGH_DEMAND_K, SPEC.entity, SPEC.value, *cal.TRAIN,
-                           time_col=SPEC.time)
+    return top_zones_of(study_grid(spark, data_dir))
+
+
+def top_zones_of(grid: DataFrame) -> DataFrame:
+    return ev.top_entities(grid, HIGH_DEMAND_K, SPEC.entity, SPEC.value, *cal.TRAIN, time_col=SPEC.time)
 
 
 # -- expected results in SQL (DuckDB) ---------------------------------------------------

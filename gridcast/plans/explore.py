@@ -86,20 +86,21 @@ def approx_zone_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- drift ----------------------------------------------------------------------
-def drift_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def drift_samples(spark: SparkSession, data_dir: str, grid: DataFrame | None = None,
+                  also: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Training-period feature rows (January 8-20) and February feature rows.
 
     February's incremental features equal the full two-month feature table restricted to
     January's zones (same counts, same history), so both samples come from one feature pass.
+    ``grid`` is the study grid if it is at hand, ``also`` names further columns to keep.
     """
-    feats = fe.feature_table(demand.study_grid(spark, data_dir)).select("timestamp", "PULocationID",
-                                                                        *dr.DRIFT_FEATURES)
+    feats = fe.feature_table(demand.study_grid(spark, data_dir) if grid is None else grid)
     t = F.col("timestamp")
     ref = feats.where((t >= ts_literal(cal.TRAIN[0])) & (t < ts_literal(cal.TRAIN[1])))
     jan_zones = gr.valid_events(read_trips(spark, data_dir), *cal.JANUARY).select("PULocationID").distinct()
     cur = (feats.where((t >= ts_literal(cal.FEBRUARY[0])) & (t < ts_literal(cal.FEBRUARY[1])))
            .join(jan_zones, "PULocationID", "left_semi"))
-    cols = dr.DRIFT_FEATURES
+    cols = [*also, *dr.DRIFT_FEATURES]
     return ref.select(*cols), cur.select(*cols)
 
 
@@ -135,6 +136,27 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                            "drift_detected", "overall_status")
 
 
+def feature_drift_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of the model inputs within each high-demand zone, beside the zone's mean demand before and after.
+
+    It tells drift that all zones share from drift of the few zones whose demand has changed.
+    """
+    zone = "PULocationID"
+    grid = cut_lineage(demand.study_grid(spark, data_dir), spark, "grid")
+    high = demand.top_zones_of(grid).select(zone)
+    # A top-k list, so it can be sent to every task.
+    ref, cur = (cut_lineage(sample.join(F.broadcast(high), zone, "left_semi"), spark, "drift")
+                for sample in drift_samples(spark, data_dir, grid, also=(zone, "demand")))
+    # A busy zone without trips in January has no current sample and isn't compared.
+    ref = ref.join(cur.select(zone).distinct(), zone, "left_semi")
+    before, after = (sample.groupBy(zone).agg(F.avg("demand").alias(name))
+                     for sample, name in ((ref, "reference_demand"), (cur, "current_demand")))
+    return (dr.psi(ref, cur, groups=(zone,)).join(dr.ks_test(ref, cur, groups=(zone,)), [zone, "feature"])
+            .join(before, zone).join(after, zone)
+            .select(zone, "feature", "psi", dr.psi_band().alias("psi_status"), "ks_statistic", "ks_p_value", "drift_detected",
+                    "reference_demand", "current_demand"))
+
+
 # -- expected results in SQL (DuckDB) ---------------------------------------------------------
 
 _R4 = "floor(({x}) * 10000 + 0.5) / 10000"
@@ -251,7 +273,7 @@ cur AS (SELECT feature, round(value, 9) AS value FROM (
           ON COLUMNS(*) INTO NAME feature VALUE value) WHERE value IS NOT NULL AND NOT isnan(value)),
 features AS (SELECT unnest(['lag_1', 'lag_96', 'rolling_mean_4', 'hour', 'dayofweek']) AS feature)""")
 
-PSI_SQL = _DRIFT_CTE + """,
+_PSI_CORE = """,
 e AS (SELECT feature, list_sort(list_distinct(list_transform(
           quantile_cont(value, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]), lambda x: round(x, 9)))) AS edges
       FROM ref GROUP BY 1),
@@ -267,9 +289,12 @@ cl AS (SELECT *, least(greatest(CASE WHEN tot > 0 THEN n / tot END, 0.0001), 1)
 nm AS (SELECT *, s / sum(s) OVER (PARTITION BY feature, side) AS p FROM cl),
 w AS (SELECT feature, bin, max(p) FILTER (WHERE side = 'a') AS a, max(p) FILTER (WHERE side = 'e') AS e,
              max(tot) FILTER (WHERE side = 'a') AS na, max(tot) FILTER (WHERE side = 'e') AS nr FROM nm GROUP BY 1, 2),
-ps AS (SELECT feature, sum((a - e) * ln(a / e)) AS psi, min(na) AS na, min(nr) AS nr FROM w GROUP BY 1)
-SELECT f.feature, CASE WHEN ps.na > 0 AND ps.nr > 0 THEN floor(ps.psi * 10000 + 0.5) / 10000 ELSE 0.0 END AS psi
-FROM features f LEFT JOIN ps USING (feature)"""
+ps AS (SELECT feature, sum((a - e) * ln(a / e)) AS psi, min(na) AS na, min(nr) AS nr FROM w GROUP BY 1),
+psi AS (SELECT f.feature, CASE WHEN ps.na > 0 AND ps.nr > 0 THEN floor(ps.psi * 10000 + 0.5) / 10000 ELSE 0.0 END AS psi
+        FROM features f LEFT JOIN ps USING (feature))"""
+
+PSI_SQL = _DRIFT_CTE + _PSI_CORE + """
+SELECT * FROM psi"""
 
 _KS_CORE = """,
 c AS (SELECT feature, value, count(*) FILTER (WHERE side = 'r') AS cr, count(*) FILTER (WHERE side = 'c') AS cc
@@ -299,3 +324,27 @@ SELECT psi.feature, psi.psi,
        CASE WHEN max(CASE WHEN psi.psi >= 0.25 OR ksr.drift_detected THEN 1 ELSE 0 END) OVER () = 1 THEN 'WARNING'
             ELSE 'STABLE' END AS overall_status
 FROM psi LEFT JOIN ksr USING (feature)""")
+
+_ZONE_VALUES = """
+  SELECT PULocationID || ' ' || feature AS feature, round(value, 9) AS value FROM (
+    UNPIVOT (SELECT PULocationID, CAST(lag_1 AS DOUBLE) AS lag_1, CAST(lag_96 AS DOUBLE) AS lag_96,
+                    CAST(rolling_mean_4 AS DOUBLE) AS rolling_mean_4, CAST(hour AS DOUBLE) AS hour,
+                    CAST(dayofweek AS DOUBLE) AS dayofweek FROM {rows})
+    ON COLUMNS(* EXCLUDE PULocationID) INTO NAME feature VALUE value) WHERE value IS NOT NULL AND NOT isnan(value)"""
+
+# The same statements as for all zones together, with a zone's feature as the feature.
+FEATURE_DRIFT_BY_ZONE_SQL = ("WITH top AS (" + demand.TOP_ZONES_SQL + "), all_ref AS (" + demand.FEATURE_TABLE_SQL + """),
+all_cur AS (""" + demand.INCREMENTAL_FEATURES_SQL + """),
+zones AS (SELECT PULocationID FROM top WHERE PULocationID IN (SELECT PULocationID FROM all_cur)),
+ref_rows AS (SELECT * FROM all_ref WHERE timestamp >= TIMESTAMP '2025-01-08' AND timestamp < TIMESTAMP '2025-01-21'
+             AND PULocationID IN (SELECT PULocationID FROM zones)),
+cur_rows AS (SELECT * FROM all_cur WHERE PULocationID IN (SELECT PULocationID FROM zones)),
+ref AS (""" + _ZONE_VALUES.format(rows="ref_rows") + "), cur AS (" + _ZONE_VALUES.format(rows="cur_rows") + """),
+pairs AS (SELECT PULocationID, unnest(['lag_1', 'lag_96', 'rolling_mean_4', 'hour', 'dayofweek']) AS name FROM zones),
+features AS (SELECT PULocationID || ' ' || name AS feature FROM pairs)""" + _PSI_CORE + _KS_CORE + """
+SELECT pairs.PULocationID, pairs.name AS feature, psi.psi,
+       CASE WHEN psi.psi >= 0.25 THEN 'Significant Drift' WHEN psi.psi >= 0.10 THEN 'Moderate Shift' ELSE 'Stable' END AS psi_status,
+       ks.ks_statistic, ks.ks_p_value, ks.drift_detected,
+       (SELECT avg(demand) FROM ref_rows r WHERE r.PULocationID = pairs.PULocationID) AS reference_demand,
+       (SELECT avg(demand) FROM cur_rows r WHERE r.PULocationID = pairs.PULocationID) AS current_demand
+FROM pairs JOIN psi ON psi.feature = pairs.PULocationID || ' ' || pairs.name JOIN ks ON ks.feature = psi.feature""")
