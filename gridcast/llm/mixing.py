@@ -90,12 +90,18 @@ def _numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def source_targets(sized: DataFrame, weights: tuple[float, ...], share: float, most: float) -> list[tuple]:
-    """``(source, size, target)`` of every source by code point, null last; one row per source meets on the driver."""
-    rows = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
+    """``(source, size, words to place, target)`` of every source by code point, null last; one row per source meets on the driver."""
+    distinct = sized.groupBy("source", "id", "print").agg(F.max("size").alias("once"), F.sum("size").alias("size"))
+    rows = distinct.groupBy("source").agg(F.sum("size").alias("size"), F.sum("once").alias("once")).collect()
     rows.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
     sizes = [r["size"] for r in rows]
     aims = targets(sizes, [weights[i % len(weights)] for i in range(len(rows))], share * sum(sizes), most)
-    return [(r["source"], r["size"], t) for r, t in zip(rows, aims)]
+    return [(r["source"], r["size"], r["once"], t) for r, t in zip(rows, aims)]
+
+
+def _print(text_col: str, source_col: str) -> Column:
+    """Tells rows that repeat an id apart by text and source."""
+    return F.xxhash64(F.col(text_col), F.lit(0), F.col(source_col))
 
 
 def word_count(text: str) -> Column:
@@ -112,36 +118,37 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: floa
     Sources, ordered by code point with null last, get ``weights`` in turn; no target exceeds ``most`` times its
     source's words.  Returns two tables:
 
-    * documents: ``id``, ``source``, ``size`` (words: runs of non-blank characters), ``source_size``, ``target``;
-    * pieces: ``id``, ``shard``, ``pass`` (how often the source had been used up), ``block``, ``first_word``, ``words``.
+    * documents: ``id``, ``source``, ``size`` (words: runs of non-blank characters), ``source_size``, ``target``, ``print``;
+    * pieces: ``id``, ``shard``, ``pass`` (how often the source had been used up), ``block``, ``first_word``, ``words``, ``print``.
 
-    Null and empty texts have no words and no pieces.  Equal ids are documents of their own in the first table and
-    share their pieces' id in the second.  The same table and seed give the same mix, however it is partitioned.
+    Null and empty texts have no words and no pieces.  ``id``, which may be null, and ``print`` lead from one table to the other.  Rows that
+    repeat an id are documents of their own; if they repeat text and source too, they share pieces, and each of them takes
+    those words.  The same table and seed give the same mix, however it is partitioned.
     """
     sized = saved(docs.select(
-        F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"), F.xxhash64(text_col).alias("print"),
+        F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"), _print(text_col, source_col).alias("print"),
         word_count(text_col).alias("size")))
     plan = source_targets(sized, weights, share, most)
     spark = docs.sparkSession
     kind = "source string, source_size long, target double, source_no int, blocks long, quota long"
-    blocks = [ceil(size / BLOCK_WORDS) for _, size, _ in plan]
-    quotas = [min(round(target * b / size), int(most * b)) if size else 0 for (_, size, target), b in zip(plan, blocks)]
-    sources = spark.createDataFrame([(s, n, t, i, b, q) for i, ((s, n, t), b, q) in enumerate(zip(plan, blocks, quotas))], kind)
+    blocks = [ceil(once / BLOCK_WORDS) for _, _, once, _ in plan]
+    quotas = [min(round(target * b / size), int(most * b)) if size else 0 for (_, size, _, target), b in zip(plan, blocks)]
+    sources = spark.createDataFrame([(s, n, t, i, b, q) for i, ((s, n, _, t), b, q) in enumerate(zip(plan, blocks, quotas))], kind)
     # The table of sources has just been on the driver: a row for each.
     known = sized.join(F.broadcast(sources), sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])
 
     # Word positions within a source: totals of many small parts, then positions inside each part.
     part = F.pmod(F.xxhash64("id", "print"), F.lit(ORDER_PARTS))
-    filled = known.where("size > 0").select("source_no", "id", "print", "size", part.alias("part"))
+    filled = known.where("size > 0").groupBy("source_no", "id", "print").agg(F.max("size").alias("size")).withColumn("part", part)
     before = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (filled.groupBy("source_no", "part").agg(F.sum("size").alias("words"))
              .withColumn("offset", F.coalesce(F.sum("words").over(before), F.lit(0))).drop("words"))
     inside = Window.partitionBy("source_no", "part").orderBy("id", "print").rowsBetween(Window.unboundedPreceding, 0)
     placed = (filled.withColumn("until", F.sum("size").over(inside)).join(parts, ["source_no", "part"])
-              .select("source_no", "id", "size", (F.col("offset") + F.col("until") - F.col("size")).alias("at")))
+              .select("source_no", "id", "print", "size", (F.col("offset") + F.col("until") - F.col("size")).alias("at")))
     packed = (placed.withColumn("block", F.explode(F.expr(f"sequence(at div {BLOCK_WORDS}, (at + size - 1) div {BLOCK_WORDS})")))
               .withColumn("from", F.greatest("at", F.col("block") * BLOCK_WORDS))
-              .select("source_no", "block", "id", (F.col("from") - F.col("at")).alias("first_word"),
+              .select("source_no", "block", "id", "print", (F.col("from") - F.col("at")).alias("first_word"),
                       (F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS) - F.col("from")).alias("words")))
 
     drawn = spark.createDataFrame(
@@ -153,8 +160,8 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: floa
                      F.explode(F.expr(f"sequence(from, least(first + n, from + {DRAW_RANGE}) - 1)")).alias("draw")))
     taken = draws.mapInPandas(_numbers, "source_no int, block long, shard long, pass long")
     # Both sides grow with the input, which the planner can't tell from the plan's few rows.
-    pieces = packed.join(taken.hint("merge"), ["source_no", "block"]).select("id", "shard", "pass", "block", "first_word", "words")
-    return known.select("id", sized["source"], "size", "source_size", "target"), pieces
+    pieces = packed.join(taken.hint("merge"), ["source_no", "block"]).select("id", "shard", "pass", "block", "first_word", "words", "print")
+    return known.select("id", sized["source"], "size", "source_size", "target", "print"), pieces
 
 
 def _taken_text(text: str, pieces: list[dict]) -> str:
@@ -177,17 +184,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc", "taken"])
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", chars_col: str = "n_chars", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", chars_col: str = "n_chars",
+                    source_col: str = "source", **options) -> DataFrame:
     """The mix as documents with the columns of ``docs``: a row for each pass that takes words of a document.
 
     ``text_col`` holds the words taken, and ``chars_col``, if there is one, their characters.  Documents without words
-    or without an id are left out.  Of rows that repeat an id, each gets the words at all the places taken for that id.
+    are left out.  Rows that repeat an id, its text and its source all get the same words.
     """
-    _, pieces = mixture(docs, id_col=id_col, text_col=text_col, **options)
-    runs = pieces.groupBy("id", "pass").agg(F.collect_list(F.struct("first_word", "words")).alias("pieces"))
+    _, pieces = mixture(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options)
+    runs = (pieces.groupBy(F.col("id").alias("_id"), F.col("print").alias("_print"), "pass")
+            .agg(F.collect_list(F.struct("first_word", "words")).alias("pieces")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(id_col).cast("long").alias("id"),
-                       F.col(text_col).cast("string").alias("text")).where("text IS NOT NULL")
-    cut = rows.join(runs, "id").select("doc", "text", "pieces")
+                       F.col(text_col).cast("string").alias("text"), _print(text_col, source_col).alias("print")).where("text IS NOT NULL")
+    cut = rows.join(runs, F.expr("id <=> _id AND print = _print")).select("doc", "text", "pieces")
     cut = cut.mapInArrow(_cut, cut.select("doc", F.col("text").alias("taken")).schema)
     new = {text_col: F.col("taken"), chars_col: F.length("taken").cast("long")}
     return cut.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
@@ -196,6 +205,6 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each of the ``documents`` a mix of one and a half times all words takes."""
     sized, pieces = mixture(read_table(spark, data_dir, "documents"))
-    taken = pieces.groupBy("id").agg(F.sum("words").alias("taken"))
-    return (sized.join(taken, "id", "left")
+    taken = pieces.groupBy(F.col("id").alias("_id"), F.col("print").alias("_print")).agg(F.sum("words").alias("taken"))
+    return (sized.join(taken, F.expr("id <=> _id AND print = _print"), "left")
             .select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"))

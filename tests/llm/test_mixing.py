@@ -38,7 +38,7 @@ def test_mix_meets_targets_and_repeats_exactly(docs, lower_words):
     assert {i: r.size for i, r in sized.items()} == {r.doc_id: len(lower_words(r.text)) for r in docs.collect()}
     taken, of_source, passes = Counter(), Counter(), defaultdict(Counter)
     rows = sorted(map(tuple, pieces.collect()))
-    for i, _, turn, _, first, words in rows:
+    for i, _, turn, _, first, words, _ in rows:
         taken[i] += words
         of_source[sized[i].source] += words
         passes[i].update((turn, w) for w in range(first, first + words))
@@ -65,4 +65,12 @@ def test_empty_table_and_clashing_columns(docs, documents):
     assert mixed_documents(documents([])).collect() == []
     odd = documents([(1, "a b"), (None, "c"), (2, None)]).selectExpr("*", "1 AS id", "2 AS size", "3 AS block", "'x' AS taken")
     assert mixed_documents(odd).columns == odd.columns
-    assert {r.doc_id for r in mixed_documents(odd).collect()} == {1}
+    assert {r.doc_id for r in mixed_documents(odd).collect()} == {1, None}
+
+
+def test_repeated_rows_take_no_more_than_twice_their_words(documents):
+    text = lambda name: " ".join(f"{name}w{k}" for k in range(300))
+    rows = [(1, text("same"))] * 5 + [(2, text("one")), (2, text("other")), (None, text("without"))] + [(i, text(f"d{i}")) for i in range(3, 40)]
+    times = Counter(w for r in mixed_documents(documents(rows)).collect() for w in r.text.split())
+    assert set(times) == {w for _, t in rows for w in t.split()}
+    assert all(n in ((5, 10) if word.startswith("same") else (1, 2)) for word, n in times.items())
