@@ -151,11 +151,12 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: floa
               .select("source_no", "block", "id", "print", (F.col("from") - F.col("at")).alias("first_word"),
                       (F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS) - F.col("from")).alias("words")))
 
+    # Few rows list very many draws, so their number decides the partitions; by size the planner would make it one.
     drawn = spark.createDataFrame(
         pd.DataFrame(_draws(quotas, shards, seed), columns=["shard", "source_no", "first", "n"]).astype("int64"), "shard long, source_no int, first long, n long")
     draws = (drawn.join(F.broadcast(sources.select("source_no", "blocks")), "source_no")
              .withColumn("from", F.explode(F.expr(f"sequence(first, first + n - 1, {DRAW_RANGE})")))
-             .repartition("source_no", "from")
+             .repartition(sum(quotas) // (4 * DRAW_RANGE) + 1, "source_no", "from")
              .select("source_no", "shard", "blocks", F.xxhash64(F.lit(seed), "source_no").alias("key"),
                      F.explode(F.expr(f"sequence(from, least(first + n, from + {DRAW_RANGE}) - 1)")).alias("draw")))
     taken = draws.mapInPandas(_numbers, "source_no int, block long, shard long, pass long")
