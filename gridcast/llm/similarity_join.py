@@ -197,7 +197,6 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL")
     sets = saved(texts.mapInArrow(_sets_of(words), "id long, n_shingles long, set_print long, n_bytes long"))
     total = sets.agg(F.sum("n_bytes")).first()[0] or 0
-    buckets = ceil(total / BLOCK_BYTES) + 1
 
     # Equal sets are tied to their smallest id.
     filled = sets.where("n_shingles > 0")
@@ -211,17 +210,23 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     stands = filled.groupBy("n_shingles", "set_print").agg(F.min("id").alias("id"), F.max("n_bytes").alias("n_bytes"))
     met = saved(met.join(stands.select("id", "n_bytes"), "id"))
     blocks = F.ceil(F.greatest(F.sum("n_bytes") / BLOCK_BYTES, F.count(F.lit(1)) / BLOCK_ROWS))
-    clusters = met.groupBy("head").agg(blocks.alias("blocks"))
+    clusters = met.groupBy("head").agg(blocks.alias("blocks"), F.sum("n_bytes").alias("n_bytes"))
+    # Small clusters share groups.  A document can be in many of them, so together they may hold more than the input.
+    small = clusters.where("blocks = 1").join(sets.select(F.col("id").alias("head"), F.col("n_bytes").alias("own")), "head")
+    held = small.agg(F.sum(F.col("n_bytes") + F.col("own"))).first()[0] or 0
+    buckets = ceil(max(total, held) / BLOCK_BYTES) + 1
+    clusters = clusters.select("head", "blocks")
     members = met.select("head", "id").join(clusters, "head").unionByName(
         clusters.select("head", F.col("head").alias("id"), "blocks"))
     # Large clusters are compared block by block, each pair of blocks in a group of its own.
     members = (members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                .where("blocks = 1 OR block <> other")
-               .select("id", "head", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")))
+               .select("id", "head", "blocks", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")))
     links = (members.join(texts, "id")
-             .withColumn("bucket", F.pmod(F.xxhash64("head", "left", "right"), F.lit(buckets)))
-             .groupBy("bucket").applyInPandas(_links_of(words, percent), "a long, b long"))
+             .withColumn("bucket", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("head"), F.lit(buckets))))
+             .withColumn("large", F.when(F.col("blocks") > 1, F.col("head")))
+             .groupBy("bucket", "large", "left", "right").applyInPandas(_links_of(words, percent), "a long, b long"))
 
     groups = components(equal.unionByName(links))
     return (sets.join(groups, sets["id"] == groups["node"], "left")

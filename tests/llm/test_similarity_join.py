@@ -83,6 +83,28 @@ def test_large_clusters_are_compared_in_blocks(documents, lower_words, monkeypat
     assert got == _expected(rows, lower_words, 3, 90)
 
 
+def test_a_group_holds_two_blocks_of_a_large_cluster(documents, monkeypatch):
+    """However large a cluster is, no task gets more of it at once than one pair of blocks."""
+    from gridcast.llm import similarity_join
+
+    links_of = similarity_join._links_of
+
+    def limited(words, percent):
+        links = links_of(words, percent)
+
+        def run(group):
+            assert len(group) <= 100, len(group)
+            return links(group)
+        return run
+
+    monkeypatch.setattr(similarity_join, "BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(similarity_join, "_links_of", limited)
+    words = [f"w{k}" for k in range(200)]
+    rows = [(i, " ".join(words[:i] + ["other"] + words[i + 1:])) for i in range(120)]
+    got = similar_documents(documents(rows), words=3, percent=90).collect()
+    assert len(got) == 120 and {r.component_id for r in got} == {0}
+
+
 def test_empty_table_and_clashing_columns(spark, documents):
     assert similar_documents(documents([])).collect() == []
     docs = documents([(2, "a b c d e f"), (1, "a b c d e f"), (None, "a")]).selectExpr(
