@@ -11,6 +11,9 @@ refining buckets instead of comparing strings:
    numbers at offsets 0 and 16 make a bucket of 32 equal bytes, and so on until the buckets stand for whole strings.
 3. The smallest document id in a final bucket keeps the string; the others lose it.
 
+A gram of very many documents, as at the end of a common line, would fill a bucket with strings that go on differently.  Its
+strings are dealt one by one, by all their bytes, so that only equal ones need to meet.
+
 What many documents share is settled inside a task for all but the smallest id before anything is sent.
 """
 
@@ -18,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from math import ceil
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -37,6 +41,10 @@ GRAM_SHIFT = 20
 PARTS = 1024
 #: Bytes of text whose remaining strings are refined together.
 BUCKET_BYTES = 8_000_000
+#: Places of a gram from which on its strings are dealt one by one; they would fill a bucket.
+COMMON = 80_000
+#: Marks such a gram; the gram itself has 44 bits.
+COMMON_BIT = 1 << 44
 #: Strings whose smallest document id a task remembers.
 MEMORY = 300_000
 
@@ -108,8 +116,19 @@ def _initial_buckets(length: int):
     return run
 
 
+def _unless_known(strings: list[bytes], ids: list[int], least: dict[bytes, int]) -> list[bytes | None]:
+    """The strings, with None for those that a smaller id is known to have."""
+    for string, i in zip(strings, ids):
+        if least.setdefault(string, i) > i:
+            least[string] = i
+    return [None if least[string] < i else string for string, i in zip(strings, ids)]
+
+
 def _strings(length: int, buckets: int):
-    """The strings of shared grams: ``id, start, count, bucket, bytes``; without bytes if already known to be repeated."""
+    """The strings of shared grams: ``id, start, count, bucket, bytes``; without bytes if already known to be repeated.
+
+    Strings dealt one by one have negative buckets.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least: dict[bytes, int] = {}
         for batch in batches:
@@ -119,7 +138,9 @@ def _strings(length: int, buckets: int):
                 own = shared.slice(begin, end - begin)
                 owner = np.repeat(np.arange(end - begin), np.diff(own.offsets.to_numpy()))
                 wanted = own.flatten().to_numpy().view(np.uint64) | (owner.astype(np.uint64) << _U(48))
-                chosen = np.isin(gram | (row.astype(np.uint64) << _U(48)), wanted)
+                place = gram | (row.astype(np.uint64) << _U(48))
+                chosen = np.isin(place, wanted & ~_U(COMMON_BIT))
+                common = np.isin(place[chosen] | _U(COMMON_BIT), wanted)
                 gram, row, start, count = gram[chosen], row[chosen], start[chosen], count[chosen]
                 first = offsets[row] + start
                 last = first + count + length - 1
@@ -127,13 +148,28 @@ def _strings(length: int, buckets: int):
                 strings = [text[a:b] for a, b in zip(first.tolist(), last.tolist())]
                 if len(least) > MEMORY:
                     least.clear()
-                for string, i in zip(strings, id_.tolist()):
-                    if least.setdefault(string, i) > i:
-                        least[string] = i
-                strings = [None if least[string] < i else string for string, i in zip(strings, id_.tolist())]
-                bucket = np.where([string is None for string in strings], id_ % buckets * PARTS, (gram % _U(buckets * PARTS)).astype(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(id_), pa.array(start), pa.array(count), pa.array(bucket), pa.array(strings, pa.binary())],
-                                                 ["id", "start", "count", "bucket", "bytes"])
+                strings = _unless_known(strings, id_.tolist(), least)
+                lost = np.array([string is None for string in strings], bool)
+                bucket = np.where(lost, id_ % buckets * PARTS, (gram % _U(buckets * PARTS)).astype(np.int64))
+                names = ["id", "start", "count", "bucket", "bytes"]
+                whole = lost | ~common
+                yield pa.RecordBatch.from_arrays([pa.array(id_[whole]), pa.array(start[whole]), pa.array(count[whole]), pa.array(bucket[whole]),
+                                                  pa.array([s for s, w in zip(strings, whole.tolist()) if w], pa.binary())], names)
+                if whole.all():
+                    continue
+                split = np.flatnonzero(~whole)
+                run_of = np.repeat(split, count[split])
+                within = np.arange(len(run_of)) - np.repeat(np.cumsum(count[split]) - count[split], count[split])
+                strings = [text[a:a + length] for a in (first[run_of] + within).tolist()]
+                strings = _unless_known(strings, id_[run_of].tolist(), least)
+                lost = np.array([string is None for string in strings], bool)
+                # Neighbours that are known to be repeated stay one run.
+                cut = np.flatnonzero(np.r_[True, ~(lost[1:] & lost[:-1] & (run_of[1:] == run_of[:-1]))])
+                strings = [strings[c] for c in cut.tolist()]
+                id_, start = id_[run_of[cut]], start[run_of[cut]] + within[cut]
+                bucket = [-PARTS * (1 + (i if s is None else crc32(s)) % buckets) for s, i in zip(strings, id_.tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(id_), pa.array(start), pa.array(np.diff(np.r_[cut, len(lost)])),
+                                                  pa.array(bucket, pa.int64()), pa.array(strings, pa.binary())], names)
     return run
 
 
@@ -167,6 +203,7 @@ def _repeats(length: int):
         first = (string >= 0) & (ids == least[string])
         out = [group.loc[~first, names]]
         open_ = group[first].assign(string=string[first])
+        open_ = open_[open_["bucket"] >= 0]  # strings dealt one by one are told apart already
         contexts = open_[["bucket", "string"]].drop_duplicates()["bucket"].value_counts()
         open_ = open_[open_["bucket"].map(contexts) > 1].sort_values("bucket")
         edges = np.r_[0, np.cumsum(open_["count"].to_numpy() + length - 1)]
@@ -248,7 +285,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     for name, side in (("before", F.shiftrightunsigned("key", 10)), ("after", F.struct("gram", F.col("key").bitwiseAND(1023)))):
         within = Window.partitionBy("gram", side)
         places = places.withColumn(name, F.min("id").over(within) != F.max("id").over(within))
-    shared = (places.where("before OR after").groupBy("id").agg(F.collect_set("gram").alias("grams"))
+    common = F.count(F.lit(1)).over(Window.partitionBy("gram")) > COMMON
+    shared = (places.where("before OR after").withColumn("common", common)
+              .groupBy("id").agg(F.collect_set(F.when(F.col("common"), F.col("gram").bitwiseOR(F.lit(COMMON_BIT))).otherwise(F.col("gram"))).alias("grams"))
               .join(copies.select("id"), "id", "left_anti"))
     runs = (texts.join(shared, "id").select("id", "text", "grams")
             .mapInArrow(_strings(length, buckets), "id long, start long, count long, bucket long, bytes binary")

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from gridcast.llm import repeated_passages
 from gridcast.llm.repeated_passages import refined, remove_repeated_passages
 
 
@@ -50,6 +51,36 @@ def test_common_passage_in_many_documents(documents):
     assert _found(documents(rows).repartition(7), 50) == _expected(rows, 50)
 
 
+def test_strings_of_common_grams_equal_comparing_all_strings(documents, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "COMMON", 3)
+    rng = random.Random(5)
+    pieces = ["".join(rng.choices("abcd é", k=n)) for n in (40, 60, 90)] + ["-" * 70, "ab" * 40]
+    rows = [(i, "".join(rng.choice(pieces) + "".join(rng.choices("xyz", k=rng.randrange(40))) for _ in range(rng.randrange(5)))) for i in range(120)]
+    rng.shuffle(rows)
+    assert _found(documents(rows), 50) == _expected(rows, 50)
+
+
+def test_line_with_different_text_after_it_fills_no_group(documents, monkeypatch):
+    """Strings across the end of a common line differ, and need not all meet in one group."""
+    repeats_of = repeated_passages._repeats
+
+    def limited(length):
+        repeats = repeats_of(length)
+
+        def run(group):
+            assert len(group) <= 800, len(group)
+            return repeats(group)
+        return run
+
+    monkeypatch.setattr(repeated_passages, "COMMON", 100, raising=False)
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 2_000)
+    monkeypatch.setattr(repeated_passages, "_repeats", limited)
+    rng = random.Random(6)
+    line = "".join(rng.choices("abcdefgh ", k=80))
+    rows = [(i, line + "".join(rng.choices("abcdefgh ", k=60))) for i in range(1500)]
+    assert _found(documents(rows), 50) == _expected(rows, 50)
+
+
 def test_empty_table_and_other_columns(documents):
     assert remove_repeated_passages(documents([])).collect() == []
     docs = documents([(1, "x" * 60), (2, "x" * 60), (None, "y")]).selectExpr("*", "1 AS id", "2 AS removed", "3 AS grams")
