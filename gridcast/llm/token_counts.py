@@ -30,10 +30,28 @@ from gridcast.sources.tables import read_table
 
 #: The split that byte-level BPE tokenizers of this kind share.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+CONTRACTION = regex.compile("'(?:s|t|re|ve|m|ll|d)")
 #: Distinct pieces remembered by a worker before it starts afresh.
 MEMORY = 1_000_000
 
 
+def _inner_ends(piece: str, n_bytes: list[int]) -> list[tuple[int, int]]:
+    """``(characters, tokens)`` of a piece's prefixes that end with a token, from its tokens' bytes, without the whole piece.
+
+    A token that ends inside a character ends no prefix.  Left out are cuts after which
+    the prefix would be split into other pieces: inside a contraction and after a word's leading space.
+    """
+    if CONTRACTION.fullmatch(piece):
+        return []
+    ends = list(accumulate(n_bytes[:-1]))
+    if piece.isascii():
+        found = [(end, n) for n, end in enumerate(ends, 1)]
+    else:
+        characters = {end: n for n, end in enumerate(accumulate(len(c.encode()) for c in piece), 1)}
+        found = [(characters[end], n) for n, end in enumerate(ends, 1) if end in characters]
+    return found[1:] if found and found[0][0] == 1 and piece[0] == " " and not piece.isspace() else found
+
+
 class PrefixCounter:
     """Prefix token counts under a byte-level BPE tokenizer file (``.json``)."""
 
@@ -48,7 +66,11 @@ class PrefixCounter:
             raise ValueError(f"not a plain byte-level BPE tokenizer: {path}")
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
+        #: Bytes of each token, whose name has one character for each.
+        self.n_bytes = {number: len(name) for name, number in self.tokenizer.get_vocab().items()}
         self.known: dict[str, int] = {}
+        #: Where the tokens of longer pieces end before the last one: characters and tokens.
+        self.inner: dict[str, list[tuple[int, int]]] = {}
 
     def _learn(self, pieces: set[str]) -> None:
         """Token counts of new pieces; -1 where the piece has characters so new that libraries split them differently."""
@@ -56,9 +78,11 @@ class PrefixCounter:
         for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             strange = not piece.isascii() and any(unicodedata.category(c) == "Cn" for c in piece)
             self.known[piece] = -1 if strange else len(encoding)
+            if len(encoding) > 1 and not strange:
+                self.inner[piece] = _inner_ends(piece, [self.n_bytes[t] for t in encoding.ids])
 
     def counts(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """For each text, where its pieces end (in characters) and the tokens of the text up to there."""
+        """For each text, where its tokens end (in characters) and the tokens of the text up to there."""
         split = []
         for text in texts:
             if self.special and self.special.search(text):
@@ -69,6 +93,7 @@ class PrefixCounter:
         new = needed - self.known.keys()
         if len(self.known) + len(new) > MEMORY:
             self.known.clear()
+            self.inner.clear()
             new = needed
         if new:
             self._learn(new)
@@ -78,9 +103,22 @@ class PrefixCounter:
             if tokens is None or -1 in tokens:
                 out.append(self._by_token(text))
             else:
-                out.append((list(accumulate(map(len, pieces))), list(accumulate(tokens))))
+                out.append(self._table(pieces, tokens))
         return out
 
+    def _table(self, pieces: list[str], tokens: list[int]) -> tuple[list[int], list[int]]:
+        ends, totals, at, total = [], [], 0, 0
+        for piece, n in zip(pieces, tokens):
+            if n > 1:
+                for end, inside in self.inner[piece]:
+                    ends.append(at + end)
+                    totals.append(total + inside)
+            at += len(piece)
+            total += n
+            ends.append(at)
+            totals.append(total)
+        return ends, totals
+
     def _by_token(self, text: str) -> tuple[list[int], list[int]]:
         """The same table from the encoding of the whole text, with a prefix for each character that ends a token."""
         ends: dict[int, int] = {}
@@ -124,7 +162,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text_col: str = "text", budget
     ``tokenizer`` is the path of a byte-level BPE tokenizer file on the driver; it is sent to the workers.  Adds
 
     * ``n_tokens``: tokens of the whole text, without added begin or end tokens;
-    * ``fitting_chars``: the most characters, up to the end of a piece, that have at most ``budget`` tokens;
+    * ``fitting_chars``: the most characters, up to the end of a token, that have at most ``budget`` tokens;
     * ``prefix_ends`` and ``prefix_tokens``: the stored prefixes, by characters and tokens (empty without ``keep_prefixes``).
 
     Null and empty texts have no tokens.  Texts are counted whole, whatever their length.  Columns of ``docs`` with
@@ -138,11 +176,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, text_col: str = "text", budget
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Token counts of ``documents`` and whether they exceed 512 tokens.
+    """Token counts of ``documents`` and of their prefixes, and whether they exceed 512 tokens.
 
     ``tokenizer`` defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    counted = count_tokens(docs, tokenizer, keep_prefixes=False)
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"), "fitting_chars")
+    counted = count_tokens(docs, tokenizer)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"), "fitting_chars",
+                          "prefix_ends", "prefix_tokens")

@@ -44,6 +44,18 @@ def test_every_stored_prefix_is_exact(path, library):
         assert library(text[:cut]) <= budget
 
 
+def test_long_pieces_are_cut_inside(path, library):
+    """Text without blanks is a single piece; what fits the budget is still found."""
+    rng = random.Random(2)
+    texts = ["x" * 5000, "".join(rng.choices("的一是不了人我在有他这中大来上国", k=1200)), "".join(rng.choices("กขคงจฉชซญดตถทนบปผ", k=1400)),
+             " " + "".join(rng.choices("qzxjké", k=2000)), "=-" * 3000, "7" * 4000]
+    for text, (ends, tokens) in zip(texts, PrefixCounter(path).counts(texts)):
+        assert ends == sorted(set(ends)) and ends[-1] == len(text) and tokens[-1] == library(text)
+        assert all(library(text[:end]) == n for end, n in list(zip(ends, tokens))[::37])
+        cut = tokens_within(ends, tokens, 100)
+        assert cut > 0 and 97 <= library(text[:cut]) <= 100
+
+
 def test_table_of_documents(documents, path, library):
     rows = [*enumerate(TEXTS), (90, None), (None, "a")]
     docs = documents(rows).selectExpr("*", "'x' AS n_tokens", "1 AS doc")
