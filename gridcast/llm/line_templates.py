@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.mixing import word_count
+from gridcast.llm.similarity_join import similar_documents
 from gridcast.llm.storage import saved
 from gridcast.sources.tables import read_table
 
@@ -64,14 +65,37 @@ def line_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return templates, known.join(templates.select("template_id"), "template_id").select("id", "line_print", "template_id")
 
 
-def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10, short: int = 3) -> DataFrame:
+    """``(id, line_print)`` of lines that recur unchanged, from one word on.
+
+    A line of up to ``short`` words must be in ``min_docs`` documents, and each further word takes one document less, down to
+    two.  Where fewer than ``min_docs`` have it, near copies of a document count once: they share their own text, which must
+    stay.  Lines without a letter, such as numbers and rules, are no boilerplate.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL")
+    lines = saved(texts.select("id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(F.col("line").rlike(r"\p{L}"))
+                  .select("id", F.xxhash64("line").alias("line_print"), word_count("line").alias("n_words")).distinct())
+    needed = F.greatest(F.lit(2), F.least(F.lit(min_docs), F.lit(min_docs + short) - F.min("n_words")))
+    counts = lines.groupBy("line_print").agg(F.count(F.lit(1)).alias("n"), needed.alias("needed")).where("n >= needed")
+    found = saved(lines.select("id", "line_print").join(counts, "line_print"))
+    few = found.where(F.col("n") < min_docs)
+    near = similar_documents(texts.join(few.select("id").distinct(), "id"), "id", "text", words=3, percent=80).select("id", "component_id").distinct()
+    apart = (few.join(near, "id").groupBy("line_print", "needed").agg(F.countDistinct("component_id").alias("n_apart"))
+             .where("n_apart >= needed").select("line_print"))
+    return found.where(F.col("n") >= min_docs).select("id", "line_print").unionByName(few.join(apart, "line_print").select("id", "line_print"))
+
+
+def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repeated: bool = False, **options) -> DataFrame:
     """``docs`` without the lines of recurring templates, and with ``n_lines`` and ``n_dropped``.
 
     Lines are separated by line feeds, and the others keep their order and characters.  Every occurrence of such a line goes, also the
     first.  A null text stays null and has no lines; an empty one has a single empty line.  Documents without an id are
-    kept as they are.  Of rows that repeat an id, each loses the lines found in any of them.  Columns named like a result column are replaced.
+    kept as they are.  With ``repeated``, lines that recur unchanged go too, also short and rarer ones.  Of rows that repeat an id, each loses the lines found in any of them.  Columns named like a result column are replaced.
     """
     _, found = line_templates(docs, id_col, text_col, **options)
+    found = found.select("id", "line_print")
+    if repeated:
+        found = found.unionByName(repeated_lines(docs, id_col, text_col, options.get("min_docs", 10)))
     dropped = found.groupBy("id").agg(F.collect_set("line_print").alias("prints")).select(F.struct("id", "prints").alias("_found"))
     own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     rest = F.struct(F.lit(True), *[F.col(f"`{c}`") for c in own if c != text_col])
@@ -86,5 +110,5 @@ def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ``documents`` without the lines whose template occurs in ten or more of them."""
-    return drop_template_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """All ``documents`` without the lines whose template occurs in ten or more of them, and without other repeated lines."""
+    return drop_template_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), repeated=True)

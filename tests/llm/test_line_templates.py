@@ -51,6 +51,17 @@ def test_templates_equal_plain_counting(documents):
         assert r.n_lines == text.count("\n") + 1 and (r.n_dropped > 0) == (r.text != text)
 
 
+def test_short_and_rare_lines_that_recur_unchanged(documents):
+    """Made-up pages: two share a long passage, two are copies of each other, and many have a line of two words."""
+    rng = random.Random(8)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    own, passage, page = [prose(80) for _ in range(14)], prose(55), prose(60) + "\n" + prose(70)
+    rows = [(i, f"{own[i]}\nRead on.\n---" + ("\n" + passage if i < 2 else "") + ("\nNot often." if i < 9 else "")) for i in range(14)]
+    rows += [(20, page), (21, page), (22, page + " end")]
+    got = {r.doc_id: r.text for r in drop_template_lines(documents(rows), repeated=True).collect()}
+    assert got == {i: f"{own[i]}\n---" + ("\nNot often." if i < 9 else "") for i in range(14)} | {20: page, 21: page, 22: page + " end"}
+
+
 def test_odd_rows(documents):
     rows = [(i, "a b c d\nx") for i in range(12)] + [(50, None), (51, ""), (52, "a b c d"), (53, "a  b c d\n\n"), (54, "long " * 60_000)]
     docs = documents(rows + [(None, "a b c d")]).selectExpr("*", "1 AS n_lines", "2 AS id", "3 AS line")
