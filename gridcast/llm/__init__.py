@@ -14,5 +14,8 @@ sharding            balanced shards through a versioned map of virtual slots
 repeated_passages   byte-exact removal of passages repeated across documents
 url_filter          host and path rules with a trained classifier for the rest
 mixing              sources mixed to target weights in fixed-length blocks
+fill_in_middle      texts rearranged for filling in the middle
+periodic_runs       stretches of a text in which a few words repeat
+nearest_vectors     nearest neighbours of many vectors by multi-probe hashing
 ==================  ===========================================================================
 """

@@ -46,9 +46,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
-    return mixed(np.arange(1, 257, dtype=np.uint64) * _U(_BASE))[_LOWER]
+@lru_cache(maxsize=2)
+def _byte_values(fold: bool) -> np.ndarray:
+    values = mixed(np.arange(1, 257, dtype=np.uint64) * _U(_BASE))
+    return values[_LOWER] if fold else values
 
 
 @lru_cache(maxsize=2)
@@ -72,22 +73,48 @@ def chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         row = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of all words (A-Z lower-cased), and each row's first word with the total at the end."""
+def word_places(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word, and the byte after its last."""
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = ~separator[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside[:-1]
-    starts = np.flatnonzero(inside & (edge | ~before))
-    ends = np.flatnonzero(before & (edge | ~inside))
-    size = 1 << max(21, int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values()[data] * _powers(_BASE, size)[:len(data)], out=sums[1:])
-    inverse = _powers(pow(_BASE, -1, 1 << 64), size)
-    prints = mixed((sums[ends] - sums[starts]) * inverse[starts])
-    return prints, np.searchsorted(starts, offsets)
+    return np.flatnonzero(inside & (edge | ~before)), np.flatnonzero(before & (edge | ~inside))
+
+
+def word_prints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Fingerprints of the words at these places, with A-Z lower-cased if ``fold``.
+
+    Memory beyond the result is bounded: long texts are read in stretches, and so are long words.
+    """
+    values, powers = _byte_values(fold), _powers(_BASE, 1 << 21)
+    inverse = _powers(pow(_BASE, -1, 1 << 64), 1 << 21)
+    out = np.zeros(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = starts[first]
+        last = int(np.searchsorted(ends, begin + CHUNK_BYTES, side="right"))
+        if last > first:
+            sums = np.zeros(ends[last - 1] - begin + 1, np.uint64)
+            np.cumsum(values[data[begin:ends[last - 1]]] * powers[:len(sums) - 1], out=sums[1:])
+            place = starts[first:last] - begin
+            out[first:last] = (sums[ends[first:last] - begin] - sums[place]) * inverse[place]
+        else:
+            last, total = first + 1, 0
+            for at in range(begin, ends[first], CHUNK_BYTES):
+                part = values[data[at:min(at + CHUNK_BYTES, ends[first])]]
+                total += int((part * powers[:len(part)]).sum(dtype=np.uint64)) * pow(_BASE, int(at - begin), 1 << 64)
+            out[first] = total % (1 << 64)
+        first = last
+    return mixed(out)
+
+
+def words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of all words (A-Z lower-cased), and each row's first word with the total at the end."""
+    starts, ends = word_places(data, offsets, separator)
+    return word_prints(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def windows(prints: np.ndarray, n: int) -> np.ndarray:
