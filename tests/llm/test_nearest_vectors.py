@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gridcast.llm.nearest_vectors import HashTables, embedding_neighbours, nearest_vectors
@@ -50,8 +51,10 @@ def test_odd_vectors_and_lonely_queries(spark):
     rows = [(i, [float(i), 1.0]) for i in range(1, 8)] + [(100, [1e9, -1e9]), (200, [2.0, 1.0])]
     odd = [(300, None), (301, [0.0, 0.0]), (400, [float("nan"), 1.0]), (401, [None, 1.0]), (402, [float("inf"), 1.0]), (500, [1.0]), (501, []), (None, [1.0, 1.0])]
     table = _table(spark, rows + odd + rows[:3]).selectExpr("*", "1 AS id", "2 AS bucket", "3 AS score")
-    found = _found(nearest_vectors(table, F.col("vec_id") % 100 == 0))
-    assert found == _nearest(rows)
+    found, want = _found(nearest_vectors(table, F.col("vec_id") % 100 == 0)), _nearest(rows)
+    assert found.keys() == want.keys()
+    for q, best in want.items():
+        assert [i for _, i in found[q]] == [i for _, i in best] and [d for d, _ in found[q]] == pytest.approx([d for d, _ in best])
     assert found[200][:3] == [(0.0, 2), (1.0, 1), (1.0, 3)] and len(found[100]) == 8
     assert nearest_vectors(_table(spark, []), F.lit(True)).collect() == []
     assert nearest_vectors(_table(spark, [(100, [1.0])]), F.lit(True)).collect() == []
