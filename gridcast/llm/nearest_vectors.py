@@ -86,8 +86,11 @@ def _matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
 
 
 def nearest_rows(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    """``(query id, row id, distance)`` of each query's nearest rows with another id; ties go to smaller ids."""
+    """``(query id, row id, distance)`` of each query's nearest rows with other ids; ties go to smaller ids, and each id counts once."""
     found: list[tuple[np.ndarray, ...]] = []
+    order = np.argsort(ids, kind="stable")
+    ids, rows = ids[order], rows[order]
+    new = np.flatnonzero(np.r_[True, np.diff(ids) != 0])
     norm = np.square(rows).sum(axis=1)
     step = max(1, TILE_CELLS // len(rows))
     for start in range(0, len(queries), step):
@@ -96,11 +99,14 @@ def nearest_rows(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ro
         square = size[:, None] + norm - 2 * part @ rows.T
         square[own[:, None] == ids] = np.inf
         # Products round differently from the distance itself, so a little more than the best rows is compared exactly.
-        last = np.partition(square, count - 1, axis=1)[:, count - 1] if len(rows) > count else np.full(len(part), np.inf)
+        least = square if len(new) == len(ids) else np.minimum.reduceat(square, new, axis=1)
+        last = np.partition(least, count - 1, axis=1)[:, count - 1] if len(new) > count else np.full(len(part), np.inf)
         query, row = np.nonzero((square <= (last + 1e-12 * (size + norm.max()))[:, None]) & (square < np.inf))
         exact = np.concatenate([np.zeros(0)] + [np.sqrt(np.square(part[query[a:a + EXACT_PAIRS]] - rows[row[a:a + EXACT_PAIRS]]).sum(axis=1))
                                                 for a in range(0, len(query), EXACT_PAIRS)])
-        order = np.lexsort((ids[row], exact, query))
+        order = np.lexsort((exact, ids[row], query))
+        order = order[np.r_[True, (np.diff(query[order]) != 0) | (np.diff(ids[row[order]]) != 0)][:len(order)]]
+        order = order[np.lexsort((ids[row[order]], exact[order], query[order]))]
         query, row, exact = query[order], row[order], exact[order]
         place = np.arange(len(query)) - np.searchsorted(query, query)
         best = place < count
