@@ -1,80 +1,176 @@
-"""Boosted-tree demand model on MLlib.
+"""Boosted trees that learn absolute errors.
 
-One regressor serves all entities.  ``GBTRegressor`` learns the expected demand; the last stage shifts each
-level of it by the median of its training errors, since the median is what makes absolute errors smallest and
-lies well below the mean where demand is sparse.  The whole is a ``PipelineModel`` that is saved and reloaded.
+One model serves all entities.  Each round grows a small forest on the signs of the errors left so far, which is where an absolute
+error can still fall, and then gives every leaf the median of its errors.  Splits come from MLlib's forests and medians from
+one aggregation, so a round reads the training rows in parallel and the driver sees trees and medians only.  Rounds end
+when the validation error stops falling.
+
+A model is a few thousand numbers.  It is stored as a small table with a row for each tree.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.spec import GbtParams
 
-PREDICTION = "prediction"
 
+@dataclass(frozen=True)
+class BoostedTrees:
+    """A constant plus the sum of trees, all of one depth.
+
+    A tree has ``2**depth - 1`` splits, those below the k-th at ``2k + 1`` and ``2k + 2``, and ``2**depth`` leaf values.  Rows go left where the input
+    is at most the threshold, and right otherwise or where it is missing.
+    """
+
+    features: list[str]
+    base: float
+    feature: list[np.ndarray]
+    threshold: list[np.ndarray]
+    value: list[np.ndarray]
+    importance: np.ndarray
+    rounds: int = 0
+
+    def forecast(self) -> Column:
+        """The forecast for a row that has the model's inputs."""
+        def run(*inputs: pa.Array) -> pa.Array:
+            rows = np.stack([i.to_numpy(zero_copy_only=False) for i in inputs])
+            number, total = np.arange(rows.shape[1]), np.full(rows.shape[1], self.base)
+            for feature, threshold, value in zip(self.feature, self.threshold, self.value):
+                place = np.zeros(len(number), np.int64)
+                while len(place) and place[0] < len(feature):
+                    place = 2 * place + 2 - (rows[feature[place], number] <= threshold[place])
+                total += value[place - len(feature)]
+            return pa.array(total)
+
+        return F.arrow_udf(run, "double")(*[F.coalesce(F.col(f).cast("double"), F.lit(float("nan"))) for f in self.features])
+
+
+def _splits(description: str, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Split inputs, thresholds, and the leaf number at each of the ``2**depth`` ends, from a tree's text form."""
+    feature, threshold, leaf = np.zeros(2**depth - 1, int), np.zeros(2**depth - 1), np.zeros(2**depth, int)
+    lines: Iterator[str] = (line.strip() for line in description.splitlines()[1:])
+    leaves = iter(range(2**depth))
+
+    def read(level: int, place: int) -> None:
+        split = re.match(r"If \(feature (\d+) <= (\S+)\)", next(lines))
+        if split is None:
+            width = 2 ** (depth - level)
+            leaf[place * width:(place + 1) * width] = next(leaves)
+            return
+        at = 2**level - 1 + place
+        feature[at], threshold[at] = int(split[1]), float(split[2])
+        read(level + 1, 2 * place)
+        next(lines)  # the line that opens the other branch
+        read(level + 1, 2 * place + 1)
+
+    read(0, 0)
+    return feature, threshold, leaf
+
+
+def _with_round(model: BoostedTrees, data: DataFrame, params: GbtParams) -> BoostedTrees:
+    """The model and one more forest, whose leaves hold a share of the median error of their rows."""
+    rows = data.select("_inputs", (F.col("_label") - model.forecast()).alias("_error")).withColumn("_sign", F.signum("_error")).persist()
+    try:
+        forest = RandomForestRegressor(
+            featuresCol="_inputs", labelCol="_sign", predictionCol="_mean", leafCol="_leaves", numTrees=params.trees_per_round,
+            maxDepth=params.max_depth, maxBins=params.max_bins, subsamplingRate=params.subsampling_rate,
+            featureSubsetStrategy=params.feature_subset, seed=params.seed + model.rounds).fit(rows)
+        leaves = forest.transform(rows).select("_error", F.posexplode(vector_to_array("_leaves")).alias("tree", "leaf"))
+        medians = {(tree, int(leaf)): median for tree, leaf, median in
+                   leaves.groupBy("tree", "leaf").agg(F.percentile_approx("_error", 0.5, 10_000)).collect()}
+    finally:
+        rows.unpersist()
+    trees = [_splits(tree.toDebugString, params.max_depth) for tree in forest.trees]
+    share = params.step_size / len(trees)
+    values = [np.array([share * medians.get((number, leaf), 0.0) for leaf in leaves]) for number, (_, _, leaves) in enumerate(trees)]
+    return replace(model, feature=model.feature + [t[0] for t in trees], threshold=model.threshold + [t[1] for t in trees],
+                   value=model.value + values,
+                   importance=model.importance + forest.featureImportances.toArray(), rounds=model.rounds + 1)
 
-def _trees(label: str, params: GbtParams) -> GBTRegressor:
-    return GBTRegressor(featuresCol="_features", labelCol=label, predictionCol="_mean", maxIter=params.max_iter,
-                        maxDepth=params.max_depth, stepSize=params.step_size, maxBins=params.max_bins,
-                        subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset,
-                        seed=params.seed, **params.extra)
 
+def fit_gbt(train: DataFrame, features: list[str], label: str, params: GbtParams = GbtParams(),
+            validation: DataFrame | None = None) -> BoostedTrees:
+    """Fit on ``train``, for ``fixed_rounds`` rounds or as many as fit ``validation`` best.
 
-def _median_shift(scored: DataFrame, label: str, levels: int) -> SQLTransformer:
-    """Adds to a forecast the median error of the training rows on its level; ``levels`` bounds their number."""
-    edges = sorted(set(scored.approxQuantile("_mean", [i / levels for i in range(1, levels)], 0.1 / levels)))
-    level = f"size(filter(array({', '.join(f'{e!r}D' for e in edges)}), e -> e <= _mean))"
-    medians = dict(scored.groupBy(F.expr(level)).agg(F.percentile_approx(F.col(label) - F.col("_mean"), 0.5, 10_000)).collect())
-    shifts = ", ".join(f"{medians.get(i, 0.0)!r}D" for i in range(len(edges) + 1))
-    return SQLTransformer(statement=f"SELECT * EXCEPT (_mean), _mean + array({shifts})[{level}] AS {PREDICTION} FROM __THIS__")
+    With ``validation`` rows, the rounds up to their smallest mean absolute error are kept, and training ends once
+    ``patience`` rounds haven't lowered it by ``least_gain``.
+    """
+    assembler = VectorAssembler(inputCols=features, outputCol="_inputs", handleInvalid="keep")
 
+    def prepared(rows: DataFrame) -> DataFrame:
+        rows = rows.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias("_label"))
+        return assembler.transform(rows).persist()
 
-def fit_gbt(train: DataFrame, features: list[str], label: str, params: GbtParams = GbtParams(),
-            validation: DataFrame | None = None) -> PipelineModel:
-    """Fit on ``train``; with ``validation`` rows, keep the number of trees that fits those best."""
-    assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
+    data = prepared(train)
+    held = None if validation is None else prepared(validation)
 
-    def prepared(rows: DataFrame) -> DataFrame:
-        return assembler.transform(rows.select(*features, F.col(label).cast("double").alias("_label"))).select("_features", "_label")
+    def error(model: BoostedTrees) -> float:
+        return held.agg(F.avg(F.abs(F.col("_label") - F.greatest(F.lit(0.0), model.forecast())))).first()[0] or 0.0
 
-    data = prepared(train).persist()
     try:
-        trees: GBTRegressionModel = _trees("_label", params).fit(data)
-        if validation is not None:
-            losses = trees.evaluateEachIteration(prepared(validation), "squared")
-            best = 1 + losses.index(min(losses))
-            if best < trees.getNumTrees:
-                trees = _trees("_label", replace(params, max_iter=best)).fit(data)
-        shift = _median_shift(trees.transform(data), "_label", params.levels)
+        base = data.agg(F.percentile_approx("_label", 0.5, 10_000)).first()[0] or 0.0
+        model = BoostedTrees(list(features), base, [], [], [], np.zeros(len(features)))
+        best, least = model, None if held is None else error(model)
+        while model.rounds < (params.fixed_rounds if held is None else min(params.max_iter, best.rounds + params.patience)):
+            model = _with_round(model, data, params)
+            if held is None:
+                best = model
+            elif (now := error(model)) < (1 - params.least_gain) * least:
+                best, least = model, now
+        return best
     finally:
         data.unpersist()
-    return PipelineModel([assembler, trees, shift])
+        if held is not None:
+            held.unpersist()
 
 
-def predict(model: PipelineModel, rows: DataFrame, out_col: str = "forecast") -> DataFrame:
-    """Rows with the model's forecast as ``out_col`` (assembled vector dropped)."""
-    return model.transform(rows).withColumnRenamed(PREDICTION, out_col).drop("_features")
+def predict(model: BoostedTrees, rows: DataFrame, out_col: str = "forecast") -> DataFrame:
+    """Rows with the model's forecast as ``out_col``."""
+    return rows.withColumn(out_col, model.forecast())
 
 
-def feature_importance(model: PipelineModel, features: list[str], top: int = 10) -> list[tuple[int, str, float]]:
+def feature_importance(model: BoostedTrees, features: list[str], top: int = 10) -> list[tuple[int, str, float]]:
     """Top inputs by the model's normalised importance, ties by input order; all 0 without splits."""
-    imp = model.stages[1].featureImportances.toArray().tolist()
-    total = sum(imp)
-    vals = [v / total if total > 0 else 0.0 for v in imp]
-    order = sorted(range(len(features)), key=lambda i: (-vals[i], i))[:top]
-    return [(rank + 1, features[i], float(vals[i])) for rank, i in enumerate(order)]
+    total = model.importance.sum()
+    shares = (model.importance / total if total > 0 else model.importance).tolist()
+    order = sorted(range(len(features)), key=lambda i: (-shares[i], i))[:top]
+    return [(rank + 1, features[i], float(shares[i])) for rank, i in enumerate(order)]
+
+
+_STORED = ("tree int, feature array<int>, threshold array<double>, value array<double>, "
+           "features array<string>, base double, importance array<double>, rounds int")
 
 
-def save(model: PipelineModel, path: str) -> None:
-    model.write().save(path)
+def save(spark: SparkSession, model: BoostedTrees, path: str) -> None:
+    """Store the model as a table with a row for each tree, after one that holds what they share."""
+    common = (model.features, float(model.base), model.importance.tolist(), model.rounds)
+    trees = zip(model.feature, model.threshold, model.value)
+    rows = [(-1, [], [], [], *common)] + [(number, *[part.tolist() for part in tree], *common) for number, tree in enumerate(trees)]
+    spark.createDataFrame(rows, _STORED).coalesce(1).write.parquet(path)
 
 
-def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load(spark: SparkSession, path: str) -> BoostedTrees:
+    first, *trees = spark.read.schema(_STORED).parquet(path).orderBy("tree").collect()
+    feature, threshold, value = ([np.array(tree[part]) for tree in trees] for part in ("feature", "threshold", "value"))
+    return BoostedTrees(first["features"], first["base"], feature, threshold, value, np.array(first["importance"]), first["rounds"])
+
+
+def load_if_sound(spark: SparkSession, path: str) -> BoostedTrees | None:
+    """The model stored at ``path``, or None where there is none or it can't be read."""
+    try:
+        return load(spark, path)
+    except (PySparkException, Py4JJavaError, ValueError):
+        return None

@@ -14,7 +14,7 @@ from gridcast.operators import monitor as mon
 from gridcast.operators import profile as pr
 from gridcast.plans import calendar as cal
 from gridcast.plans import demand
-from gridcast.sources.store import SnapshotTable, cut_lineage, new_run_dir
+from gridcast.sources.store import DatedTable, cut_lineage, new_run_dir
 from gridcast.sources.tables import AUDIT_COLUMNS, read_audit, read_table
 from gridcast.spec import HIGH_DEMAND_K
 
@@ -166,11 +166,11 @@ def audit_rows(scored: DataFrame, entity: str, time_col: str, actual: str, forec
 
 def rewrite_audit(spark: SparkSession, audit_path: str, seed: DataFrame | None, new_rows: DataFrame,
                   cutoff) -> DataFrame:
-    """Seed the log table when it does not exist, then replace it from ``cutoff`` with ``new_rows``."""
-    table = SnapshotTable(spark, audit_path, TS)
-    if seed is not None and table._latest_version() is None:
-        table.overwrite(seed.select(*AUDIT_COLUMNS))
-    table.replace_from(new_rows.select(*AUDIT_COLUMNS), cutoff)
+    """Fill the log with ``seed``, if given, then replace it from ``cutoff`` with ``new_rows``."""
+    table = DatedTable(spark, audit_path, TS)
+    if seed is not None:
+        table.replace(seed.select(*AUDIT_COLUMNS))
+    table.replace(new_rows.select(*AUDIT_COLUMNS), cutoff)
     return table.read().select(*AUDIT_COLUMNS)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.columns import ts_literal
 from gridcast.plans import calendar as cal
-from gridcast.sources.store import SnapshotTable, cut_lineage, new_run_dir, read_if_exists
+from gridcast.sources.store import DatedTable, cut_lineage, new_run_dir, read_if_exists
 from gridcast.sources.tables import read_trips
 
 
@@ -34,8 +34,8 @@ def ingest_month(trips: DataFrame, start, end, out_dir: str) -> DataFrame:
                    F.when(t.isNull(), F.lit("null_time")).otherwise(F.lit("null_zone")).alias("reason"))
            .dropDuplicates(["trip_id"]))
     first, last = str(start)[:10], str(end)[:10]
-    table = SnapshotTable(spark, os.path.join(out_dir, "trips"), "request_datetime")
-    table.replace_days(clean, first, last)
+    table = DatedTable(spark, os.path.join(out_dir, "trips"), "request_datetime")
+    table.replace(clean, first, last)
     # Quarantine is partitioned by the month loaded, so a rerun replaces that month's rows only.
     quarantine = os.path.join(out_dir, "quarantine")
     earlier = read_if_exists(lambda: spark.read.parquet(quarantine))

@@ -10,8 +10,8 @@ import datetime as dt
 import hashlib
 import os
 from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from gridcast.plans import audit as au
 from gridcast.plans import calendar as cal
 from gridcast.plans import demand, explore, serving
 from gridcast.sources.registry import Registry
-from gridcast.sources.store import SnapshotTable, cut_lineage, new_run_dir, read_if_exists, store_root
+from gridcast.sources.store import DatedTable, cut_lineage, new_run_dir, read_if_exists, store_root
 from gridcast.sources.tables import AUDIT_COLUMNS, read_audit, read_table, table_path
 from gridcast.spec import DEFAULT_SPEC, HIGH_DEMAND_K, GbtParams
 
@@ -33,7 +33,7 @@ SPEC = DEFAULT_SPEC
 FEATURES = SPEC.feature_columns()
 MODEL_NAME = "zone_demand_15m"
 CHAMPION_VERSION = "model_v1"
-MODEL_TYPE = "GBTRegressor (MLlib)"
+MODEL_TYPE = "boosted trees, absolute error"
 CHAMPION_PERIOD = ["2025-01-08 00:00:00", "2025-01-20 23:45:00"]
 PARAMS = GbtParams()
 
@@ -63,25 +63,25 @@ def january_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_model(spark: SparkSession, data_dir: str, name: str, feats: Callable[[], DataFrame], train, validation=None,
-                 params: GbtParams = PARAMS) -> tuple[PipelineModel, str] | None:
+                 params: GbtParams = PARAMS) -> tuple[ml.BoostedTrees, str] | None:
     """A model trained once per input, periods and settings and kept in the store's model folder, with its path.
 
     None where ``feats()`` has no row in the training period.
     """
     key = _input_fingerprint(spark, table_path(data_dir, "trip_records"), (train, validation, params))
     path = os.path.join(store_root(spark), "models", f"{name}-{key}")
-    model = read_if_exists(lambda: ml.load(path))
+    model = read_if_exists(lambda: ml.load(spark, path))
     if model is None:
         rows = cut_lineage(feats(), spark, "features")
         if _range(rows, *train).isEmpty():
             return None
-        ml.save(ml.fit_gbt(_range(rows, *train), FEATURES, SPEC.value, params,
+        ml.save(spark, ml.fit_gbt(_range(rows, *train), FEATURES, SPEC.value, params,
                            None if validation is None else _range(rows, *validation)), path)
-        model = ml.load(path)
+        model = ml.load(spark, path)
     return model, path
 
 
-def champion_model(spark: SparkSession, data_dir: str, feats: DataFrame | None = None) -> tuple[PipelineModel, str]:
+def champion_model(spark: SparkSession, data_dir: str, feats: DataFrame | None = None) -> tuple[ml.BoostedTrees, str]:
     """The January champion; ``feats`` may pass already computed January features to train from."""
     found = stored_model(spark, data_dir, "champion", lambda: january_features(spark, data_dir) if feats is None else feats,
                          cal.TRAIN, cal.VALIDATION)
@@ -132,17 +132,17 @@ def champion_rows(spark: SparkSession, data_dir: str, feats: DataFrame, horizon:
     return au.audit_rows(ml.predict(model, feats), SPEC.entity, SPEC.time, SPEC.value, "forecast", CHAMPION_VERSION, horizon)
 
 
-def audit_log(spark: SparkSession, data_dir: str, run: str) -> SnapshotTable:
+def audit_log(spark: SparkSession, data_dir: str, run: str) -> DatedTable:
     """A log table under ``run`` that holds the given forecasts."""
-    log = SnapshotTable(spark, os.path.join(run, "prediction_audit"), au.TS)
-    log.overwrite(read_audit(spark, data_dir))
+    log = DatedTable(spark, os.path.join(run, "prediction_audit"), au.TS)
+    log.replace(read_audit(spark, data_dir))
     return log
 
 
-def replay_test_days(spark: SparkSession, data_dir: str, log: SnapshotTable) -> DataFrame:
+def replay_test_days(spark: SparkSession, data_dir: str, log: DatedTable) -> DataFrame:
     """Replace the January test days of ``log`` by the champion's forecasts and return those."""
     rows = champion_rows(spark, data_dir, _range(january_features(spark, data_dir), *cal.TEST), "15min")
-    log.replace_days(rows.select(*AUDIT_COLUMNS), *cal.TEST)
+    log.replace(rows.select(*AUDIT_COLUMNS), *cal.TEST)
     return _range(log.read(), *cal.TEST, col=au.TS).select(*AUDIT_COLUMNS)
 
 
@@ -154,9 +154,9 @@ def champion_test_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def score_february(spark: SparkSession, data_dir: str, log: SnapshotTable) -> DataFrame:
+def score_february(spark: SparkSession, data_dir: str, log: DatedTable) -> DataFrame:
     """Replace ``log`` from February 1 by the champion's forecasts for every zone and bucket, and return the log."""
-    log.replace_from(champion_rows(spark, data_dir, demand.february_features(spark, data_dir)).select(*AUDIT_COLUMNS),
+    log.replace(champion_rows(spark, data_dir, demand.february_features(spark, data_dir)).select(*AUDIT_COLUMNS),
                      cal.PRODUCTION_START)
     return log.read().select(*AUDIT_COLUMNS)
 
@@ -178,13 +178,13 @@ def gate_challenger(spark: SparkSession, data_dir: str, feats: DataFrame, train,
                     registry: Registry) -> DataFrame:
     """Train a challenger on ``train``, compare it with the champion on ``holdout`` and record the decision.
 
-    The challenger gets the first version number that its model line has not used; ``version`` of the verdict names it.
+    The challenger is trained for as many rounds as the champion.  It gets the first version number that its model line has not used; ``version`` of the verdict names it.
     """
     champion, _ = champion_model(spark, data_dir)
     version = gov.next_version(registry.events(), MODEL_NAME)
-    challenger = ml.fit_gbt(_range(feats, *train), FEATURES, SPEC.value, PARAMS)
+    challenger = ml.fit_gbt(_range(feats, *train), FEATURES, SPEC.value, replace(PARAMS, fixed_rounds=max(1, champion.rounds)))
     path = os.path.join(new_run_dir(spark, "models"), version)
-    ml.save(challenger, path)
+    ml.save(spark, challenger, path)
     both = ml.predict(challenger, ml.predict(champion, _range(feats, *holdout), "_champion"), "_challenger")
     high = ev.top_entities(feats, HIGH_DEMAND_K, SPEC.entity, SPEC.value, *train).select(SPEC.entity)
     verdict = cut_lineage(gov.promotion_gate(both, high, SPEC.entity, "_champion", "_challenger", SPEC.value), spark, "verdict")
@@ -251,7 +251,7 @@ def production_period_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- serving ------------------------------------------------------------------------
-def _answers(spark: SparkSession, data_dir: str, model: PipelineModel, version: str) -> DataFrame:
+def _answers(spark: SparkSession, data_dir: str, model: ml.BoostedTrees, version: str) -> DataFrame:
     return serving.answer_requests(spark, data_dir, lambda inputs: ml.predict(
         model, inputs.withColumn(SPEC.entity, F.col("zone").cast("int")), "_f"), version)
 
@@ -265,14 +265,14 @@ def serve_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_current_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer forecast requests with the version that the registry names champion now.
 
-    A champion whose artifact is gone is trained again on its registered period.  Without a champion, or without
+    A champion whose artifact is gone or damaged is trained again on its registered period.  Without a champion, or without
     trips in that period, requests are still validated but get no forecast.
     """
     state = gov.registry_state(read_table(spark, data_dir, "registry_events"))
     champion = state.where((F.col("model_name") == MODEL_NAME) & (F.col("status") == "champion")).first()
     model = None
     if champion is not None and champion["artifact_path"]:
-        model = read_if_exists(lambda: ml.load(champion["artifact_path"]))
+        model = ml.load_if_sound(spark, champion["artifact_path"])
     if champion is not None and model is None and len(champion["training_period"] or []) == 2 and all(champion["training_period"]):
         first, last = (dt.date.fromisoformat(day[:10]) for day in champion["training_period"])
         found = stored_model(spark, data_dir, champion["version"],

@@ -1,7 +1,7 @@
 """Readers and writers: Parquet tables, declared schemas and the output store."""
 
 from gridcast.sources.tables import read_table, read_trips, TRIP_SCHEMA, FEED_SCHEMA, AUDIT_SCHEMA
-from gridcast.sources.store import store_root, new_run_dir, write_partitioned, replace_from_cutoff
+from gridcast.sources.store import store_root, new_run_dir, write_partitioned, DatedTable
 
 __all__ = [
     "read_table",
@@ -12,5 +12,5 @@ __all__ = [
     "store_root",
     "new_run_dir",
     "write_partitioned",
-    "replace_from_cutoff",
+    "DatedTable",
 ]

@@ -1,15 +1,11 @@
-"""Output store: where jobs write their tables.
+r"""Output store: where jobs write their tables.
 
 The store root is the Spark setting ``spark.gridcast.store.dir`` or, when that is
 unset, a ``gridcast`` folder under the cluster's shared checkpoint directory
 (``spark.checkpoint.dir``).  Jobs never fall back to a machine-local folder.
 
-Logs that are rewritten from a cutoff (the audit log) use a
-:class:`SnapshotTable`: Parquet partitioned by ``gen`` (one per write) and
-``date``, plus a small manifest naming the live ``(gen, date)`` partitions of
-each version.  A rewrite appends a new generation and a new manifest; readers
-prune to live partitions.  Nothing is ever deleted, so a rerun is idempotent
-and a failed run leaves the previous version intact.
+Tables whose periods are loaded or scored again, such as the audit log, are :class:`DatedTable`\ s: a rerun overwrites the
+months that it changes.
 """
 
 from __future__ import annotations
@@ -23,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.functions.columns import ts_literal
+
 Stored = TypeVar("Stored")
 STORE_CONF = "spark.gridcast.store.dir"
 #: Partition of the rows without a time.
@@ -85,116 +83,42 @@ def cut_lineage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-class SnapshotTable:
-    """Append-only date-partitioned table with versioned live-partition manifests."""
+class DatedTable:
+    """A table with a folder for each month and, in it, one for each day.
+
+    Times are replaced by overwriting whole months, so days that lost their rows vanish with them.  Rows without a time lie in a month of
+    their own.
+    """
 
     def __init__(self, spark: SparkSession, path: str, time_col: str):
         self.spark = spark
         self.path = path
         self.time_col = time_col
-        self.data_path = os.path.join(path, "data")
-        self.manifest_path = os.path.join(path, "_manifest")
-
-    # -- manifest -------------------------------------------------------
-    def _latest_version(self) -> int | None:
-        m = read_if_exists(lambda: self.spark.read.json(self.manifest_path))
-        if m is None:
-            return None
-        row = m.agg(F.max("v").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
 
-    def _live(self, version: int) -> list[tuple[str, str]]:
-        m = self.spark.read.json(self.manifest_path).where(F.col("v") == version)
-        return [(r["gen"], r["date"]) for r in m.select("gen", "date").collect()]
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop("month", "date")
 
-    def _write_manifest(self, version: int, live: list[tuple[str, str]]) -> None:
-        rows = [(g, d) for g, d in sorted(set(live), key=lambda x: x[1])]
-        df = self.spark.createDataFrame(rows, "gen string, date string")
-        df.coalesce(1).write.mode("errorifexists").json(os.path.join(self.manifest_path, f"v={version}"))
+    def replace(self, new_rows: DataFrame, start=None, end=None) -> None:
+        """Make ``new_rows`` the only rows with times in ``[start, end)``, where they must lie; other rows stay.
 
-    # -- reads ----------------------------------------------------------
-    def read(self) -> DataFrame:
-        """Rows of the live version (empty schema-less read fails if nothing was written)."""
-        version = self._latest_version()
-        if version is None:
-            raise FileNotFoundError(f"no snapshot table at {self.path}")
-        keys = [f"{g}/{d}" for g, d in self._live(version)]
-        df = self.spark.read.parquet(self.data_path)
-        return (df.where(F.concat_ws("/", F.col("gen"), F.col("date").cast("string")).isin(keys))
-                  .drop("gen", "date"))
-
-    # -- writes ---------------------------------------------------------
-    def _append_generation(self, rows: DataFrame) -> tuple[str, list[str]]:
-        """Write ``rows`` as a new generation and return it with the dates it holds.
-
-        The dates come from the partition folders just written, so the rows are computed once.
-        """
-        gen = uuid.uuid4().hex[:12]
-        staged = (rows.withColumn("date", F.coalesce(F.to_date(F.col(self.time_col)).cast("string"), F.lit(UNDATED)))
-                      .withColumn("gen", F.lit(gen)))
-        (staged.hint("rebalance", "date").write.mode("append")
-               .partitionBy("gen", "date").parquet(self.data_path))
-        return gen, self._dates_of(gen)
-
-    def _dates_of(self, gen: str) -> list[str]:
-        try:
-            return self._listed_dates(gen)
-        except Exception:
-            # Without JVM access, read the partition values of the new generation back (pruned to it).
-            rows = (self.spark.read.parquet(self.data_path).where(F.col("gen") == gen)
-                    .select(F.col("date").cast("string").alias("d")).distinct().collect())
-            return sorted(r["d"] for r in rows if r["d"] is not None)
-
-    def _listed_dates(self, gen: str) -> list[str]:
-        jvm = self.spark.sparkContext._jvm
-        base = jvm.org.apache.hadoop.fs.Path(os.path.join(self.data_path, f"gen={gen}"))
-        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(base):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory()]
-        return sorted(n.split("=", 1)[1] for n in names
-                      if n.startswith("date=") and n != "date=__HIVE_DEFAULT_PARTITION__")
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        version = self._latest_version()
-        gen, dates = self._append_generation(rows)
-        self._write_manifest(0 if version is None else version + 1, [(gen, d) for d in dates])
-
-    def replace_from(self, new_rows: DataFrame, cutoff) -> None:
-        """Keep rows before ``cutoff``, drop every live row at or after it, add ``new_rows``.
-
-        Only the cutoff's own date is rewritten from old rows; earlier dates keep their
-        files and later dates of earlier runs simply stop being live.
+        Without ``start`` or ``end`` that side is open, and without both the whole table is replaced.  A rerun gives the same table.
         """
-        from gridcast.functions.columns import as_datetime, ts_literal
-
-        cut = as_datetime(cutoff)
-        cut_date = cut.date().isoformat()
-        version = self._latest_version()
-        live = [] if version is None else self._live(version)
-        carry = None
-        if version is not None and cut.time() != cut.min.time():
-            carry = self.read().where(
-                (F.to_date(F.col(self.time_col)) == F.lit(cut_date).cast("date"))
-                & (F.col(self.time_col) < ts_literal(cut)))
-        rows = new_rows if carry is None else carry.unionByName(new_rows)
-        gen, dates = self._append_generation(rows)
-        new_dates = set(dates)
-        kept = [(g, d) for g, d in live if d == UNDATED or d < cut_date and d not in new_dates]
-        self._write_manifest(0 if version is None else version + 1, kept + [(gen, d) for d in dates])
-
-    def replace_days(self, new_rows: DataFrame, start: str, end: str) -> None:
-        """Make ``new_rows`` the only rows of the days in ``[start, end)``, where they must lie; other days stay."""
-        version = self._latest_version()
-        live = [] if version is None else self._live(version)
-        gen, dates = self._append_generation(new_rows)
-        kept = [(g, d) for g, d in live if not start <= d < end]
-        self._write_manifest(0 if version is None else version + 1, kept + [(gen, d) for d in dates])
-
-
-def replace_from_cutoff(spark: SparkSession, path: str, new_rows: DataFrame, cutoff, time_col: str) -> DataFrame:
-    """Rewrite the snapshot table at ``path`` from ``cutoff`` with ``new_rows`` and return its rows."""
-    table = SnapshotTable(spark, path, time_col)
-    table.replace_from(new_rows, cutoff)
-    return table.read()
+        time = F.col(self.time_col)
+        day = F.coalesce(F.to_date(time), F.lit(UNDATED).cast("date"))
+        rows = cut_lineage(new_rows.withColumns({"month": F.trunc(day, "month"), "date": day}), self.spark, "replacement")
+        months = {month for month, in rows.select("month").distinct().collect()}
+        stored = read_if_exists(lambda: self.spark.read.parquet(self.path))
+        if stored is not None:
+            inside = F.lit(start is None and end is None) | (F.col("date") > F.lit(UNDATED).cast("date"))
+            if start is not None:
+                inside &= (F.col("date") >= F.to_date(ts_literal(start))) & (time >= ts_literal(start))
+            if end is not None:
+                inside &= (F.col("date") <= F.to_date(ts_literal(end))) & (time < ts_literal(end))
+            inside = F.coalesce(inside, F.lit(False))
+            months |= {month for month, in stored.where(inside).select("month").distinct().collect()}
+            # A folder can't be overwritten while it is read.
+            kept = cut_lineage(stored.where(F.col("month").isin(months) & ~inside).select(rows.columns), self.spark, "kept")
+            rows = rows.unionByName(kept)
+        for month in sorted(months):
+            (rows.where(F.col("month") == F.lit(month)).drop("month").hint("rebalance", "date")
+                 .write.mode("overwrite").partitionBy("date").parquet(os.path.join(self.path, f"month={month}")))

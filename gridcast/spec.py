@@ -7,7 +7,7 @@ spec so that the same code serves any keyed event table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Lags in buckets: the previous four intervals, the same time yesterday and a week ago.
 DEFAULT_LAGS = (1, 2, 4, 8, 96, 672)
@@ -75,14 +75,20 @@ DEFAULT_SPEC = GridSpec()
 
 @dataclass(frozen=True)
 class GbtParams:
-    """Boosted-tree settings: shallow trees on sampled rows and inputs, and forecast levels with a median shift."""
+    """Boosted-tree settings: small forests of shallow trees on sampled rows and inputs, one each round.
 
-    max_iter: int = 20
+    Training ends after ``patience`` rounds that haven't lowered the validation error by the share ``least_gain``; ``max_iter`` only
+    bounds a training whose error keeps falling.  Without validation rows a training has ``fixed_rounds``.
+    """
+
+    max_iter: int = 100
+    fixed_rounds: int = 10
+    patience: int = 3
+    least_gain: float = 0.0005
+    trees_per_round: int = 2
     max_depth: int = 6
-    step_size: float = 0.2
-    max_bins: int = 255
+    step_size: float = 0.5
+    max_bins: int = 128
     subsampling_rate: float = 0.8
     feature_subset: str = "0.8"
     seed: int = 42
-    levels: int = 50
-    extra: dict = field(default_factory=dict)

@@ -6,6 +6,7 @@ import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridcast.operators import evaluate, features, model
@@ -26,19 +27,19 @@ def _grid(spark):
 
 
 def test_gbt_beats_naive_and_reloads(spark):
-    feats = features.feature_table(_grid(spark), SPEC).cache()
+    feats = features.feature_table(_grid(spark), SPEC)
     cut = dt.datetime(2025, 1, 7)
     train = feats.where(F.col("timestamp") < cut)
     test = feats.where(F.col("timestamp") >= cut)
     cols = SPEC.feature_columns()
-    m = model.fit_gbt(train, cols, "demand", GbtParams(max_iter=15, max_depth=5, step_size=0.3, max_bins=64))
+    m = model.fit_gbt(train, cols, "demand", GbtParams(fixed_rounds=6, max_depth=5, max_bins=64))
     scored = model.predict(m, test)
     gbt_mae = scored.agg(*evaluate.metric_aggs("forecast", "demand", with_n=False)).first().MAE
     naive_mae = test.agg(*evaluate.metric_aggs("lag_1", "demand", with_n=False)).first().MAE
     assert gbt_mae < naive_mae
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "m")
-    model.save(m, path)
-    again = model.predict(model.load(path), test)
+    model.save(spark, m, path)
+    again = model.predict(model.load(spark, path), test)
     a = sorted((r.PULocationID, r.timestamp, r.forecast) for r in scored.collect())
     b = sorted((r.PULocationID, r.timestamp, r.forecast) for r in again.collect())
     assert a == b
@@ -46,3 +47,48 @@ def test_gbt_beats_naive_and_reloads(spark):
     vals = [v for _, _, v in top]
     assert len(top) == 10 and all(v >= 0 for v in vals) and vals == sorted(vals, reverse=True)
     assert {name for _, name, _ in top} <= set(cols)
+
+
+def _stumps(rows, rounds, step):
+    """Forecasts for ``(x, y)`` by boosting of single splits, with the split of the signs and the median of each side's errors."""
+    middle = lambda values: sorted(values)[(len(values) - 1) // 2]
+    forecast = [middle([y for _, y in rows])] * len(rows)
+    for _ in range(rounds):
+        errors = [y - f for (_, y), f in zip(rows, forecast)]
+        signs = [(e > 0) - (e < 0) for e in errors]
+
+        def spread(place):
+            return sum(sum(s * s for s in side) - sum(side) ** 2 / len(side) for side in (signs[:place], signs[place:]))
+
+        cut = min(range(1, len(rows)), key=spread)
+        forecast = [f + step * middle(errors[:cut] if i < cut else errors[cut:]) for i, f in enumerate(forecast)]
+    return forecast
+
+
+def test_rounds_follow_signs_and_medians(spark):
+    """One feature, one split a tree and no sampling: every round can be done by hand."""
+    rnd = random.Random(4)
+    rows = [(float(x), float(10 * (x >= 37) + 40 * (x >= 61) + rnd.randrange(5) ** 3)) for x in range(101)]
+    data = spark.createDataFrame(rows, "x double, y double")
+    params = GbtParams(fixed_rounds=2, trees_per_round=1, max_depth=1, step_size=0.5, subsampling_rate=1.0, feature_subset="all")
+    got = model.predict(model.fit_gbt(data, ["x"], "y", params), data).orderBy("x").collect()
+    assert [r.forecast for r in got] == pytest.approx(_stumps(rows, 2, 0.5))
+
+
+def test_training_ends_where_validation_stops_improving(spark):
+    rnd = random.Random(5)
+    rows = spark.createDataFrame([(float(x % 10), float(x % 10 > 4) * 8 + rnd.choice([0, 0, 0, 50])) for x in range(600)], "x double, y double")
+    m = model.fit_gbt(rows.where("y < 50"), ["x"], "y", GbtParams(max_iter=60, max_depth=2), rows)
+    assert 0 < m.rounds < 60
+    error = model.predict(m, rows).agg(F.avg(F.abs(F.col("forecast") - F.col("y")))).first()[0]
+    constant = rows.agg(F.avg(F.abs(F.col("y") - 8))).first()[0]
+    assert error < constant
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_missing_and_damaged_models(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert model.load_if_sound(spark, os.path.join(folder, "none")) is None
+    with open(os.path.join(folder, "part-0.parquet"), "w") as f:
+        f.write("made up: not a model")
+    assert model.load_if_sound(spark, folder) is None

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.plans import ingest
-from gridcast.sources.store import SnapshotTable
+from gridcast.sources.store import DatedTable
 from gridcast.sources.tables import FEED_SCHEMA
 from gridcast.streaming import feed
 
@@ -19,28 +19,28 @@ def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def test_snapshot_rewrite_is_idempotent_and_drops_stale_days(spark):
+def test_rewrite_is_idempotent_and_drops_stale_days(spark):
     schema = "prediction_timestamp timestamp_ntz, zone bigint, v double"
     old = spark.createDataFrame([(dt.datetime(2025, 1, 30, 1), 1, 1.0), (dt.datetime(2025, 1, 30, 1), 1, 1.0),
                                  (dt.datetime(2025, 2, 1, 1), 1, 2.0), (dt.datetime(2025, 2, 5, 1), 1, 3.0)], schema)
     new = spark.createDataFrame([(dt.datetime(2025, 2, 1, 2), 1, 9.0)], schema)
-    t = SnapshotTable(spark, os.path.join(scratch(), "log"), "prediction_timestamp")
-    t.overwrite(old)
-    t.replace_from(new, "2025-02-01")
+    t = DatedTable(spark, os.path.join(scratch(), "log"), "prediction_timestamp")
+    t.replace(old)
+    t.replace(new, "2025-02-01")
     first = sorted(t.read().collect())
-    t.replace_from(new, "2025-02-01")
+    t.replace(new, "2025-02-01")
     second = sorted(t.read().collect())
     assert first == second
     assert [r.v for r in first] == [1.0, 1.0, 9.0]
 
 
-def test_snapshot_rewrite_mid_day_keeps_earlier_rows_of_that_day(spark):
+def test_rewrite_mid_day_keeps_earlier_rows_of_that_day(spark):
     schema = "prediction_timestamp timestamp_ntz, zone bigint, v double"
     old = spark.createDataFrame([(dt.datetime(2025, 2, 1, 1), 1, 1.0), (dt.datetime(2025, 2, 1, 13), 1, 2.0)], schema)
     new = spark.createDataFrame([(dt.datetime(2025, 2, 1, 14), 1, 3.0)], schema)
-    t = SnapshotTable(spark, os.path.join(scratch(), "log"), "prediction_timestamp")
-    t.overwrite(old)
-    t.replace_from(new, "2025-02-01 12:00:00")
+    t = DatedTable(spark, os.path.join(scratch(), "log"), "prediction_timestamp")
+    t.replace(old)
+    t.replace(new, "2025-02-01 12:00:00")
     assert sorted(r.v for r in t.read().collect()) == [1.0, 3.0]
 
 
