@@ -8,22 +8,23 @@ frontier ``M`` is the largest request time among on-time deliveries, and a bucke
 watermark with delay ``max_delay`` closes windows by exactly this rule, so the
 counts query is a plain watermark + window aggregation in append mode.
 
-The service (forecast, audit, monitor) runs in ``foreachBatch``.  All of its state
-lives in Parquet tables under one folder: landed events (partitioned by request
-date), known zones, zero-filled history, forecasts, audit rows, the monitoring
-series and a progress row per committed batch.  A replayed batch id is detected
-from the progress table and skipped, so restarts neither repeat nor skip a bucket.
-Every batch touches only the buckets it closes plus a fixed tail of history.
+Forecasts continue from those counts.  The state store keeps each zone's last buckets; whenever
+the watermark closes more of them, the zone's silent buckets are filled with zeros, and every closed bucket
+leaves with the forecast that was made for it and the next one.  Checkpoints and file sinks make each row
+appear once, after a restart as well.  The monitor is a second stream over the rows that the first one stored.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-import uuid
+from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from gridcast.functions.columns import floor_to_bucket, instant_to_ntz, ntz_to_instant, round_half_up, ts_literal
 from gridcast.operators import monitor as mon
@@ -40,6 +41,8 @@ LIMIT_PCT = 0.15
 BASELINE = ("2025-01-26", "2025-02-01")
 ALERT_FROM = "2025-02-01"
 SERVICE_VERSION = "moving_average_4"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 # -- sources --------------------------------------------------------------------
@@ -93,9 +96,10 @@ def late_deliveries(feed: DataFrame, max_delay: int = MAX_DELAY_MINUTES, *more:
 
 
 def run_to_table(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                 timeout: int | None = None) -> None:
+                 timeout: int | None = None, partition: str | None = None) -> None:
     """Append a stream to Parquet with a checkpoint (exactly-once file sink), until input is drained."""
     w = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    w = w.partitionBy(partition) if partition else w
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     _run(w.start(out_dir), timeout)
 
@@ -117,304 +121,242 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(run, "late"))
 
 
+# -- forecasts and their audit ---------------------------------------------------------
+HISTORY = "PULocationID int, bucket timestamp_ntz, demand bigint, expected double, forecast double, day date"
+
+
+class ZoneForecaster(StatefulProcessor):
+    """Closes a zone's next buckets: fills gaps with zeros and forecasts each following bucket by the mean of the last four.
+
+    The state holds the next bucket to close and the demand of the four before it; times are milliseconds.
+    """
+
+    def __init__(self, width: int):
+        self.step = width * 60_000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.recent = handle.getValueState("recent", "start bigint, " + ", ".join(f"d{i} bigint" for i in range(MA_WINDOW)))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        return self._close(key, pd.concat(rows), timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        return self._close(key, pd.DataFrame({"start": [], "demand": []}, dtype="int64"), timerValues.getCurrentWatermarkInMs())
+
+    def _close(self, key, counts: pd.DataFrame, watermark: int) -> Iterator[pd.DataFrame]:
+        known = self.recent.exists()
+        start, *recent = self.recent.get() if known else (int(counts["start"].min()), *[0] * MA_WINDOW)
+        edge = watermark // self.step * self.step
+        if edge > start:
+            demand = np.zeros((edge - start) // self.step, np.int64)
+            demand[((counts["start"] - start) // self.step).to_numpy(np.int64)] = counts["demand"]
+            series = np.concatenate([recent, demand])
+            forecast = np.convolve(series, np.ones(MA_WINDOW), "valid") / MA_WINDOW
+            expected = pd.Series(forecast[:-1])
+            if not known:
+                expected[0] = None  # nobody could expect a zone's first bucket
+            yield pd.DataFrame({"PULocationID": key[0], "start": start + self.step * np.arange(len(demand)), "demand": demand, "expected": expected,
+                                "forecast": forecast[1:]})
+            self.recent.update((edge, *series[-MA_WINDOW:].tolist()))
+            start = edge
+        # The bucket closes when the watermark reaches its end, with or without a request in it.
+        self.handle.registerTimer(max(start + self.step - 1, watermark + 1))
+
+
+def closed_history(feed: DataFrame, max_delay: int = MAX_DELAY_MINUTES, width: int = BUCKET_MINUTES) -> DataFrame:
+    """Streaming rows of every closed bucket of each zone, from the zone's first request on, silent buckets included.
+
+    ``expected`` is the forecast made for the bucket before it began (null for a zone's first one), ``forecast`` the one for the bucket after it.
+    """
+    counts = closed_bucket_counts(feed, max_delay, width).select(
+        "PULocationID", F.unix_millis(ntz_to_instant("window_start")).alias("start"), "demand")
+    rows = counts.groupBy("PULocationID").transformWithStateInPandas(
+        ZoneForecaster(width), "PULocationID int, start bigint, demand bigint, expected double, forecast double", "append", "eventTime")
+    bucket = instant_to_ntz(F.timestamp_millis("start"))
+    return rows.select("PULocationID", bucket.alias("bucket"), "demand", F.when(~F.isnan("expected"), F.col("expected")).alias("expected"), "forecast",
+                       F.to_date(bucket).alias("day"))
+
+
+def forecasts_of(history: DataFrame, width: int = BUCKET_MINUTES) -> DataFrame:
+    return history.select("PULocationID", (F.col("bucket") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(width))).alias("target"),
+                          F.col("bucket").alias("made_after"), "forecast")
+
+
+def audit_of(history: DataFrame) -> DataFrame:
+    """Each forecast beside the demand of its bucket."""
+    error = F.col("expected") - F.col("demand")
+    return history.where(F.col("expected").isNotNull()).select(
+        F.col("bucket").alias(mon.TS), F.col("PULocationID").cast("long").alias("zone"), round_half_up(F.col("expected"), 2).alias("predicted_demand"),
+        F.col("demand").alias("actual_demand"), round_half_up(error, 2).alias("error"), round_half_up(F.abs(error), 2).alias("absolute_error"),
+        F.lit(SERVICE_VERSION).alias("model_version"))
+
+
 # -- the service ---------------------------------------------------------------------
 class FeedService:
-    """Stateful micro-batch service over the feed; state is a set of tables under ``root``."""
+    """The feed's tables under ``root``, each filled by a stream of its own."""
+
+    EVENTS = "event_id string, feed_offset bigint, request_datetime timestamp_ntz, PULocationID int, hvfhs_license_num string"
+    LATE = "feed_offset bigint, event_id string, request_datetime timestamp_ntz, arrival_ts timestamp_ntz, delay_seconds bigint, PULocationID int"
+    ERRORS = "prediction_timestamp timestamp_ntz, mae double"
+    ALERTS = "prediction_timestamp timestamp_ntz, rolling_mae double, run_position int"
 
-    def __init__(self, spark: SparkSession, root: str, max_delay: int = MAX_DELAY_MINUTES,
-                 width: int = BUCKET_MINUTES):
-        self.spark = spark
-        self.root = root
-        self.max_delay = max_delay
-        self.width = width
+    def __init__(self, spark: SparkSession, root: str, source: str, max_files_per_trigger: int | None = None):
+        self.spark, self.root = spark, root
+        self.source, self.max_files = source, max_files_per_trigger
 
-    def path(self, name: str) -> str:
+    def _path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        table = read_if_exists(lambda: self.spark.read.schema(schema).parquet(self.path(name)))
-        return self.spark.createDataFrame([], schema) if table is None else table
+        empty = self.spark.createDataFrame([], schema)
+        table = read_if_exists(lambda: self.spark.read.schema(schema).parquet(self._path(name)))
+        return empty if table is None else table.select(empty.columns)
 
-    def _append(self, df: DataFrame, name: str, batch_id: int, partition: str | None = None) -> None:
+    def _store(self, rows: DataFrame, name: str, batch_id: int) -> None:
         """Write a batch's rows to a folder of their own, so that a replay replaces what a failed attempt left."""
-        w = (df.hint("rebalance", partition) if partition else df).write.mode("overwrite")
-        if partition:
-            w = w.partitionBy(partition)
-        w.parquet(os.path.join(self.path(name), f"batch_id={batch_id}"))
-
-    # schemas of the state tables
-    EVENTS = "event_id string, feed_offset bigint, request_datetime timestamp_ntz, PULocationID int, " \
-             "hvfhs_license_num string, batch_id bigint, request_date date"
-    PROGRESS = "batch_id bigint, frontier timestamp_ntz, closed_end timestamp_ntz, first_bucket timestamp_ntz"
-    ZONES = "PULocationID int, known_from timestamp_ntz, batch_id bigint"
-    # Growing tables are partitioned by day, so each batch reads only the days it touches.
-    HISTORY = "PULocationID int, bucket timestamp_ntz, demand bigint, batch_id bigint, day date"
-    FORECASTS = "PULocationID int, target timestamp_ntz, made_after timestamp_ntz, forecast double, batch_id bigint, " \
-                "day date"
-    AUDIT = "prediction_timestamp timestamp_ntz, zone bigint, predicted_demand double, actual_demand bigint, " \
-            "error double, absolute_error double, model_version string, batch_id bigint, day date"
-    LATE = "event_id string, request_datetime timestamp_ntz, PULocationID int, batch_id bigint"
-    ALERTS = "prediction_timestamp timestamp_ntz, rolling_mae double, run_position int, batch_id bigint"
-    MONITOR = "prediction_timestamp timestamp_ntz, mae double, rolling_mae double, run_length int, alert boolean, " \
-              "batch_id bigint, day date"
-
-    def _last_progress(self):
-        p = self._read("progress", self.PROGRESS)
-        return p.orderBy(F.col("batch_id").desc()).limit(1).collect()
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        prog = self._read("progress", self.PROGRESS)
-        if prog.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return  # a replay of a committed batch
-        last = self._last_progress()
-        frontier = last[0]["frontier"] if last else None
-        closed_prev = last[0]["closed_end"] if last else None
-        first_bucket = last[0]["first_bucket"] if last else None
-
-        spark = self.spark
-        width = dt.timedelta(minutes=self.width)
-        late = late_deliveries(batch, self.max_delay, "PULocationID")
-        self._append(late, "late", batch_id)
-
-        good = on_time(batch, self.max_delay)
-        firsts = (good.groupBy("event_id")
-                  .agg(F.min_by(F.struct("feed_offset", "request_datetime", "PULocationID", "hvfhs_license_num"),
-                                F.col("feed_offset")).alias("_r"))
-                  .select("event_id", "_r.*").withColumn("request_date", F.to_date("request_datetime")))
-        span = good.agg(F.max("request_datetime").alias("m"), F.min(F.to_date("request_datetime")).alias("d0"),
-                        F.max(F.to_date("request_datetime")).alias("d1")).first()
-        # Redeliveries repeat the request time, so only the batch's request dates can hold them.
-        landed = (self._read("events", self.EVENTS)
-                  .where(F.col("request_date").between(F.lit(span["d0"]), F.lit(span["d1"])) & (F.col("batch_id") != batch_id))
-                  .select("event_id", "request_date"))
-        fresh = firsts.join(landed, ["event_id", "request_date"], "left_anti").persist()
-        self._append(fresh.drop("request_date").withColumn("request_date", F.to_date("request_datetime")),
-                     "events", batch_id, "request_date")
-
-        mx = span["m"]
-        if mx is not None and (frontier is None or mx > frontier):
-            frontier = mx
-        closed_new = None
-        if frontier is not None:
-            edge = frontier - dt.timedelta(minutes=self.max_delay)
-            closed_new = edge.replace(second=0, microsecond=0) - dt.timedelta(minutes=edge.minute % self.width)
-        if closed_prev is None and closed_new is not None:
-            lo = None
-        else:
-            lo = closed_prev
-        if closed_new is not None and (closed_prev is None or closed_new > closed_prev):
-            first_bucket = self._close(lo, closed_new, first_bucket, batch_id)
-            closed_prev = closed_new
-        fresh.unpersist()
-        row = [(batch_id, frontier, closed_prev, first_bucket)]
-        spark.createDataFrame(row, self.PROGRESS).write.mode("append").parquet(self.path("progress"))
-
-    def _close(self, lo, hi, first_bucket, batch_id: int):
-        """Count, zero-fill, forecast, audit and monitor the buckets in ``[lo, hi)`` (``lo`` None: all before)."""
-        spark = self.spark
-        width = dt.timedelta(minutes=self.width)
-        ev = self._read("events", self.EVENTS)
-        if lo is not None:
-            ev = ev.where((F.col("request_date") >= F.lit(lo.date())) & (F.col("request_datetime") >= ts_literal(lo)))
-        ev = ev.where((F.col("request_date") <= F.lit(hi.date())) & (F.col("request_datetime") < ts_literal(hi)))
-        counts = (ev.groupBy("PULocationID", floor_to_bucket("request_datetime", self.width).alias("bucket"))
-                  .agg(F.count(F.lit(1)).cast("long").alias("demand"))).persist()
-        if first_bucket is None:
-            fb = counts.agg(F.min("bucket").alias("b")).first()["b"]
-            if fb is None:
-                counts.unpersist()
-                return None
-            first_bucket = fb
-            lo = fb
-        # Known zones: first closed bucket with an event.
-        new_zones = counts.groupBy("PULocationID").agg(F.min("bucket").alias("known_from"))
-        known_old = self._read("zones", self.ZONES).where(F.col("batch_id") != batch_id).select("PULocationID", "known_from")
-        add = new_zones.join(known_old.select("PULocationID"), "PULocationID", "left_anti")
-        self._append(add, "zones", batch_id)
-        known = known_old.unionByName(add)
-        # Zero-filled history for every known zone in each newly closed bucket.
-        n = int((hi - lo) / width)
-        spine = known.select("PULocationID", "known_from", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_i"))
-        spine = spine.select("PULocationID", (ts_literal(lo) + F.make_dt_interval(
-            F.lit(0), F.lit(0), F.col("_i") * self.width)).alias("bucket"), "known_from")
-        spine = spine.where(F.col("bucket") >= F.col("known_from")).drop("known_from")
-        hist_new = (spine.join(counts, ["PULocationID", "bucket"], "left")
-                    .select("PULocationID", "bucket", F.coalesce("demand", F.lit(0)).cast("long").alias("demand")))
-        self._append(hist_new.withColumn("day", F.to_date("bucket")), "history", batch_id, "day")
-        counts.unpersist()
-        hist_new = (self._read("history", self.HISTORY)
-                    .where(F.col("day").between(F.lit(lo.date()), F.lit(hi.date())) & (F.col("batch_id") == batch_id))
-                    .drop("batch_id", "day"))
-        # Forecast for target b + width from buckets b - 3 width .. b (missing buckets count 0).
-        tail_from = lo - width * (MA_WINDOW - 1)
-        hist = self._read("history", self.HISTORY).where(
-            F.col("day").between(F.lit(tail_from.date()), F.lit(hi.date()))
-            & (F.col("bucket") >= ts_literal(tail_from)) & (F.col("bucket") < ts_literal(hi))).drop("batch_id", "day")
-        # History is dense per zone from the bucket it became known, so the previous rows of a
-        # zone are exactly its previous buckets; absent earlier buckets count 0.
-        w = Window.partitionBy("PULocationID").orderBy("bucket").rowsBetween(-(MA_WINDOW - 1), 0)
-        fc = (hist.select("PULocationID", "bucket", F.sum("demand").over(w).alias("_s"))
-              .where(F.col("bucket") >= ts_literal(lo))
-              .select("PULocationID", (F.col("bucket") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(self.width)))
-                      .alias("target"), F.col("bucket").alias("made_after"),
-                      (F.col("_s").cast("double") / F.lit(float(MA_WINDOW))).alias("forecast")))
-        self._append(fc.withColumn("day", F.to_date("target")), "forecasts", batch_id, "day")
-        # Audit forecasts whose target closed now.
-        due = self._read("forecasts", self.FORECASTS).where(
-            F.col("day").between(F.lit(lo.date()), F.lit(hi.date()))
-            & (F.col("target") >= ts_literal(lo)) & (F.col("target") < ts_literal(hi))).drop("batch_id", "day")
-        actual = hist_new.select("PULocationID", F.col("bucket").alias("target"), "demand")
-        matched = due.join(actual, ["PULocationID", "target"], "left")
-        p = F.greatest(F.col("forecast"), F.lit(0.0))
-        err = p - F.coalesce(F.col("demand"), F.lit(0)).cast("double")
-        audit = matched.select(
-            F.col("target").alias("prediction_timestamp"), F.col("PULocationID").cast("long").alias("zone"),
-            round_half_up(p, 2).alias("predicted_demand"),
-            F.coalesce(F.col("demand"), F.lit(0)).cast("long").alias("actual_demand"),
-            round_half_up(err, 2).alias("error"), round_half_up(F.abs(err), 2).alias("absolute_error"),
-            F.lit(SERVICE_VERSION).alias("model_version"))
-        self._append(audit.withColumn("day", F.to_date("prediction_timestamp")), "audit", batch_id, "day")
-        self._monitor(lo, hi, batch_id)
-        return first_bucket
-
-    def _monitor(self, lo, hi, batch_id: int) -> None:
-        """Per-timestamp MAE, rolling MAE over 96 timestamps and alert runs for the new timestamps."""
-        a = self._read("audit", self.AUDIT).where(F.col("day").between(F.lit(lo.date()), F.lit(hi.date())))
-        new = (a.where((F.col("prediction_timestamp") >= ts_literal(lo)) & (F.col("prediction_timestamp") < ts_literal(hi)))
-               .groupBy("prediction_timestamp")
-               .agg(F.avg(F.abs(F.col("predicted_demand") - F.col("actual_demand").cast("double"))).alias("mae")))
-        old = self._read("monitor", self.MONITOR).where(F.col("batch_id") != batch_id).drop("batch_id")
-        # The series has one row per bucket, so its last 95 rows lie within the two days before ``lo``.
-        recent = old.where(F.col("day") >= F.lit((lo - dt.timedelta(days=2)).date()))
-        tail = (recent.orderBy(F.col("prediction_timestamp").desc()).limit(ROLL_WINDOW - 1)
-                .select("prediction_timestamp", "mae", "run_length"))
-        base_days = F.col("day").between(F.lit(dt.date.fromisoformat(BASELINE[0])),
-                                         F.lit(dt.date.fromisoformat(BASELINE[1])))
-        limit_row = (old.where(base_days & (F.col("prediction_timestamp") >= ts_literal(BASELINE[0]))
-                               & (F.col("prediction_timestamp") < ts_literal(BASELINE[1])))
-                     .select("prediction_timestamp", "mae")
-                     .unionByName(new.where((F.col("prediction_timestamp") >= ts_literal(BASELINE[0]))
-                                            & (F.col("prediction_timestamp") < ts_literal(BASELINE[1]))))
-                     .agg(F.median("mae").alias("m")).first())
-        limit = None if limit_row["m"] is None else limit_row["m"] * (1.0 + LIMIT_PCT)
-        prev_run = tail.orderBy(F.col("prediction_timestamp").desc()).limit(1).collect()
-        prev_len = prev_run[0]["run_length"] if prev_run else 0
-        series = tail.select("prediction_timestamp", "mae", F.lit(True).alias("_old")).unionByName(
-            new.select("prediction_timestamp", "mae", F.lit(False).alias("_old")))
-        w = Window.orderBy("prediction_timestamp")
-        frame = w.rowsBetween(-(ROLL_WINDOW - 1), 0)
-        enough = F.count(F.lit(1)).over(frame) >= ROLL_MIN
-        s = series.withColumn("rolling_mae", F.when(enough, F.avg("mae").over(frame))).where(~F.col("_old"))
-        exceeded = F.coalesce((F.col("rolling_mae") > F.lit(limit)), F.lit(False)) \
-            & (F.col("prediction_timestamp") >= ts_literal(ALERT_FROM))
-        s = s.withColumn("_x", exceeded).withColumn("_i", F.row_number().over(w))
-        last_break = F.max(F.when(~F.col("_x"), F.col("_i"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
-        run_len = F.when(F.col("_x"), F.when(last_break.isNull(), F.col("_i") + F.lit(prev_len))
-                         .otherwise(F.col("_i") - last_break)).otherwise(F.lit(0))
-        s = s.withColumn("run_length", run_len.cast("int"))
-        out = s.select("prediction_timestamp", "mae", "rolling_mae", "run_length",
-                       (F.col("run_length") >= ALERT_RUN).alias("alert"))
-        self._append(out.withColumn("day", F.to_date("prediction_timestamp")), "monitor", batch_id, "day")
-        self._alert(lo, hi, batch_id)
-
-    def _alert(self, lo, hi, batch_id: int) -> None:
-        """Store the alerts of the new timestamps, by the rule for logged forecasts.
-
-        The rule looks at the whole series since the baseline, which has one row per bucket.
-        """
-        series = (self._read("monitor", self.MONITOR).where(F.col("day") >= F.lit(BASELINE[0]).cast("date"))
-                  .select(F.lit(SERVICE_VERSION).alias(mon.VERSION), mon.TS, F.col("mae").alias("mean_abs_error")))
+        rows.write.mode("overwrite").parquet(os.path.join(self._path(name), f"batch_id={batch_id}"))
+
+    def _drain(self, stream: DataFrame, name: str, process) -> None:
+        _run(stream.writeStream.option("checkpointLocation", self._path(f"_{name}")).foreachBatch(process).trigger(availableNow=True).start())
+
+    def _feed(self) -> DataFrame:
+        return read_feed(self.spark, self.source, self.max_files)
+
+    # Streams; each continues where its checkpoint ends.
+    def follow_history(self) -> DataFrame:
+        """Count, forecast and audit every bucket that has closed by now."""
+        provider = self.spark.conf.get(STATE_STORE)
+        self.spark.conf.set(STATE_STORE, ROCKS_DB)  # stateful processors need it; a query keeps the store it began with
+        try:
+            run_to_table(closed_history(self._feed()), self._path("history"), self._path("_history"), partition="day")
+        finally:
+            self.spark.conf.set(STATE_STORE, provider)
+        return self.history()
+
+    def follow_late(self) -> DataFrame:
+        run_to_table(late_deliveries(self._feed(), MAX_DELAY_MINUTES, "PULocationID"), self._path("late"), self._path("_late"))
+        return self._read("late", self.LATE)
+
+    def follow_events(self) -> DataFrame:
+        """Land unique on-time events, each as its first delivery had it."""
+        self._drain(on_time(self._feed()), "events", self.land_events)
+        return self.events()
+
+    def follow_errors(self) -> DataFrame:
+        """Watch the errors of the stored history and raise alerts."""
+        if read_if_exists(lambda: self.spark.read.schema(HISTORY).parquet(self._path("history"))) is not None:
+            self._drain(self.spark.readStream.schema(HISTORY).parquet(self._path("history")), "errors", self.watch_errors)
+        return self.monitor()
+
+    def land_events(self, batch: DataFrame, batch_id: int) -> None:
+        rest = ("feed_offset", "request_datetime", "PULocationID", "hvfhs_license_num")
+        firsts = batch.groupBy("event_id").agg(F.min_by(F.struct(*rest), "feed_offset").alias("_first")).select("event_id", "_first.*")
+        landed = self._read("events", self.EVENTS + ", batch_id bigint").where(F.col("batch_id") != batch_id)
+        # Deliveries of an event repeat its request time, which keeps the search to the batch's own times.
+        span = batch.agg(F.min("request_datetime").alias("first"), F.max("request_datetime").alias("last")).first()
+        landed = landed.where(F.col("request_datetime").between(F.lit(span["first"]), F.lit(span["last"])))
+        self._store(firsts.join(landed.select("event_id"), "event_id", "left_anti"), "events", batch_id)
+
+    def watch_errors(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the mean error of each new timestamp, and the alerts that the rule for logged forecasts gives them."""
+        errors = audit_of(batch).groupBy(mon.TS).agg(F.avg(F.abs(F.col("predicted_demand") - F.col("actual_demand"))).alias("mae"))
+        self._store(errors, "errors", batch_id)
+        # One row per bucket since the baseline, whatever the number of requests.
+        stored = self._read("errors", self.ERRORS + ", batch_id bigint").where(F.col(mon.TS) >= ts_literal(BASELINE[0]))
+        series = stored.select(F.lit(SERVICE_VERSION).alias(mon.VERSION), mon.TS, F.col("mae").alias("mean_abs_error"))
         live = series.where(F.col(mon.TS) >= ts_literal(ALERT_FROM))
         rolling = live.select(mon.VERSION, mon.TS, mon.trailing_errors(ROLL_WINDOW, ROLL_MIN)["mae"].alias("rolling_mae"))
         alerts = mon.sustained_degradation(rolling, mon.control_limit(series, *BASELINE))
-        self._append(alerts.where((F.col(mon.TS) >= ts_literal(lo)) & (F.col(mon.TS) < ts_literal(hi)))
-                     .select(mon.TS, "rolling_mae", "run_position"), "alerts", batch_id)
+        new = stored.where(F.col("batch_id") == batch_id).select(mon.TS)
+        self._store(alerts.join(new, mon.TS, "left_semi").select(mon.TS, "rolling_mae", "run_position"), "alerts", batch_id)
+
+    # Tables
+    def history(self) -> DataFrame:
+        return self._read("history", HISTORY)
+
+    def events(self) -> DataFrame:
+        return self._read("events", self.EVENTS)
 
-    # result tables
     def alerts(self) -> DataFrame:
         """Alerts as they were raised, with the time of the first one."""
-        rows = self._read("alerts", self.ALERTS).drop("batch_id")
+        rows = self._read("alerts", self.ALERTS)
         return rows.withColumn("first_alert", F.lit(rows.agg(F.min(mon.TS)).first()[0]).cast("timestamp_ntz"))
 
+    def monitor(self) -> DataFrame:
+        """Each timestamp's error, its mean over a day, and whether it has been high four times in a row since alerts began."""
+        errors = self._read("errors", self.ERRORS)
+        in_baseline = (F.col(mon.TS) >= ts_literal(BASELINE[0])) & (F.col(mon.TS) < ts_literal(BASELINE[1]))
+        limit = errors.where(in_baseline).agg((F.median("mae") * (1 + LIMIT_PCT)).alias("limit"))
+        order = Window.orderBy(mon.TS)
+        day = order.rowsBetween(1 - ROLL_WINDOW, 0)
+        rolling = errors.select("*", F.when(F.count(F.lit(1)).over(day) >= ROLL_MIN, F.avg("mae").over(day)).alias("rolling_mae"))
+        high = rolling.where(F.col(mon.TS) >= ts_literal(ALERT_FROM)).join(F.broadcast(limit)).withColumn(
+            "high", F.coalesce(F.col("rolling_mae") > F.col("limit"), F.lit(False)).cast("int"))
+        run = order.rowsBetween(1 - ALERT_RUN, 0)
+        return high.select(mon.TS, "mae", "rolling_mae", (F.sum("high").over(run) == ALERT_RUN).alias("alert"))
+
     def restated_audit(self) -> DataFrame:
         """The audit rows judged against all requests known by now, late ones included.
 
-        The audit table keeps the figures of the time when each bucket closed.
+        The history keeps the figures of the time when each bucket closed.
         """
-        known = self._read("events", self.EVENTS).select("event_id", "request_datetime", "PULocationID").unionByName(
-            self._read("late", self.LATE).select("event_id", "request_datetime", "PULocationID"))
-        actual = known.groupBy(F.col("PULocationID").cast("long").alias("zone"),
-                               floor_to_bucket("request_datetime", self.width).alias(mon.TS)).agg(
+        columns = ("event_id", "request_datetime", "PULocationID")
+        known = self.events().select(*columns).unionByName(self._read("late", self.LATE).select(*columns))
+        actual = known.groupBy(F.col("PULocationID").cast("long").alias("zone"), floor_to_bucket("request_datetime", BUCKET_MINUTES).alias(mon.TS)).agg(
             F.countDistinct("event_id").alias("_actual"))
         restated = F.coalesce(F.col("_actual"), F.lit(0)).cast("long")
         error = F.col("predicted_demand") - restated.cast("double")
-        return self._read("audit", self.AUDIT).join(actual, ["zone", mon.TS], "left").select(
+        return audit_of(self.history()).join(actual, ["zone", mon.TS], "left").select(
             mon.TS, "zone", "predicted_demand", F.col("actual_demand").alias("actual_at_close"), restated.alias("actual_restated"),
             round_half_up(error, 2).alias("error"), round_half_up(F.abs(error), 2).alias("absolute_error"))
 
-    def counts(self) -> DataFrame:
-        return self._read("history", self.HISTORY).where(F.col("demand") > 0).select(
-            "PULocationID", F.col("bucket").alias("window_start"), "demand")
-
-    def dedup(self) -> DataFrame:
-        return self._read("events", self.EVENTS).select("event_id", "feed_offset", "request_datetime",
-                                                        "PULocationID", "hvfhs_license_num")
-
 
-def run_service(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
-                timeout: int | None = None) -> FeedService:
-    """Drain the feed at ``source`` through the service whose state lives under ``root``."""
-    svc = FeedService(spark, root)
-    q = (read_feed(spark, source, max_files_per_trigger).writeStream
-         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
-         .foreachBatch(svc.process).trigger(availableNow=True).start())
-    _run(q, timeout)
-    return svc
+def run_service(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> FeedService:
+    """Bring every table of the service whose state lives under ``root`` up to date with the feed at ``source``."""
+    service = FeedService(spark, root, source, max_files_per_trigger)
+    for follow in (service.follow_late, service.follow_events, service.follow_history, service.follow_errors):
+        follow()
+    return service
 
 
 def _service(spark: SparkSession, data_dir: str) -> FeedService:
-    return run_service(spark, table_source(data_dir), new_run_dir(spark, "feed_service"))
+    return FeedService(spark, new_run_dir(spark, "feed_service"), table_source(data_dir))
 
 
 def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _service(spark, data_dir).dedup()
+    return _service(spark, data_dir).follow_events()
 
 
 def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    svc = _service(spark, data_dir)
-    return svc._read("forecasts", svc.FORECASTS).select("PULocationID", "target", "made_after", "forecast")
+    return forecasts_of(_service(spark, data_dir).follow_history())
 
 
 def stream_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    svc = _service(spark, data_dir)
-    return svc._read("audit", svc.AUDIT).drop("batch_id", "day")
+    return audit_of(_service(spark, data_dir).follow_history())
 
 
 def restate_late_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed audit log with errors against complete demand, stored once the late requests are in."""
-    return cut_lineage(_service(spark, data_dir).restated_audit(), spark, "restated_audit")
+    service = _service(spark, data_dir)
+    for follow in (service.follow_late, service.follow_events, service.follow_history):
+        follow()
+    return cut_lineage(service.restated_audit(), spark, "restated_audit")
 
 
 def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    svc = _service(spark, data_dir)
-    return (svc._read("monitor", svc.MONITOR).where(F.col("prediction_timestamp") >= ts_literal(ALERT_FROM))
-            .select("prediction_timestamp", "mae", "rolling_mae", "alert"))
+    service = _service(spark, data_dir)
+    service.follow_history()
+    return service.follow_errors()
 
 
 def stream_forecast_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole service and report what each of its tables holds."""
-    svc = _service(spark, data_dir)
-    parts = [
-        ("events", svc._read("events", svc.EVENTS)), ("late", svc._read("late", "feed_offset bigint")),
-        ("history", svc._read("history", svc.HISTORY)), ("forecasts", svc._read("forecasts", svc.FORECASTS)),
-        ("audit", svc._read("audit", svc.AUDIT)), ("monitor", svc._read("monitor", svc.MONITOR)),
-        ("alerts", svc._read("monitor", svc.MONITOR).where(F.col("alert"))),
-    ]
-    out = None
-    for name, df in parts:
-        d = df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("table"), "rows")
-        out = d if out is None else out.unionByName(d)
-    return out
+    service = run_service(spark, table_source(data_dir), new_run_dir(spark, "feed_service"))
+    tables = {"events": service.events(), "late": service._read("late", service.LATE), "history": service.history(),
+              "forecasts": forecasts_of(service.history()), "audit": audit_of(service.history()), "monitor": service.monitor(), "alerts": service.alerts()}
+    counts = [rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows") for name, rows in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # -- expected results in SQL (DuckDB): final results of the feed queries ----------------------------

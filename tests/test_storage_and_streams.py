@@ -109,33 +109,29 @@ def test_stream_counts_equal_closing_rule_across_batches(spark):
                    (8, dt.datetime(2025, 1, 31, 23, 15), 1), (8, dt.datetime(2025, 2, 1, 0, 30), 1)]
 
 
+def _tables(service):
+    tables = {"events": service.events(), "history": service.history(), "audit": feed.audit_of(service.history()), "monitor": service.monitor(),
+              "alerts": service.alerts()}
+    return {name: sorted(map(str, table.collect())) for name, table in tables.items()}
+
+
 def test_service_restart_matches_single_run(spark):
     rows = _feed_rows()
-    src1 = _land(spark, rows, 1)
-    one = feed.run_service(spark, src1, os.path.join(scratch(), "svc"))
+    one = feed.run_service(spark, _land(spark, rows, 1), os.path.join(scratch(), "svc"))
     # Same feed in several files; stop after part of it, then restart on the same state.
-    src = os.path.join(scratch(), "feed")
-    root = os.path.join(scratch(), "svc")
+    src, root = os.path.join(scratch(), "feed"), os.path.join(scratch(), "svc")
     spark.createDataFrame(rows[:4], FEED_SCHEMA).coalesce(1).write.parquet(src)
     feed.run_service(spark, src, root, 1)
     spark.createDataFrame(rows[4:], FEED_SCHEMA).coalesce(1).write.mode("append").parquet(src)
     two = feed.run_service(spark, src, root, 1)
-
-    def table(svc, name, schema, cols):
-        return sorted(tuple(r) for r in svc._read(name, schema).select(*cols).collect())
-
-    for name, schema, cols in [("forecasts", one.FORECASTS, ["PULocationID", "target", "made_after", "forecast"]),
-                               ("audit", one.AUDIT, ["prediction_timestamp", "zone", "predicted_demand", "actual_demand"]),
-                               ("history", one.HISTORY, ["PULocationID", "bucket", "demand"])]:
-        assert table(one, name, schema, cols) == table(two, name, schema, cols), name
-    assert sorted(r.event_id for r in two.dedup().collect()) == ["e1", "e2", "e3", "e6", "e7", "e8"]
-    hist = {(r.PULocationID, r.bucket): r.demand for r in two._read("history", two.HISTORY).collect()}
-    assert hist[(7, dt.datetime(2025, 1, 31, 23, 30))] == 0        # silent bucket zero-filled
-    assert (8, dt.datetime(2025, 1, 31, 23, 0)) not in hist          # zone 8 not yet known then
-    fc = {(r.PULocationID, r.target): r.forecast for r in two._read("forecasts", two.FORECASTS).collect()}
-    assert fc[(7, dt.datetime(2025, 2, 1, 0, 0))] == 2 / 4  # buckets 23:00 to 23:45 hold 2, 0, 0, 0
-    late = two._read("late", "feed_offset bigint").collect()
-    assert [r.feed_offset for r in late] == [4]
+    assert _tables(one) == _tables(two)
+    assert sorted(r.event_id for r in two.events().collect()) == ["e1", "e2", "e3", "e6", "e7", "e8"]
+    history = {(r.PULocationID, r.bucket): r for r in two.history().collect()}
+    assert history[7, dt.datetime(2025, 1, 31, 23, 30)].demand == 0    # silent bucket zero-filled
+    assert (8, dt.datetime(2025, 1, 31, 23, 0)) not in history           # zone 8 not yet known then
+    assert history[7, dt.datetime(2025, 2, 1, 0, 0)].expected == 2 / 4  # buckets 23:00 to 23:45 hold 2, 0, 0, 0
+    assert history[7, dt.datetime(2025, 1, 31, 23, 0)].expected is None
+    assert [r.feed_offset for r in two._read("late", two.LATE).collect()] == [4]
 
 
 def test_late_rows_cover_the_rest_of_the_feed(spark):
@@ -167,36 +163,14 @@ def test_stream_counts_restart_adds_no_duplicate(spark):
     assert rows_of(os.path.join(out, "c")) == rows_of(os.path.join(single, "c"))
 
 
-def test_replayed_batches_equal_a_clean_run(spark, monkeypatch):
-    """A batch that fails after any of its writes leaves nothing behind once it is replayed."""
+def test_replayed_batches_add_nothing(spark):
+    """A batch that failed after its writes is processed again under its number."""
     rows = _feed_rows()
-    first, second = (spark.createDataFrame(part, FEED_SCHEMA) for part in (rows[:4], rows[4:]))
-    names = ["late", "events", "zones", "history", "forecasts", "audit", "monitor", "alerts"]
-
-    def tables(service):
-        columns = {"late": "feed_offset long", "events": service.EVENTS, "zones": service.ZONES, "history": service.HISTORY,
-                   "forecasts": service.FORECASTS, "audit": service.AUDIT, "monitor": service.MONITOR,
-                   "alerts": service.ALERTS}
-        return {name: sorted(map(str, service._read(name, columns[name]).collect())) for name in names}
-
-    clean = feed.FeedService(spark, os.path.join(scratch(), "svc"))
-    clean.process(first, 0)
-    clean.process(second, 1)
-    expected, write = tables(clean), feed.FeedService._append
-    service = feed.FeedService(spark, os.path.join(scratch(), "svc"))
-    service.process(first, 0)
-    for failing in names:
-        def fail_after(self, df, name, *args, failing=failing):
-            write(self, df, name, *args)
-            if name == failing:
-                raise OSError("made-up fault")
-
-        monkeypatch.setattr(feed.FeedService, "_append", fail_after)
-        with pytest.raises(OSError):
-            service.process(second, 1)
-    monkeypatch.setattr(feed.FeedService, "_append", write)
-    service.process(second, 1)
-    assert tables(service) == expected
+    service = feed.run_service(spark, _land(spark, rows, 1), os.path.join(scratch(), "svc"))
+    expected = _tables(service)
+    service.land_events(feed.on_time(spark.createDataFrame(rows, FEED_SCHEMA)), 0)
+    service.watch_errors(service.history(), 0)
+    assert _tables(service) == expected
 
 
 def test_damaged_tables_are_reported(spark):
