@@ -17,7 +17,7 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 import regex
@@ -25,31 +25,34 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.text_arrays import chunks
+from gridcast.llm.text_arrays import CHUNK_BYTES, chunks
 from gridcast.sources.tables import read_table
 
 #: The split that byte-level BPE tokenizers of this kind share.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 CONTRACTION = regex.compile("'(?:s|t|re|ve|m|ll|d)")
-#: Distinct pieces remembered by a worker before it starts afresh.
-MEMORY = 1_000_000
+#: Bytes of remembered pieces after which a worker starts afresh, and those that each takes besides its text and token ends.
+MEMORY = 50_000_000
+OVERHEAD = 200
 
 
-def _inner_ends(piece: str, n_bytes: list[int]) -> list[tuple[int, int]]:
-    """``(characters, tokens)`` of a piece's prefixes that end with a token, from its tokens' bytes, without the whole piece.
+def _inner_ends(piece: str, n_bytes: list[int]) -> tuple[int, ...]:
+    """Characters and tokens in turn of a piece's prefixes that end with a token, from its tokens' bytes, without the whole piece.
 
     A token that ends inside a character ends no prefix.  Left out are cuts after which
     the prefix would be split into other pieces: inside a contraction and after a word's leading space.
     """
     if CONTRACTION.fullmatch(piece):
-        return []
+        return ()
     ends = list(accumulate(n_bytes[:-1]))
     if piece.isascii():
         found = [(end, n) for n, end in enumerate(ends, 1)]
     else:
         characters = {end: n for n, end in enumerate(accumulate(len(c.encode()) for c in piece), 1)}
         found = [(characters[end], n) for n, end in enumerate(ends, 1) if end in characters]
-    return found[1:] if found and found[0][0] == 1 and piece[0] == " " and not piece.isspace() else found
+    if found and found[0][0] == 1 and piece[0] == " " and not piece.isspace():
+        found = found[1:]
+    return tuple(chain.from_iterable(found))
 
 
 class PrefixCounter:
@@ -69,8 +72,9 @@ class PrefixCounter:
         #: Bytes of each token, whose name has one character for each.
         self.n_bytes = {number: len(name) for name, number in self.tokenizer.get_vocab().items()}
         self.known: dict[str, int] = {}
-        #: Where the tokens of longer pieces end before the last one: characters and tokens.
-        self.inner: dict[str, list[tuple[int, int]]] = {}
+        #: Where the tokens of longer pieces end before the last one: characters and tokens in turn.
+        self.inner: dict[str, tuple[int, ...]] = {}
+        self.remembered = 0
 
     def _learn(self, pieces: set[str]) -> None:
         """Token counts of new pieces; -1 where the piece has characters so new that libraries split them differently."""
@@ -78,6 +82,7 @@ class PrefixCounter:
         for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             strange = not piece.isascii() and any(unicodedata.category(c) == "Cn" for c in piece)
             self.known[piece] = -1 if strange else len(encoding)
+            self.remembered += OVERHEAD + len(piece) + 16 * len(encoding)
             if len(encoding) > 1 and not strange:
                 self.inner[piece] = _inner_ends(piece, [self.n_bytes[t] for t in encoding.ids])
 
@@ -91,10 +96,10 @@ class PrefixCounter:
                 split.append(PIECES.findall(text))
         needed = set().union(*(p for p in split if p))
         new = needed - self.known.keys()
-        if len(self.known) + len(new) > MEMORY:
+        if new and self.remembered > MEMORY:
             self.known.clear()
             self.inner.clear()
-            new = needed
+            self.remembered, new = 0, needed
         if new:
             self._learn(new)
         out = []
@@ -110,9 +115,9 @@ class PrefixCounter:
         ends, totals, at, total = [], [], 0, 0
         for piece, n in zip(pieces, tokens):
             if n > 1:
-                for end, inside in self.inner[piece]:
-                    ends.append(at + end)
-                    totals.append(total + inside)
+                inner = self.inner[piece]
+                ends += [at + end for end in inner[::2]]
+                totals += [total + inside for inside in inner[1::2]]
             at += len(piece)
             total += n
             ends.append(at)
@@ -143,7 +148,7 @@ def _tables(name: str, budget: int, keep: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(SparkFiles.get(name))
         for batch in batches:
-            for start, end, _, _ in chunks(batch.column(1)):
+            for start, end, _, _ in chunks(batch.column(1), CHUNK_BYTES // 4):
                 part = batch.slice(start, end - start)
                 found = counter.counts([t or "" for t in part.column(1).to_pylist()])
                 none: list[list[int]] = [[]] * len(part)
