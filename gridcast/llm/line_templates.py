@@ -6,19 +6,27 @@ a leaf, a word that enough documents have at the same place is part of the templ
 variable field.  Templates that recur across documents are dropped from all of them.
 
 Leaves that too few documents reach can't hold such a template, so only the other leaves' lines are looked at word by word.
+Copies of a page repeat its own text, which must stay.  So documents count only as far as they differ: each has a few
+sketch values, the smallest of its word groups' fingerprints, which two documents share as often as they share text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm import text_arrays as ta
 from gridcast.llm.mixing import word_count
-from gridcast.llm.similarity_join import similar_documents
 from gridcast.llm.storage import saved
 from gridcast.sources.tables import read_table
 
 WILDCARD = "<*>"
+#: Sketch values of a document.
+SKETCH = 8
 
 
 def _words(line: Column | str) -> Column:
@@ -33,22 +41,58 @@ def _leaf(line: str, leading: int) -> Column:
     return F.xxhash64(word_count(line), F.array_join(F.slice(_words(first), 1, leading), " "))
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text the smallest fingerprint of its three-word groups in each of ``SKETCH`` classes."""
+    for batch in batches:
+        for start, end, data, offsets in ta.chunks(batch.column(1)):
+            groups, first = ta.shingle_sets(data, offsets, 3)
+            filled = np.flatnonzero(np.diff(first))
+            least = np.zeros((end - start, SKETCH), np.uint64)
+            for number in range(SKETCH if len(filled) else 0):
+                own = np.where(groups % np.uint64(SKETCH) == number, groups, np.uint64(2**52))
+                least[filled, number] = np.minimum.reduceat(own, first[filled])
+            sketch = pa.FixedSizeListArray.from_arrays(pa.array((least.ravel() >> np.uint64(22)).astype(np.int32)), SKETCH).cast(pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), sketch], ["id", "sketch"])
+
+
+def _lines(texts: DataFrame, leading: int, min_words: int) -> DataFrame:
+    """Each distinct line with a letter or digit of each document; lines with fewer than ``min_words`` words have no leaf."""
+    lines = texts.select("id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(F.col("line").rlike(r"[\p{L}\p{N}]"))
+    lines = lines.select("id", "line", F.xxhash64("line").alias("line_print"), word_count("line").alias("n_words"))
+    return lines.withColumn("leaf", F.when(F.col("n_words") >= min_words, _leaf("line", leading)))
+
+
+def _different(groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The ``key`` of the groups ``(key, id, needed)`` with enough documents that differ.
+
+    The number of different values per sketch class estimates how many documents would be left without copies.  It must reach
+    ``needed``, and at least half of the documents must differ from the others.
+    """
+    known = groups.join(groups.groupBy("key").agg(F.count(F.lit(1)).alias("n_docs")).where("n_docs > 1"), "key").where("n_docs >= needed")
+    values = known.join(sketches, "id").select("key", "needed", "n_docs", F.posexplode("sketch").alias("class", "value")).distinct()
+    return (values.groupBy("key").agg((F.count(F.lit(1)) / SKETCH).alias("different"), F.min("needed").alias("needed"), F.min("n_docs").alias("n_docs"))
+            .where("round(different) >= needed AND 2 * (different - 1) >= n_docs - 1").select("key", "n_docs"))
+
+
 def line_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10, leading: int = 3,
-                   min_words: int = 3, fixed_percent: int = 70) -> tuple[DataFrame, DataFrame]:
-    """Recurring templates and the lines that have them.
+                   min_words: int = 3, fixed_percent: int = 70, repeated: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Recurring templates and the lines to drop.
+
+    Returns ``(template_id, template, n_docs)`` and ``(id, line_print)``, with a row for each distinct such line of a document.
+    A template has at least ``min_words`` words, of which ``fixed_percent`` % are fixed, and occurs in at
+    least ``min_docs`` different documents.  With ``repeated``, lines that recur unchanged go from one word on: one of up to three words must be in
+    ``min_docs`` different documents, and each further word takes one less, down to two.
 
-    Returns ``(template_id, template, n_docs)`` and ``(id, line_print, template_id)``, with a row for each distinct line of a
-    document.  A template has at least ``min_words`` words, of which ``fixed_percent`` % are fixed, and occurs in at
-    least ``min_docs`` documents.  Null ids, and null and empty texts, have no lines.
+    Copies of a document count as one, and near copies by how much they differ.  Null ids, and null and empty texts, have no lines.
     """
-    lines = (docs.select(F.col(id_col).cast("long").alias("id"), F.explode(F.array_distinct(F.split(F.col(text_col).cast("string"), "\n"))).alias("line"))
-             .where("id IS NOT NULL").where(F.col("line").rlike(rf"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){{{min_words}}}"))
-             .select("id", _leaf("line", leading).alias("leaf"), "line"))
-    busy = lines.select("leaf", "id").distinct().groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf")
-    rows = saved(lines.join(busy, "leaf").withColumn("line_print", F.xxhash64("line")))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL")
+    lines = _lines(texts, leading, min_words)
+    known = saved(lines.drop("line"))
+    sketches = saved(texts.mapInArrow(_sketches, "id long, sketch array<int>").dropDuplicates(["id"]))
+    busy = known.where("leaf IS NOT NULL").groupBy("leaf").agg(F.count_distinct("id").alias("n")).where(F.col("n") >= min_docs).select("leaf")
 
     # Word statistics need each distinct line once, with its number of documents.
-    distinct = rows.groupBy("leaf", "line_print").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("line"))
+    distinct = lines.join(busy, "leaf").groupBy("leaf", "line_print").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("line"))
     placed = saved(distinct.select("leaf", "line_print", "n", F.posexplode(_words("line")).alias("place", "word")))
     fixed = (placed.where(F.col("word") != WILDCARD).groupBy("leaf", "place", "word").agg(F.sum("n").alias("n"))
              .where(F.col("n") >= min_docs).select("leaf", "place", "word", F.lit(True).alias("fixed")))
@@ -57,45 +101,30 @@ def line_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .agg(F.array_sort(F.collect_list(F.struct("place", word.alias("word")))).alias("words"), F.count("fixed").alias("n_fixed"))
               .where(F.col("n_fixed") * 100 >= F.size("words") * fixed_percent)
               .select("line_print", F.array_join("words.word", " ").alias("template"))
-              .withColumn("template_id", F.xxhash64("template")))
-    known = rows.select("id", "line_print").join(shapes, "line_print")
-    templates = (known.groupBy("template_id", "id").agg(F.min("template").alias("template"))
-                 .groupBy("template_id").agg(F.min("template").alias("template"), F.count(F.lit(1)).alias("n_docs"))
-                 .where(F.col("n_docs") >= min_docs))
-    return templates, known.join(templates.select("template_id"), "template_id").select("id", "line_print", "template_id")
-
+              .withColumn("key", F.xxhash64("template")))
+    shapes = saved(shapes)
+    found = known.select("id", "line_print").join(shapes.select("line_print", "key"), "line_print")
+    groups = found.select("key", "id", F.lit(min_docs).alias("needed")).distinct()
+    if repeated:
+        needed = F.greatest(F.lit(2), F.least(F.lit(min_docs), F.lit(min_docs + 3) - F.col("n_words"))).cast("int")
+        letters = known.select(F.col("line_print").alias("key"), "id", needed.alias("needed")).distinct()
+        groups = groups.unionByName(letters)
+        found = found.unionByName(known.select("id", "line_print", F.col("line_print").alias("key")))
+    recurring = saved(_different(groups, sketches))
+    templates = shapes.groupBy("key").agg(F.min("template").alias("template")).join(recurring, "key").select(
+        F.col("key").alias("template_id"), "template", "n_docs")
+    return templates, found.join(recurring, "key").select("id", "line_print").distinct()
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10, short: int = 3) -> DataFrame:
-    """``(id, line_print)`` of lines that recur unchanged, from one word on.
 
-    A line of up to ``short`` words must be in ``min_docs`` documents, and each further word takes one document less, down to
-    two.  Where fewer than ``min_docs`` have it, near copies of a document count once: they share their own text, which must
-    stay.  Lines without a letter, such as numbers and rules, are no boilerplate.
-    """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL")
-    lines = saved(texts.select("id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(F.col("line").rlike(r"\p{L}"))
-                  .select("id", F.xxhash64("line").alias("line_print"), word_count("line").alias("n_words")).distinct())
-    needed = F.greatest(F.lit(2), F.least(F.lit(min_docs), F.lit(min_docs + short) - F.min("n_words")))
-    counts = lines.groupBy("line_print").agg(F.count(F.lit(1)).alias("n"), needed.alias("needed")).where("n >= needed")
-    found = saved(lines.select("id", "line_print").join(counts, "line_print"))
-    few = found.where(F.col("n") < min_docs)
-    near = similar_documents(texts.join(few.select("id").distinct(), "id"), "id", "text", words=3, percent=80).select("id", "component_id").distinct()
-    apart = (few.join(near, "id").groupBy("line_print", "needed").agg(F.countDistinct("component_id").alias("n_apart"))
-             .where("n_apart >= needed").select("line_print"))
-    return found.where(F.col("n") >= min_docs).select("id", "line_print").unionByName(few.join(apart, "line_print").select("id", "line_print"))
-
-
-def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repeated: bool = False, **options) -> DataFrame:
+def drop_template_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` without the lines of recurring templates, and with ``n_lines`` and ``n_dropped``.
 
     Lines are separated by line feeds, and the others keep their order and characters.  Every occurrence of such a line goes, also the
     first.  A null text stays null and has no lines; an empty one has a single empty line.  Documents without an id are
-    kept as they are.  With ``repeated``, lines that recur unchanged go too, also short and rarer ones.  Of rows that repeat an id, each loses the lines found in any of them.  Columns named like a result column are replaced.
+    kept as they are.  Of rows that repeat an id, each loses the lines found in any of them.  Columns named like a result column
+    are replaced; ``options`` are those of :func:`line_templates`.
     """
     _, found = line_templates(docs, id_col, text_col, **options)
-    found = found.select("id", "line_print")
-    if repeated:
-        found = found.unionByName(repeated_lines(docs, id_col, text_col, options.get("min_docs", 10)))
     dropped = found.groupBy("id").agg(F.collect_set("line_print").alias("prints")).select(F.struct("id", "prints").alias("_found"))
     own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     rest = F.struct(F.lit(True), *[F.col(f"`{c}`") for c in own if c != text_col])

@@ -63,11 +63,25 @@ def test_short_and_rare_lines_that_recur_unchanged(documents):
 
 
 def test_odd_rows(documents):
-    rows = [(i, "a b c d\nx") for i in range(12)] + [(50, None), (51, ""), (52, "a b c d"), (53, "a  b c d\n\n"), (54, "long " * 60_000)]
+    own = [" ".join(f"{c}{'n' * i}" for c in "abcdefgh") for i in range(12)]
+    rows = [(i, f"a b c d\n{text}") for i, text in enumerate(own)] + [(50, None), (51, ""), (52, "a b c d"), (53, "a  b c d\n\n"), (54, "long " * 60_000)]
     docs = documents(rows + [(None, "a b c d")]).selectExpr("*", "1 AS n_lines", "2 AS id", "3 AS line")
     got = drop_template_lines(docs)
     assert got.columns == ["doc_id", "text", "lang", "source", "n_chars", "id", "line", "n_lines", "n_dropped"]
     texts = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in got.collect()}
-    assert texts[0] == ("x", 2, 1) and texts[50] == (None, 0, 0) and texts[51] == ("", 1, 0) and texts[52] == ("", 1, 1)
+    assert texts[0] == (own[0], 2, 1) and texts[50] == (None, 0, 0) and texts[51] == ("", 1, 0) and texts[52] == ("", 1, 1)
     assert texts[53] == ("\n", 3, 1) and texts[54][2] == 0 and texts[None] == ("a b c d", 1, 0)
     assert drop_template_lines(documents([])).collect() == []
+
+
+def test_copies_of_a_page_keep_its_text(documents):
+    """Made-up pages: exact and near copies of one page, and pages that share only a footer of three lines."""
+    rng = random.Random(11)
+    prose = lambda n: "\n".join(" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(12)) for _ in range(n))
+    page, other = prose(8), prose(8)
+    near = [other.replace(other.split()[k], "changed") for k in range(0, 90, 2)]
+    footer = "Read more about us here\nContact the authors of this page\nAll rights are reserved by them"
+    rows = [(i, page) for i in range(12)] + [(100 + i, text) for i, text in enumerate(near)]
+    own = {200 + i: prose(6) for i in range(14)}
+    got = {r.doc_id: r.text for r in drop_template_lines(documents(rows + [(i, f"{t}\n{footer}") for i, t in own.items()]), repeated=True).collect()}
+    assert got == dict(rows) | own
