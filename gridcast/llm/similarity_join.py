@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 
 from gridcast.llm import text_arrays as ta
 from gridcast.llm.components import components
-from gridcast.llm.storage import saved
+from gridcast.llm.storage import saved, small_side
 from gridcast.sources.tables import read_table
 
 _U = np.uint64
 #: Partitions in a group; signatures leave out one of them.
 PARTS = 3
+#: Bits of a stored signature.  Unrelated documents that share one by chance are told apart when their texts are compared.
+SIGNATURE_BITS = 44
 #: Text and documents in one comparison block.
 BLOCK_BYTES = 3_000_000
 BLOCK_ROWS = 1_000
@@ -130,7 +132,7 @@ def _signatures_of(words: int, percent: int):
                 signature, row = signatures(element, first, percent)
                 kept = stands[row]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(signature[kept].view(np.int64)), pa.array(ids[start:end][row[kept]])], ["signature", "id"])
+                    [pa.array((signature[kept] >> _U(64 - SIGNATURE_BITS)).view(np.int64)), pa.array(ids[start:end][row[kept]])], ["signature", "id"])
     return run
 
 
@@ -223,7 +225,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                .where("blocks = 1 OR block <> other")
                .select("id", "head", "blocks", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")))
-    links = (members.join(texts, "id")
+    # Most texts share no signature and stay where they are.
+    met_ids = small_side(saved(members.select("id").distinct()))
+    links = (members.join(texts.join(met_ids, "id", "left_semi"), "id")
              .withColumn("bucket", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("head"), F.lit(buckets))))
              .withColumn("large", F.when(F.col("blocks") > 1, F.col("head")))
              .groupBy("bucket", "large", "left", "right").applyInPandas(_links_of(words, percent), "a long, b long"))

@@ -5,6 +5,10 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Most rows of numbers that are sent to every task.
+BROADCAST_ROWS = 1_000_000
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -22,3 +26,11 @@ def saved(df: DataFrame) -> DataFrame:
             folder = tempfile.mkdtemp(prefix="checkpoints-")
         context.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+def small_side(keys: DataFrame) -> DataFrame:
+    """``keys``, a stored table of a few numbers a row, to be joined by broadcast if it has at most ``BROADCAST_ROWS`` rows.
+
+    The other side then stays where it is; beyond that size both sides are shuffled.
+    """
+    return F.broadcast(keys) if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else keys
