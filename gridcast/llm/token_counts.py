@@ -32,7 +32,7 @@ from gridcast.sources.tables import read_table
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 CONTRACTION = regex.compile("'(?:s|t|re|ve|m|ll|d)")
 #: Bytes of remembered pieces after which a worker starts afresh, and those that each takes besides its text and token ends.
-MEMORY = 50_000_000
+MEMORY = 200_000_000
 OVERHEAD = 200
 
 
