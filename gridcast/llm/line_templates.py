@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from gridcast.llm import text_arrays as ta
 from gridcast.llm.mixing import word_count
-from gridcast.llm.storage import saved
+from gridcast.llm.storage import saved, small_side
 from gridcast.sources.tables import read_table
 
 WILDCARD = "<*>"
 #: Sketch values of a document.
-SKETCH = 8
+SKETCH = 6
 
 
 def _words(line: Column | str) -> Column:
@@ -42,17 +42,24 @@ def _leaf(line: str, leading: int) -> Column:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text the smallest fingerprint of its three-word groups in each of ``SKETCH`` classes."""
+    """For each text the smallest fingerprint of its three-word groups in each of ``SKETCH`` orders; a shorter text's words stand for groups."""
+    orders = ta.mixed(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         for start, end, data, offsets in ta.chunks(batch.column(1)):
-            groups, first = ta.shingle_sets(data, offsets, 3)
-            filled = np.flatnonzero(np.diff(first))
-            least = np.zeros((end - start, SKETCH), np.uint64)
+            prints, first = ta.words(data, offsets, ta.BLANK)
+            count = np.diff(first)
+            text = np.repeat(np.arange(end - start), count)
+            groups, short = ta.windows(prints, 3), (count < 3)[text]
+            whole = np.flatnonzero(text[:len(groups)] == text[2:len(groups) + 2])
+            groups = np.concatenate([groups[whole], prints[short]])
+            order = np.argsort(np.concatenate([text[whole], text[short]]), kind="stable")
+            filled, begin = np.unique(np.concatenate([text[whole], text[short]])[order], return_index=True)
+            least = np.zeros((end - start, SKETCH), np.int32)
             for number in range(SKETCH if len(filled) else 0):
-                own = np.where(groups % np.uint64(SKETCH) == number, groups, np.uint64(2**52))
-                least[filled, number] = np.minimum.reduceat(own, first[filled])
-            sketch = pa.FixedSizeListArray.from_arrays(pa.array((least.ravel() >> np.uint64(22)).astype(np.int32)), SKETCH).cast(pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), sketch], ["id", "sketch"])
+                smallest = np.minimum.reduceat(groups[order] * orders[number], begin)
+                least[filled, number] = (ta.mixed(smallest) >> np.uint64(33)).astype(np.int32)
+            values = pa.FixedSizeListArray.from_arrays(pa.array(least.ravel()), SKETCH).cast(pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), values], ["id", "sketch"])
 
 
 def _lines(texts: DataFrame, leading: int, min_words: int) -> DataFrame:
@@ -65,13 +72,13 @@ def _lines(texts: DataFrame, leading: int, min_words: int) -> DataFrame:
 def _different(groups: DataFrame, sketches: DataFrame) -> DataFrame:
     """The ``key`` of the groups ``(key, id, needed)`` with enough documents that differ.
 
-    The number of different values per sketch class estimates how many documents would be left without copies.  It must reach
-    ``needed``, and at least half of the documents must differ from the others.
+    The mean number of different sketch values says how many documents are left if shared text counts once.  It must come near
+    ``needed``, and be above what near copies, which share four fifths of their text, can reach.
     """
     known = groups.join(groups.groupBy("key").agg(F.count(F.lit(1)).alias("n_docs")).where("n_docs > 1"), "key").where("n_docs >= needed")
     values = known.join(sketches, "id").select("key", "needed", "n_docs", F.posexplode("sketch").alias("class", "value")).distinct()
     return (values.groupBy("key").agg((F.count(F.lit(1)) / SKETCH).alias("different"), F.min("needed").alias("needed"), F.min("n_docs").alias("n_docs"))
-            .where("round(different) >= needed AND 2 * (different - 1) >= n_docs - 1").select("key", "n_docs"))
+            .where("4 * (different - 1) >= 3 * (needed - 1) AND 3 * (different - 1) >= n_docs - 1").select("key", "n_docs"))
 
 
 def line_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10, leading: int = 3,
@@ -90,6 +97,7 @@ def line_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = saved(lines.drop("line"))
     sketches = saved(texts.mapInArrow(_sketches, "id long, sketch array<int>").dropDuplicates(["id"]))
     busy = known.where("leaf IS NOT NULL").groupBy("leaf").agg(F.count_distinct("id").alias("n")).where(F.col("n") >= min_docs).select("leaf")
+    busy = small_side(saved(busy))
 
     # Word statistics need each distinct line once, with its number of documents.
     distinct = lines.join(busy, "leaf").groupBy("leaf", "line_print").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("line"))

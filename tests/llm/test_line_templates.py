@@ -27,7 +27,7 @@ def _corpus():
     vocabulary = [f"word{c}" for c in "abcdefghijklmnopqrst"] + ["the"] * 5
     rows = []
     for i in range(150):
-        lines = [" ".join(rng.choices(vocabulary, k=rng.randrange(1, 12))) for _ in range(rng.randrange(6))]
+        lines = [" ".join(rng.choices(vocabulary, k=rng.randrange(1, 12))) for _ in range(rng.randrange(4, 9))]
         if i % 3 == 0:
             lines.insert(rng.randrange(len(lines) + 1), f"Copyright by the owner {rng.choice(['Ann', 'Bob', 'Cy' + 'x' * i])} in {1990 + i} all rights reserved")
         if i % 9 == 0:
