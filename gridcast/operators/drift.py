@@ -1,13 +1,12 @@
 """Feature drift between a reference sample and a current sample.
 
-Samples arrive wide (one column per feature) and are unpivoted to
-``(feature, value)`` so every feature is handled by the same grouped job.
+Both samples are first reduced to one table of how often each value of a feature occurs on either side
+(:func:`value_counts`), so every feature is handled by the same grouped job and later steps cover distinct values, not rows.
 
 * PSI: reference percentiles 0, 10, ..., 100 give the cut points; the outer
   ones become infinite.  Values are binned with a broadcast edge table (one row
   per feature), shares are clipped and renormalised, and the index is summed.
-* KS: both samples are reduced to (feature, value, count) before the running
-  sums, so the sort inside each feature covers distinct values, not rows.
+* KS: running sums of both counts over the values give the two distribution functions.
 
 With ``groups``, samples are compared within each group alone, such as a zone.
 """
@@ -25,73 +24,82 @@ from gridcast.spec import (KS_P_VALUE, KS_STATISTIC, PSI_BINS, PSI_EPSILON, PSI_
 DRIFT_FEATURES = ["lag_1", "lag_96", "rolling_mean_4", "hour", "dayofweek"]
 
 
-def long_values(df: DataFrame, features: list[str], groups: tuple[str, ...] = ()) -> DataFrame:
-    """``(*groups, feature, value)`` rows, NULL and NaN values dropped, values rounded to 9 decimals."""
-    stacked = df.select(*groups, F.explode(F.array(*[
+#: Tells the rows of the current sample from those of the reference in a table that holds both.
+CURRENT = "is_current"
+
+
+def long_values(df: DataFrame, features: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(*keep, feature, value)`` rows, NULL and NaN values dropped, values rounded to 9 decimals."""
+    stacked = df.select(*keep, F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features
-    ])).alias("_s")).select(*groups, "_s.feature", "_s.value")
+    ])).alias("_s")).select(*keep, "_s.feature", "_s.value")
     v = F.col("value")
     return (stacked.where(v.isNotNull() & ~F.isnan(v))
             .withColumn("value", F.round(v, 9)))
 
 
-def _names(reference: DataFrame, features: list[str], groups: tuple[str, ...]) -> DataFrame:
+def both_samples(reference: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows of both samples, told apart by ``is_current``."""
+    return reference.withColumn(CURRENT, F.lit(False)).unionByName(current.withColumn(CURRENT, F.lit(True)))
+
+
+def value_counts(samples: DataFrame, features: list[str] = DRIFT_FEATURES, groups: tuple[str, ...] = ()) -> DataFrame:
+    """How often each value of a feature occurs: ``(*groups, feature, value, n_ref, n_cur)``.
+
+    ``samples`` holds both samples, told apart by ``is_current``.
+    """
+    return (long_values(samples, features, (*groups, CURRENT)).groupBy(*groups, "feature", "value")
+            .agg(F.count_if(~F.col(CURRENT)).alias("n_ref"), F.count_if(CURRENT).alias("n_cur")))
+
+
+def _names(counts: DataFrame, features: list[str], groups: tuple[str, ...]) -> DataFrame:
     """Every feature, for every group of the reference."""
-    each = reference.select(*groups).distinct() if groups else reference.sparkSession.range(1)
+    each = counts.where("n_ref > 0").select(*groups).distinct() if groups else counts.sparkSession.range(1)
     return each.select(*groups, F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
 
 
-def _edges(ref: DataFrame, bins: int, approx_accuracy: int | None, keys: list[str]) -> DataFrame:
-    qs = [i / bins for i in range(bins + 1)]
-    if approx_accuracy is None:
-        pct = F.percentile("value", F.array(*[F.lit(q) for q in qs]))
-    else:
-        pct = F.percentile_approx("value", qs, approx_accuracy)
-    e = ref.groupBy(*keys).agg(pct.alias("_e"), F.count(F.lit(1)).alias("n_ref"))
-    edges = F.array_sort(F.array_distinct(F.transform("_e", lambda x: F.round(x, 9))))
-    e = e.select(*keys, "n_ref", edges.alias("edges"))
+def psi_of_counts(counts: DataFrame, features: list[str] = DRIFT_FEATURES, bins: int = PSI_BINS, epsilon: float = PSI_EPSILON,
+                  groups: tuple[str, ...] = (), percentiles: DataFrame | None = None) -> DataFrame:
+    """Population stability index per feature (of each group), rounded to 4 decimals, from :func:`value_counts`.
+
+    PSI is 0 when either side is empty or the reference yields fewer than two distinct edges.
+    ``percentiles`` gives the edges as ``(*groups, feature, at)`` where they are not to be the exact ones.
+    """
+    keys = [*groups, "feature"]
+    quantiles = [i / bins for i in range(bins + 1)]
+    edges = counts.groupBy(*keys).agg(F.percentile("value", F.array(*[F.lit(q) for q in quantiles]), F.col("n_ref")).alias("at"),
+                                      F.sum("n_ref").alias("all_ref"), F.sum("n_cur").alias("all_cur"))
+    if percentiles is not None:
+        edges = edges.drop("at").join(percentiles, keys)
+    edges = edges.where("all_ref > 0 AND all_cur > 0").withColumn("at", F.array_sort(F.array_distinct(F.transform("at", lambda x: F.round(x, 9)))))
     # Interior cut points only: the first and last edges are replaced by -inf and +inf.
-    cuts = F.when(F.size("edges") >= 2, F.slice("edges", 2, F.greatest(F.size("edges") - 2, F.lit(0))))
-    return e.select(*keys, "n_ref", F.size("edges").alias("n_edges"), cuts.alias("cuts"))
+    edges = edges.where(F.size("at") >= 2).select(*keys, "all_ref", "all_cur", F.slice("at", 2, F.size("at") - 2).alias("cuts"))
+    # Without groups the edge table has one row per feature, so its size is bounded by the feature list.
+    placed = counts.join(edges.select(*keys, "cuts") if groups else F.broadcast(edges.select(*keys, "cuts")), keys)
+    binned = (placed.groupBy(*keys, F.size(F.filter("cuts", lambda cut: cut <= F.col("value"))).alias("bin"))
+              .agg(F.sum("n_ref").alias("in_ref"), F.sum("n_cur").alias("in_cur")))
+    every = edges.select(*keys, "all_ref", "all_cur", F.explode(F.sequence(F.lit(0), F.size("cuts"))).alias("bin"))
+
+    def share(side: str) -> Column:
+        clipped = F.least(F.greatest(F.coalesce(f"in_{side}", F.lit(0)) / F.col(f"all_{side}"), F.lit(epsilon)), F.lit(1.0))
+        return clipped / F.sum(clipped).over(Window.partitionBy(*keys))
+
+    shares = every.join(binned, [*keys, "bin"], "left").select(*keys, share("ref").alias("e"), share("cur").alias("a"))
+    terms = shares.groupBy(*keys).agg(round_half_up(F.sum((F.col("a") - F.col("e")) * F.log(F.col("a") / F.col("e"))), 4).alias("psi"))
+    return _names(counts, features, groups).join(terms, keys, "left").select(*keys, F.coalesce("psi", F.lit(0.0)).alias("psi"))
 
 
 def psi(reference: DataFrame, current: DataFrame, features: list[str] = DRIFT_FEATURES, bins: int = PSI_BINS,
         epsilon: float = PSI_EPSILON, approx_accuracy: int | None = None, groups: tuple[str, ...] = ()) -> DataFrame:
-    """Population stability index per feature (of each group), rounded to 4 decimals.
+    """:func:`psi_of_counts` of two samples.
 
-    PSI is 0 when either side is empty or the reference yields fewer than two distinct edges.
-    ``approx_accuracy`` switches the edges to ``percentile_approx`` for very large references.
+    ``approx_accuracy`` takes the edges from ``percentile_approx``, for references with very many distinct values.
     """
-    keys = [*groups, "feature"]
-    ref = long_values(reference, features, groups)
-    cur = long_values(current, features, groups)
-    edges = _edges(ref, bins, approx_accuracy, keys)
-    # Without groups the edge table has one row per feature, so its size is bounded by the feature list.
-    e = edges if groups else F.broadcast(edges)
-    sides = (ref.withColumn("side", F.lit("e")).unionByName(cur.withColumn("side", F.lit("a"))))
-    binned = sides.join(e, keys).select(
-        *keys, "side",
-        F.size(F.filter("cuts", lambda c: c <= F.col("value"))).alias("bin"))
-    counts = binned.groupBy(*keys, "side", "bin").agg(F.count(F.lit(1)).alias("c"))
-    spine = edges.where(F.col("n_edges") >= 2).select(
-        *keys, F.explode(F.sequence(F.lit(0), F.col("n_edges") - 2)).alias("bin"))
-    spine = spine.select(*keys, "bin", F.explode(F.array(F.lit("e"), F.lit("a"))).alias("side"))
-    full = spine.join(counts, [*keys, "side", "bin"], "left").fillna(0, subset=["c"])
-    tot = Window.partitionBy(*keys, "side")
-    share = F.try_divide(F.col("c"), F.sum("c").over(tot))
-    clipped = full.withColumn("_s", F.least(F.greatest(share, F.lit(epsilon)), F.lit(1.0)))
-    norm = clipped.withColumn("_p", F.col("_s") / F.sum("_s").over(tot)).withColumn(
-        "_n", F.sum("c").over(tot))
-    wide = norm.groupBy(*keys, "bin").agg(
-        F.max(F.when(F.col("side") == "a", F.col("_p"))).alias("a"),
-        F.max(F.when(F.col("side") == "e", F.col("_p"))).alias("e"),
-        F.max(F.when(F.col("side") == "a", F.col("_n"))).alias("na"),
-        F.max(F.when(F.col("side") == "e", F.col("_n"))).alias("ne"))
-    terms = wide.groupBy(*keys).agg(
-        F.sum((F.col("a") - F.col("e")) * F.log(F.col("a") / F.col("e"))).alias("_psi"),
-        F.min("na").alias("na"), F.min("ne").alias("ne"))
-    value = F.when((F.col("na") > 0) & (F.col("ne") > 0), round_half_up(F.col("_psi"), 4)).otherwise(F.lit(0.0))
-    return _names(reference, features, groups).join(terms, keys, "left").select(*keys, F.coalesce(value, F.lit(0.0)).alias("psi"))
+    percentiles = None
+    if approx_accuracy is not None:
+        percentiles = long_values(reference, features, groups).groupBy(*groups, "feature").agg(
+            F.percentile_approx("value", [i / bins for i in range(bins + 1)], approx_accuracy).alias("at"))
+    return psi_of_counts(value_counts(both_samples(reference, current), features, groups), features, bins, epsilon, groups, percentiles)
 
 
 def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
@@ -104,35 +112,35 @@ def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
     return F.when(z < 0.2, F.lit(1.0)).otherwise(p)
 
 
-def ks_test(reference: DataFrame, current: DataFrame, features: list[str] = DRIFT_FEATURES,
-            groups: tuple[str, ...] = ()) -> DataFrame:
-    """Two-sample KS statistic, p-value and drift flag per feature (of each group)."""
+def ks_of_counts(counts: DataFrame, features: list[str] = DRIFT_FEATURES, groups: tuple[str, ...] = ()) -> DataFrame:
+    """Two-sample KS statistic, p-value and drift flag per feature (of each group), from :func:`value_counts`."""
     keys = [*groups, "feature"]
-    ref = long_values(reference, features, groups).withColumn("side", F.lit("r"))
-    cur = long_values(current, features, groups).withColumn("side", F.lit("c"))
-    counts = (ref.unionByName(cur).groupBy(*keys, "value")
-              .agg(F.count(F.when(F.col("side") == "r", 1)).alias("cr"),
-                   F.count(F.when(F.col("side") == "c", 1)).alias("cc")))
     # Running counts per feature come from a range-partitioned prefix sum over distinct values,
     # so a feature with many distinct values is spread over tasks.
-    cum = running_sums(counts, [F.col("value")], ["cr", "cc"], groups=keys)
+    cum = running_sums(counts, [F.col("value")], ["n_ref", "n_cur"], groups=keys)
     # Sample sizes: without groups one row per feature, a bound set by the feature list.
-    sizes = counts.groupBy(*keys).agg(F.sum("cr").alias("n"), F.sum("cc").alias("m"))
+    sizes = counts.groupBy(*keys).agg(F.sum("n_ref").alias("n"), F.sum("n_cur").alias("m"))
     cdf = cum.join(sizes if groups else F.broadcast(sizes), keys).select(
         *keys, "n", "m",
-        F.try_divide(F.col("cum_cr"), F.col("n")).alias("fr"),
-        F.try_divide(F.col("cum_cc"), F.col("m")).alias("fc"))
+        F.try_divide(F.col("cum_n_ref"), F.col("n")).alias("fr"),
+        F.try_divide(F.col("cum_n_cur"), F.col("m")).alias("fc"))
     d = (cdf.groupBy(*keys)
          .agg(F.max(F.abs(F.col("fr") - F.col("fc"))).alias("d"), F.first("n").alias("n"), F.first("m").alias("m")))
     p = ks_p_value(F.col("d"), F.col("n").cast("double"), F.col("m").cast("double"))
     res = d.select(*keys, "d", p.alias("p"))
-    out = _names(reference, features, groups).join(res, keys, "left")
+    out = _names(counts, features, groups).join(res, keys, "left")
     return out.select(*keys, round_half_up(F.col("d"), 4).alias("ks_statistic"),
                       round_half_up(F.col("p"), 6).alias("ks_p_value"),
                       F.coalesce((F.col("p") < KS_P_VALUE) & (F.col("d") > KS_STATISTIC), F.lit(False))
                       .alias("drift_detected"))
 
 
+def ks_test(reference: DataFrame, current: DataFrame, features: list[str] = DRIFT_FEATURES,
+            groups: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`ks_of_counts` of two samples."""
+    return ks_of_counts(value_counts(both_samples(reference, current), features, groups), features, groups)
+
+
 def psi_band() -> Column:
     """How far a feature has moved, by its ``psi``."""
     return (F.when(F.col("psi") >= PSI_SIGNIFICANT, "Significant Drift")

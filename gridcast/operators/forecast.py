@@ -73,7 +73,7 @@ def seasonal_lookup(rows: DataFrame, profile: DataFrame, time_col: str, entity_c
                     spec: GridSpec = DEFAULT_SPEC, floor: bool = True) -> DataFrame:
     """Add ``forecast``: slot mean, else entity mean, else overall mean (floored at 0).
 
-    The overall mean is a single number of the fitted profile and enters as a literal;
+    The overall mean is a single number of the fitted profile and enters as a scalar subquery;
     the two keyed levels are joined (profile sizes depend on entities, not events,
     so adaptive execution may broadcast them).
     """
@@ -82,14 +82,13 @@ def seasonal_lookup(rows: DataFrame, profile: DataFrame, time_col: str, entity_c
         F.col("time_slot_of_day").alias("_ps"), F.col("mean_demand").alias("_slot_mean"))
     zone = profile.where(F.col("level") == "zone").select(
         F.col(spec.entity).alias("_ze"), F.col("mean_demand").alias("_zone_mean"))
-    overall_row = profile.where(F.col("level") == "overall").select("mean_demand").first()
-    overall = None if overall_row is None else overall_row["mean_demand"]
+    overall = profile.where(F.col("level") == "overall").select(F.max("mean_demand")).scalar()
     r = rows.withColumn("_d", F.weekday(time_col).cast("int")).withColumn(
         "_s", slot_of_day(time_col, spec.bucket_minutes))
     r = r.join(slot, (F.col(entity_col) == F.col("_pe")) & (F.col("_d") == F.col("_pd"))
                & (F.col("_s") == F.col("_ps")), "left")
     r = r.join(zone, F.col(entity_col) == F.col("_ze"), "left")
-    f = F.coalesce(F.col("_slot_mean"), F.col("_zone_mean"), F.lit(overall).cast("double"))
+    f = F.coalesce(F.col("_slot_mean"), F.col("_zone_mean"), overall)
     if floor:
         f = F.when(f.isNull(), f).otherwise(F.greatest(f, F.lit(0.0)))
     return r.withColumn("forecast", f).drop("_d", "_s", "_pe", "_pd", "_ps", "_slot_mean", "_ze", "_zone_mean")

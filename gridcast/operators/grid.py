@@ -7,14 +7,14 @@ nothing did.  Lags count rows, so features need the dense form.
 Scale notes: events are read with only the three columns needed, the time bound
 is pushed into the Parquet scan, and the distinct count is planned by Spark as a
 partial aggregation on (entity, bucket, id) followed by a count per
-(entity, bucket), so a hot entity spreads over all of its buckets.  The spine is
-produced by exploding one bucket sequence per entity (no join of two tables),
-and its size is entities x buckets, independent of event volume.
+(entity, bucket), so a hot entity spreads over all of its buckets.  Gaps are filled
+between one count and the next, so events are read once and no list of buckets is joined.  The
+grid's size is entities x buckets, independent of event volume.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import as_datetime, floor_to_bucket, ts_literal
@@ -42,41 +42,36 @@ def bucket_counts(events: DataFrame, spec: GridSpec = DEFAULT_SPEC, time_col: st
             .agg(F.countDistinct(id_col).cast("long").alias(spec.value)))
 
 
-def bucket_spine(entities: DataFrame, start, end, spec: GridSpec = DEFAULT_SPEC) -> DataFrame:
-    """Every bucket start in ``[start, end)`` for every row of ``entities``."""
-    s = as_datetime(start)
-    e = as_datetime(end)
-    n = int((e - s).total_seconds() // (spec.bucket_minutes * 60))
-    if n <= 0:
-        raise ValueError("empty grid range")
-    offsets = F.sequence(F.lit(0), F.lit(n - 1))
-    # The entity list is tiny, so adaptive execution would pack it into one partition and the
-    # whole grid would be generated by one task.  A fixed-count round-robin split spreads the
-    # generation; later windows re-cluster the (grid-sized, not event-sized) rows by entity.
-    parts = int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entities = entities.repartition(parts)
-    return (entities.select(F.col(spec.entity), F.explode(offsets).alias("_i"))
-            .select(spec.entity,
-                    (ts_literal(s) + F.make_dt_interval(F.lit(0), F.lit(0), F.col("_i") * spec.bucket_minutes))
-                    .alias(spec.time)))
-
-
 def dense_grid(counts: DataFrame, start, end, entities: DataFrame | None = None,
                spec: GridSpec = DEFAULT_SPEC) -> DataFrame:
-    """Zero-filled grid over ``[start, end)``.
+    """Zero-filled grid over ``[start, end)`` from counts with one row per (entity, bucket).
 
     ``entities`` gives the series to keep (one column named like the entity);
     by default every entity present in ``counts``.  Counts of other entities or
     outside the range vanish.
     """
-    if entities is None:
-        entities = counts.select(spec.entity).distinct()
-    else:
-        entities = entities.select(spec.entity).distinct()
-    spine = bucket_spine(entities, start, end, spec)
-    inside = counts.where((F.col(spec.time) >= ts_literal(start)) & (F.col(spec.time) < ts_literal(end)))
-    return (spine.join(inside, [spec.entity, spec.time], "left")
-            .select(spec.entity, spec.time, F.coalesce(F.col(spec.value), F.lit(0)).cast("long").alias(spec.value)))
+    s, e = as_datetime(start), as_datetime(end)
+    n = int((e - s).total_seconds() // (spec.bucket_minutes * 60))
+    if n <= 0:
+        raise ValueError("empty grid range")
+    inside = (F.col(spec.time) >= ts_literal(s)) & (F.col(spec.time) < ts_literal(e))
+    if entities is not None:
+        counts = entities.select(spec.entity).distinct().join(counts.where(inside), spec.entity, "left")
+    minute = F.datediff(spec.time, F.lit(s.date())) * 1440 + F.hour(spec.time) * 60 + F.minute(spec.time) - (s.hour * 60 + s.minute)
+    at = F.coalesce(F.when(inside, F.floor(minute / spec.bucket_minutes)).cast("int"), F.lit(-1))
+    # Counts are few beside the grid they become, so adaptive execution would pack them into one task.  A fixed number of
+    # partitions spreads the grid, and windows over its entities need no further shuffle.
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = counts.select(spec.entity, at.alias("_at"), spec.value).repartition(parts, spec.entity)
+    # Each count stands for its own bucket and the empty ones up to the next count, the first one also for those before it.
+    series = Window.partitionBy(spec.entity).orderBy("_at")
+    first = F.when(F.lag("_at").over(series).isNull(), F.lit(0)).otherwise(F.greatest("_at", F.lit(0)))
+    last = F.coalesce(F.lead("_at").over(series), F.lit(n)) - 1
+    rows = rows.select("*", first.alias("_first"), last.alias("_last")).where("_last >= _first")
+    return (rows.select(spec.entity, "_at", spec.value, F.explode(F.sequence("_first", "_last")).alias("_i"))
+            .select(spec.entity,
+                    (ts_literal(s) + F.make_dt_interval(F.lit(0), F.lit(0), F.col("_i") * spec.bucket_minutes)).alias(spec.time),
+                    F.when(F.col("_i") == F.col("_at"), F.coalesce(F.col(spec.value), F.lit(0))).otherwise(F.lit(0)).cast("long").alias(spec.value)))
 
 
 def demand_grid(events: DataFrame, start, end, spec: GridSpec = DEFAULT_SPEC,

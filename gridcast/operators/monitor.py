@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import is_number, round_half_up, ts_literal
-from gridcast.operators.evaluate import metric_aggs
+from gridcast.operators.evaluate import floored_error
 from gridcast.spec import DEGRADATION_PCT, DEGRADATION_RUN, MONITOR_MIN_OBS, MONITOR_WINDOW
 
 TS = "prediction_timestamp"
@@ -43,7 +43,7 @@ def interval_errors(audit: DataFrame, group_col: str = VERSION, forecast: str =
 
 
 def trailing_errors(window: int = MONITOR_WINDOW, min_obs: int = MONITOR_MIN_OBS,
-                    group_col: str = VERSION) -> dict[str, Column]:
+                    group_col: str | list[str] = VERSION) -> dict[str, Column]:
     """MAE, RMSE and bias over each row of :func:`interval_errors` and the ``window - 1`` before it.
 
     They are NULL while fewer than ``min_obs`` rows are there.
@@ -116,25 +116,39 @@ def monitoring_summary(audit: DataFrame, production_start, baseline_start, basel
     Current rows are the version's rows from ``production_start`` (all of them when it has none there).
     The status compares the peak with the rounded limit; it is a health flag, not the run rule.
     """
-    versions_after = (audit.where(F.col(TS) >= ts_literal(production_start))
-                      .select(F.col(group_col).alias("_v")).distinct())
-    tagged = audit.join(versions_after, F.col(group_col) == F.col("_v"), "left")
-    current = tagged.where(F.col("_v").isNull() | (F.col(TS) >= ts_literal(production_start))).drop("_v")
-
-    overall = (current.where(is_number("predicted_demand")).groupBy(group_col)
-               .agg(*metric_aggs(with_n=False)))
-    counts = current.groupBy(group_col).agg(F.max(TS).alias("latest_timestamp"),
-                                            F.countDistinct("zone").cast("long").alias("n_zones"))
-    total = audit.groupBy(group_col).agg(F.count(F.lit(1)).cast("long").alias("total_logged"))
-    limits = control_limit(interval_errors(audit), baseline_start, baseline_end, pct, group_col)
-
-    roll = rolling_metrics(interval_errors(current), window, group_col=group_col)
-    trimmed = after_warm_up(roll, window, group_col, only_if_longer=True)
-    w_last = F.max_by(F.col("rolling_mae"), F.when(F.col("rolling_mae").isNotNull(), F.col(TS)))
-    rs = trimmed.groupBy(group_col).agg(w_last.alias("_latest"), F.max("rolling_mae").alias("_peak"))
-
-    out = (limits.join(overall, group_col, "left").join(rs, group_col, "left")
-           .join(counts, group_col, "left").join(total, group_col, "left"))
+    usable = is_number("predicted_demand")
+    actual = F.col("actual_demand").cast("double")
+    plain, floored = F.col("predicted_demand") - actual, floored_error("predicted_demand", "actual_demand")
+    when_usable = {"_abs": F.abs(floored), "_sq": floored * floored, "_sum": floored, "_actual": actual}
+    # The log is read once, into a row for each timestamp and one for each zone.
+    sums = (audit.withColumn("_time", F.col(TS)).groupingSets([[group_col, TS], [group_col, "zone"]], group_col, TS, "zone")
+            .agg((F.grouping("zone") == 1).alias("_timed"), F.count(F.lit(1)).alias("_rows"), F.count_if(usable).alias("_n"),
+                 F.max("_time").alias("_latest_time"), F.avg(F.when(usable, F.abs(plain))).alias("mean_abs_error"),
+                 *[F.sum(F.when(usable, column)).alias(name) for name, column in when_usable.items()]))
+    start = ts_literal(production_start)
+    in_production = F.max("_latest_time").over(Window.partitionBy(group_col)) >= start
+    sums = sums.withColumn("_current", ~in_production | (F.col("_latest_time") >= start))
+    sums = sums.withColumn("_series", F.col("_timed") & F.col("_current") & (F.col("_n") > 0))
+
+    keys = [group_col, "_series"]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(TS))
+    length = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    kept = F.col("_series") & ((length <= window) | (place > window))
+    rolled = sums.withColumn("_rolling", F.when(kept, trailing_errors(window, group_col=keys)["mae"]))
+
+    current = F.col("_timed") & F.col("_current")
+    n, abs_sum, sq_sum, error_sum, actual_sum = (F.sum(F.when(current, F.col(name))) for name in ("_n", *when_usable))
+    wape = F.when(actual_sum > 0, abs_sum / actual_sum).when(n > 0, F.lit(0.0))
+    baseline = (F.col("_timed") & (F.col(TS) >= ts_literal(baseline_start)) & (F.col(TS) < ts_literal(baseline_end)))
+    out = (rolled.groupBy(group_col)
+           .agg(round_half_up(F.try_divide(abs_sum, n), 4).alias("MAE"), round_half_up(F.sqrt(F.try_divide(sq_sum, n)), 4).alias("RMSE"),
+                round_half_up(F.try_divide(error_sum, n), 4).alias("Bias"), round_half_up(wape, 4).alias("WAPE"),
+                F.max_by("_rolling", F.when(F.col("_rolling").isNotNull(), F.col(TS))).alias("_latest"), F.max("_rolling").alias("_peak"),
+                (F.median(F.when(baseline, F.col("mean_abs_error"))) * F.lit(1.0 + pct)).alias("limit"),
+                F.max(F.when(current, F.col(TS))).alias("latest_timestamp"),
+                F.sum(F.when(F.col("_timed"), F.col("_rows"))).cast("long").alias("total_logged"),
+                F.count_if(~F.col("_timed") & F.col("_current") & F.col("zone").isNotNull()).cast("long").alias("n_zones"))
+           .where("limit IS NOT NULL"))
     latest = round_half_up(F.coalesce(F.col("_latest"), F.col("MAE")), 4)
     peak = round_half_up(F.col("_peak"), 4)
     lim = round_half_up(F.col("limit"), 4)

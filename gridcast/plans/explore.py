@@ -87,47 +87,45 @@ def approx_zone_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- drift ----------------------------------------------------------------------
 def drift_samples(spark: SparkSession, data_dir: str, grid: DataFrame | None = None,
-                  also: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """Training-period feature rows (January 8-20) and February feature rows.
+                  also: tuple[str, ...] = ()) -> DataFrame:
+    """Training-period feature rows (January 8-20) and February feature rows, told apart by ``is_current``.
 
     February's incremental features equal the full two-month feature table restricted to
     January's zones (same counts, same history), so both samples come from one feature pass.
     ``grid`` is the study grid if it is at hand, ``also`` names further columns to keep.
     """
-    feats = fe.feature_table(demand.study_grid(spark, data_dir) if grid is None else grid)
+    grid = cut_lineage(demand.study_grid(spark, data_dir), spark, "grid") if grid is None else grid
     t = F.col("timestamp")
-    ref = feats.where((t >= ts_literal(cal.TRAIN[0])) & (t < ts_literal(cal.TRAIN[1])))
-    jan_zones = gr.valid_events(read_trips(spark, data_dir), *cal.JANUARY).select("PULocationID").distinct()
-    cur = (feats.where((t >= ts_literal(cal.FEBRUARY[0])) & (t < ts_literal(cal.FEBRUARY[1])))
-           .join(jan_zones, "PULocationID", "left_semi"))
-    cols = [*also, *dr.DRIFT_FEATURES]
-    return ref.select(*cols), cur.select(*cols)
+    in_january = grid.where((t < ts_literal(cal.JANUARY[1])) & (F.col("demand") > 0)).select("PULocationID").distinct()
+    feats = fe.feature_table(grid).join(in_january.withColumn("_known", F.lit(True)), "PULocationID", "left")
+    current = (t >= ts_literal(cal.FEBRUARY[0])) & (t < ts_literal(cal.FEBRUARY[1]))
+    reference = (t >= ts_literal(cal.TRAIN[0])) & (t < ts_literal(cal.TRAIN[1]))
+    return feats.where(reference | current & F.col("_known")).select(*also, *dr.DRIFT_FEATURES, current.alias(dr.CURRENT))
 
 
 def psi(spark: SparkSession, data_dir: str) -> DataFrame:
-    ref, cur = drift_samples(spark, data_dir)
-    return dr.psi(ref, cur)
+    return dr.psi_of_counts(dr.value_counts(drift_samples(spark, data_dir)))
 
 
 def approx_psi(spark: SparkSession, data_dir: str) -> DataFrame:
-    ref, cur = drift_samples(spark, data_dir)
+    samples = drift_samples(spark, data_dir)
+    ref, cur = (samples.where(side).drop(dr.CURRENT) for side in (~F.col(dr.CURRENT), F.col(dr.CURRENT)))
     return dr.psi(ref, cur, approx_accuracy=100000)
 
 
 def ks_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    ref, cur = drift_samples(spark, data_dir)
-    return dr.ks_test(ref, cur)
+    return dr.ks_of_counts(cut_lineage(dr.value_counts(drift_samples(spark, data_dir)), spark, "drift"))
 
 
-def drift_report_of(ref: DataFrame, cur: DataFrame) -> DataFrame:
-    return dr.drift_report(dr.psi(ref, cur), dr.ks_test(ref, cur))
+def drift_report_of(samples: DataFrame) -> DataFrame:
+    """PSI and KS of :func:`drift_samples`, which are read once."""
+    counts = cut_lineage(dr.value_counts(samples), samples.sparkSession, "drift")
+    return dr.drift_report(dr.psi_of_counts(counts), dr.ks_of_counts(counts))
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift report, stored with the comparison periods."""
-    ref, cur = drift_samples(spark, data_dir)
-    ref, cur = (cut_lineage(sample, spark, "drift") for sample in (ref, cur))
-    report = drift_report_of(ref, cur)
+    report = drift_report_of(drift_samples(spark, data_dir))
     path = new_run_dir(spark, "drift_report")
     (report.withColumn("reference_period", F.lit(f"{cal.TRAIN[0]}/{cal.TRAIN[1]}"))
      .withColumn("current_period", F.lit(f"{cal.FEBRUARY[0]}/{cal.FEBRUARY[1]}"))
@@ -145,14 +143,14 @@ def feature_drift_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = cut_lineage(demand.study_grid(spark, data_dir), spark, "grid")
     high = demand.top_zones_of(grid).select(zone)
     # A top-k list, so it can be sent to every task.
-    ref, cur = (cut_lineage(sample.join(F.broadcast(high), zone, "left_semi"), spark, "drift")
-                for sample in drift_samples(spark, data_dir, grid, also=(zone, "demand")))
+    samples = cut_lineage(drift_samples(spark, data_dir, grid, also=(zone, "demand")).join(F.broadcast(high), zone, "left_semi"), spark, "drift")
+    current = F.col(dr.CURRENT)
+    means = samples.groupBy(zone).agg(F.avg(F.when(~current, F.col("demand"))).alias("reference_demand"),
+                                      F.avg(F.when(current, F.col("demand"))).alias("current_demand"))
     # A busy zone without trips in January has no current sample and isn't compared.
-    ref = ref.join(cur.select(zone).distinct(), zone, "left_semi")
-    before, after = (sample.groupBy(zone).agg(F.avg("demand").alias(name))
-                     for sample, name in ((ref, "reference_demand"), (cur, "current_demand")))
-    return (dr.psi(ref, cur, groups=(zone,)).join(dr.ks_test(ref, cur, groups=(zone,)), [zone, "feature"])
-            .join(before, zone).join(after, zone)
+    means = means.where("reference_demand IS NOT NULL AND current_demand IS NOT NULL")
+    counts = cut_lineage(dr.value_counts(samples, groups=(zone,)), spark, "drift")
+    return (dr.psi_of_counts(counts, groups=(zone,)).join(dr.ks_of_counts(counts, groups=(zone,)), [zone, "feature"]).join(means, zone)
             .select(zone, "feature", "psi", dr.psi_band().alias("psi_status"), "ks_statistic", "ks_p_value", "drift_detected",
                     "reference_demand", "current_demand"))
 

@@ -235,8 +235,7 @@ def production_period_run(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_february(spark, data_dir, log).where(
         (F.col("model_version") == CHAMPION_VERSION) & (F.col(au.TS) >= ts_literal(cal.TEST[0])))
     health = au.monitor_audit(scored, os.path.join(run, "monitoring")).first()
-    samples = [cut_lineage(sample, spark, "drift") for sample in explore.drift_samples(spark, data_dir)]
-    explore.drift_report_of(*samples).write.parquet(os.path.join(run, "drift_report"))
+    explore.drift_report_of(explore.drift_samples(spark, data_dir)).write.parquet(os.path.join(run, "drift_report"))
     drift = spark.read.parquet(os.path.join(run, "drift_report")).first()
     registry = Registry(spark, os.path.join(run, "registry"))
     registry.append(read_table(spark, data_dir, "registry_events"))
