@@ -75,6 +75,26 @@ def test_rounds_follow_signs_and_medians(spark):
     assert [r.forecast for r in got] == pytest.approx(_stumps(rows, 2, 0.5))
 
 
+def test_late_rounds_reuse_the_forecasts_so_far(spark, monkeypatch):
+    """Rows keep their forecast, so a round adds its own trees only; forecasts computed anew from the whole model are the same."""
+    rnd = random.Random(6)
+    rows = spark.createDataFrame([(float(x), rnd.random(), float(x % 7 * 3 + rnd.randrange(9))) for x in range(300)], "x double, z double, y double")
+    computed = []
+    whole = model.BoostedTrees.forecast
+    monkeypatch.setattr(model.BoostedTrees, "forecast", lambda m: computed.append(m.rounds) or whole(m))
+
+    def fit():
+        return model.fit_gbt(rows, ["x", "z"], "y", GbtParams(fixed_rounds=7, max_depth=3))
+
+    kept = fit()
+    assert computed == []
+    monkeypatch.setattr(model, "ROUNDS_KEPT", 3)
+    anew = fit()
+    assert computed == [3, 6]
+    assert [v.tolist() for v in kept.value] == [v.tolist() for v in anew.value]
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 def test_training_ends_where_validation_stops_improving(spark):
     rnd = random.Random(5)
     rows = spark.createDataFrame([(float(x % 10), float(x % 10 > 4) * 8 + rnd.choice([0, 0, 0, 50])) for x in range(600)], "x double, y double")
