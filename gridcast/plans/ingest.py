@@ -43,7 +43,7 @@ def ingest_month(trips: DataFrame, start, end, out_dir: str) -> DataFrame:
         bad = bad.join(earlier.where(F.col("load_month") != F.lit(first).cast("date")), "trip_id", "left_anti")
     (cut_lineage(bad, spark, "quarantine").withColumn("load_month", F.lit(first)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("load_month").parquet(quarantine))
-    return table.read().where(F.col("request_date").between(F.lit(first).cast("date"), F.date_sub(F.lit(last).cast("date"), 1)))
+    return table.read(first, last)
 
 
 def ingest_trip_month(spark: SparkSession, data_dir: str, month=cal.JANUARY) -> DataFrame:
