@@ -7,7 +7,8 @@ blanks) and encodes each on its own.  So the count of a prefix follows from a sh
 
 and within a piece, whose encoding never changes when it is cut between two of its tokens, from the token that ends there.
 The table of these prefixes is built in one pass.  It answers how many tokens a cut text has and how much text fits a
-budget without encoding anything again.  Pieces recur, so each distinct piece is encoded once per worker.
+budget without encoding anything again.  Pieces recur, so each distinct piece is encoded once per worker and has a number, by which
+the tables of many texts are put together from arrays at once.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from __future__ import annotations
 import os
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain, count, islice
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
@@ -30,31 +33,12 @@ from gridcast.sources.tables import read_table
 
 #: The split that byte-level BPE tokenizers of this kind share.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-CONTRACTION = regex.compile("'(?:s|t|re|ve|m|ll|d)")
+CONTRACTIONS = frozenset(("'s", "'t", "'re", "'ve", "'m", "'ll", "'d"))
 #: Bytes of remembered pieces after which a worker starts afresh, and those that each takes besides its text and token ends.
 MEMORY = 200_000_000
 OVERHEAD = 200
 
 
-def _inner_ends(piece: str, n_bytes: list[int]) -> tuple[int, ...]:
-    """Characters and tokens in turn of a piece's prefixes that end with a token, from its tokens' bytes, without the whole piece.
-
-    A token that ends inside a character ends no prefix.  Left out are cuts after which
-    the prefix would be split into other pieces: inside a contraction and after a word's leading space.
-    """
-    if CONTRACTION.fullmatch(piece):
-        return ()
-    ends = list(accumulate(n_bytes[:-1]))
-    if piece.isascii():
-        found = [(end, n) for n, end in enumerate(ends, 1)]
-    else:
-        characters = {end: n for n, end in enumerate(accumulate(len(c.encode()) for c in piece), 1)}
-        found = [(characters[end], n) for n, end in enumerate(ends, 1) if end in characters]
-    if found and found[0][0] == 1 and piece[0] == " " and not piece.isspace():
-        found = found[1:]
-    return tuple(chain.from_iterable(found))
-
-
 class PrefixCounter:
     """Prefix token counts under a byte-level BPE tokenizer file (``.json``)."""
 
@@ -70,69 +54,92 @@ class PrefixCounter:
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         #: Bytes of each token, whose name has one character for each.
-        self.n_bytes = {number: len(name) for name, number in self.tokenizer.get_vocab().items()}
-        self.known: dict[str, int] = {}
-        #: Where the tokens of longer pieces end before the last one: characters and tokens in turn.
-        self.inner: dict[str, tuple[int, ...]] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(name) for name in vocabulary]
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Pieces and their numbers, which are given at first sight.
+        self.known: dict[str, int] = defaultdict(count().__next__)
+        #: The stored prefixes of all pieces, by characters and tokens; those of piece ``i`` end before ``stop[i]``, the last one is the piece.
+        self.chars, self.tokens, self.stop = (np.zeros(0, np.int64) for _ in range(3))
+        #: Pieces with characters so new that libraries split them differently.
+        self.strange = np.zeros(0, bool)
         self.remembered = 0
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Token counts of new pieces; -1 where the piece has characters so new that libraries split them differently."""
-        new = list(pieces)
-        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            strange = not piece.isascii() and any(unicodedata.category(c) == "Cn" for c in piece)
-            self.known[piece] = -1 if strange else len(encoding)
-            self.remembered += OVERHEAD + len(piece) + 16 * len(encoding)
-            if len(encoding) > 1 and not strange:
-                self.inner[piece] = _inner_ends(piece, [self.n_bytes[t] for t in encoding.ids])
-
-    def counts(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
+    def _learn(self, new: list[str]) -> None:
+        """Store the prefixes of new pieces that end with a token.
+
+        A token that ends inside a character ends no prefix.  Left out are cuts after which
+        the prefix would be split into other pieces: inside a contraction and after a word's leading space.
+        """
+        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        n_tokens, n_chars = np.array([len(i) for i in ids]), np.array([len(piece) for piece in new])
+        size = self.n_bytes[np.fromiter(chain.from_iterable(ids), np.int64, n_tokens.sum())]
+        piece = np.repeat(np.arange(len(new)), n_tokens)
+        number = np.arange(1, len(size) + 1) - np.repeat(np.cumsum(n_tokens) - n_tokens, n_tokens)
+        # Pieces follow each other without a gap, so their tokens' ends are places in the joined text.
+        opens = (np.frombuffer("".join(new).encode(), np.uint8) & 0xC0) != 0x80
+        end = np.cumsum(size)
+        inner = np.flatnonzero(number < n_tokens[piece])
+        inner = inner[opens[end[inner]]]
+        chars = np.cumsum(opens)[end[inner] - 1] - (np.cumsum(n_chars) - n_chars)[piece[inner]]
+        whole = np.array([p in CONTRACTIONS for p in new])[piece[inner]]
+        for at in np.flatnonzero(chars == 1):
+            text = new[piece[inner[at]]]
+            whole[at] |= text[0] == " " and not text.isspace()
+        inner, chars = inner[~whole], chars[~whole]
+        order = np.argsort(np.concatenate([piece[inner], np.arange(len(new))]), kind="stable")
+        self.chars = np.concatenate([self.chars, np.concatenate([chars, n_chars])[order]])
+        self.tokens = np.concatenate([self.tokens, np.concatenate([number[inner], n_tokens])[order]])
+        stored = np.bincount(piece[inner], minlength=len(new)) + 1
+        self.stop = np.concatenate([self.stop, np.cumsum(stored) + (self.stop[-1] if len(self.stop) else 0)])
+        unassigned = {c for c in set().union(*new) if unicodedata.category(c) == "Cn"}
+        self.strange = np.concatenate([self.strange, [bool(unassigned) and not unassigned.isdisjoint(p) for p in new]])
+        self.remembered += OVERHEAD * len(new) + int(n_chars.sum()) + 16 * len(size)
+
+    def tables(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text, where its tokens end (in characters) and the tokens of the text up to there."""
-        split = []
+        if self.remembered > MEMORY:
+            self._forget()
+        before, numbers = len(self.known), []
         for text in texts:
-            if self.special and self.special.search(text):
-                split.append(None)  # special strings are tokens of their own
-            else:
-                split.append(PIECES.findall(text))
-        needed = set().union(*(p for p in split if p))
-        new = needed - self.known.keys()
-        if new and self.remembered > MEMORY:
-            self.known.clear()
-            self.inner.clear()
-            self.remembered, new = 0, needed
-        if new:
-            self._learn(new)
+            # Special strings are tokens of their own.
+            pieces = [] if self.special and self.special.search(text) else PIECES.findall(text)
+            numbers.append(np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces)))
+        if len(self.known) > before:
+            self._learn(list(islice(reversed(self.known), len(self.known) - before))[::-1])
         out = []
-        for text, pieces in zip(texts, split):
-            tokens = None if pieces is None else [self.known[p] for p in pieces]
-            if tokens is None or -1 in tokens:
+        for text, pieces in zip(texts, numbers):
+            if text and (not len(pieces) or self.strange[pieces].any()):
                 out.append(self._by_token(text))
             else:
-                out.append(self._table(pieces, tokens))
+                out.append(self._table(pieces))
         return out
 
-    def _table(self, pieces: list[str], tokens: list[int]) -> tuple[list[int], list[int]]:
-        ends, totals, at, total = [], [], 0, 0
-        for piece, n in zip(pieces, tokens):
-            if n > 1:
-                inner = self.inner[piece]
-                ends += [at + end for end in inner[::2]]
-                totals += [total + inside for inside in inner[1::2]]
-            at += len(piece)
-            total += n
-            ends.append(at)
-            totals.append(total)
-        return ends, totals
-
-    def _by_token(self, text: str) -> tuple[list[int], list[int]]:
+    def counts(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
+        """``tables`` as lists."""
+        return [(ends.tolist(), tokens.tolist()) for ends, tokens in self.tables(texts)]
+
+    def _table(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        stop = self.stop[pieces]
+        stored = stop - np.where(pieces > 0, self.stop[pieces - 1], 0)
+        upto = np.cumsum(stored)
+        place = np.arange(upto[-1] if len(upto) else 0) + np.repeat(stop - upto, stored)
+        chars, tokens = self.chars[stop - 1], self.tokens[stop - 1]
+        return (self.chars[place] + np.repeat(np.cumsum(chars) - chars, stored),
+                self.tokens[place] + np.repeat(np.cumsum(tokens) - tokens, stored))
+
+    def _by_token(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The same table from the encoding of the whole text, with a prefix for each character that ends a token."""
         ends: dict[int, int] = {}
         for n, (_, end) in enumerate(self.tokenizer.encode(text, add_special_tokens=False).offsets, 1):
             ends[end] = n
-        return list(ends), list(ends.values())
+        return np.array(list(ends), np.int64), np.array(list(ends.values()), np.int64)
 
 
-def tokens_within(ends: list[int], tokens: list[int], budget: int) -> int:
+def tokens_within(ends: Sequence[int], tokens: Sequence[int], budget: int) -> int:
     """Characters of the longest stored prefix with at most ``budget`` tokens."""
     place = bisect_right(tokens, budget)
     return ends[place - 1] if place else 0
@@ -150,13 +157,13 @@ def _tables(name: str, budget: int, keep: bool):
         for batch in batches:
             for start, end, _, _ in chunks(batch.column(1), CHUNK_BYTES // 4):
                 part = batch.slice(start, end - start)
-                found = counter.counts([t or "" for t in part.column(1).to_pylist()])
-                none: list[list[int]] = [[]] * len(part)
+                found = counter.tables([t or "" for t in part.column(1).to_pylist()])
+                offsets = np.cumsum([0, *[len(e) if keep else 0 for e, _ in found]])
+                prefixes = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(
+                    np.concatenate(column) if keep else [], pa.int32())) for column in zip(*found)]
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array([t[-1] if t else 0 for _, t in found], pa.int64()),
-                    pa.array([tokens_within(e, t, budget) for e, t in found], pa.int64()),
-                    pa.array([e for e, _ in found] if keep else none, pa.list_(pa.int32())),
-                    pa.array([t for _, t in found] if keep else none, pa.list_(pa.int32()))],
+                    part.column(0), pa.array([t[-1] if len(t) else 0 for _, t in found], pa.int64()),
+                    pa.array([tokens_within(e, t, budget) for e, t in found], pa.int64()), *prefixes],
                     ["doc", "n_tokens", "fitting_chars", "prefix_ends", "prefix_tokens"])
     return run
 

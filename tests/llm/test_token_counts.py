@@ -1,5 +1,6 @@
 import os
 import random
+import sys
 
 import pytest
 
@@ -56,6 +57,22 @@ def test_long_pieces_are_cut_inside(path, library):
         assert cut > 0 and 97 <= library(text[:cut]) <= 100
 
 
+def test_known_pieces_take_no_calls_of_their_own(path):
+    """Tables are put together from arrays, so a text of ten times the pieces takes as many calls."""
+    counter = PrefixCounter(path)
+    calls = []
+    for text in ("word " * 500, "word " * 5000):
+        counter.counts([text])
+        seen = []
+        sys.setprofile(lambda frame, event, arg: seen.append(event))
+        try:
+            counter.counts([text])
+        finally:
+            sys.setprofile(None)
+        calls.append(len(seen))
+    assert calls[0] == calls[1]
+
+
 def test_table_of_documents(documents, path, library):
     rows = [*enumerate(TEXTS), (90, None), (None, "a")]
     docs = documents(rows).selectExpr("*", "'x' AS n_tokens", "1 AS doc")
